@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .plans import fetches as fetch_plans
 from .plans import mart as mart_plans
 from .plans import prices as price_plans
 from .plans import reviews as review_plans
@@ -147,3 +148,39 @@ def dedupe_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_reviews_per_set(spark: SparkSession, root: str) -> DataFrame:
     return review_plans.sample_reviews_per_set(_tables(spark, root).reviews, k=3, seed=0)
+
+
+# Captured responses ----------------------------------------------------------
+
+
+def review_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return fetch_plans.review_fetch_outcomes(_tables(spark, root).review_responses)
+
+
+def flatten_review_responses(spark: SparkSession, root: str) -> DataFrame:
+    return fetch_plans.flatten_review_responses(_tables(spark, root).review_responses)
+
+
+def pending_review_retries(spark: SparkSession, root: str) -> DataFrame:
+    return fetch_plans.pending_review_retries(_tables(spark, root).review_responses)
+
+
+def parse_product_pages(spark: SparkSession, root: str) -> DataFrame:
+    return fetch_plans.parse_product_pages(_tables(spark, root).page_responses)
+
+
+def pending_page_retries(spark: SparkSession, root: str) -> DataFrame:
+    return fetch_plans.pending_page_retries(_tables(spark, root).page_responses)
+
+
+def discover_csv_links(spark: SparkSession, root: str) -> DataFrame:
+    return fetch_plans.discover_csv_links(_tables(spark, root).page_responses)
+
+
+def fetch_success_rates(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return fetch_plans.fetch_success_rates(t.review_responses, t.page_responses)
+
+
+def set_keys_for_years(spark: SparkSession, root: str) -> DataFrame:
+    return fetch_plans.set_keys_for_years(_tables(spark, root).catalog_sets)

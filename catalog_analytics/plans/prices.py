@@ -110,7 +110,8 @@ def cheapest_country_per_set(set_prices: DataFrame) -> DataFrame:
                   for code, c in sorted(COUNTRY_EUR_COLUMNS.items())]),
         lambda o: o["price"].isNotNull())
     # Negating the price turns "highest price, first country" into a minimum.
-    flipped = F.transform(F.col("offers"), lambda o: F.struct((-o["price"]).alias("price"), o["country"]))
+    flipped = F.transform(F.col("offers"), lambda o: F.named_struct(F.lit("price"), -o["price"],
+                                                                        F.lit("country"), o["country"]))
     return (set_prices.select("set_num", offers.alias("offers"))
             .where(F.size("offers") > 0)
             .select("set_num", F.array_min("offers").alias("lo"), F.array_min(flipped).alias("hi"),
