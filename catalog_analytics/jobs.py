@@ -15,6 +15,7 @@ from .plans import mart as mart_plans
 from .plans import prices as price_plans
 from .plans import reviews as review_plans
 from .plans import staging
+from .plans import themes as theme_plans
 from .session import use_utc
 from .sources.tables import RawTables
 
@@ -184,3 +185,28 @@ def fetch_success_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def set_keys_for_years(spark: SparkSession, root: str) -> DataFrame:
     return fetch_plans.set_keys_for_years(_tables(spark, root).catalog_sets)
+
+
+# Theme hierarchy -------------------------------------------------------------
+
+def theme_ancestry(spark: SparkSession, root: str) -> DataFrame:
+    return theme_plans.theme_ancestry(_tables(spark, root).themes)
+
+
+def theme_subtree_set_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return theme_plans.theme_subtree_set_counts(t.themes, t.catalog_sets)
+
+
+def validate_theme_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    return theme_plans.validate_theme_hierarchy(_tables(spark, root).themes)
+
+
+def root_theme_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return theme_plans.root_theme_rating_summary(staging.stage_reviews(t.reviews), t.catalog_sets, t.themes)
+
+
+def yearly_theme_release_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return theme_plans.yearly_theme_release_counts(t.catalog_sets, t.themes)

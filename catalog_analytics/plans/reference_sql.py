@@ -14,8 +14,12 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+# Files that only serve as building blocks for other reference SQL.
+HELPERS = {"theme_walks"}
+
+
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in HELPERS)
 
 
 def _body_and_uses(name: str) -> tuple[str, list[str]]:
