@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import fetches as fetch_plans
+from .plans import inventories as inventory_plans
 from .plans import mart as mart_plans
+from .plans import parts as part_plans
 from .plans import prices as price_plans
 from .plans import reviews as review_plans
 from .plans import staging
@@ -210,3 +212,60 @@ def root_theme_rating_summary(spark: SparkSession, root: str) -> DataFrame:
 def yearly_theme_release_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return theme_plans.yearly_theme_release_counts(t.catalog_sets, t.themes)
+
+
+# Inventories and parts -------------------------------------------------------
+
+def latest_set_inventories(spark: SparkSession, root: str) -> DataFrame:
+    return inventory_plans.latest_set_inventories(_tables(spark, root).inventories)
+
+
+def expand_nested_inventories(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return inventory_plans.expand_nested_inventories(t.catalog_sets, t.inventories, t.inventory_parts,
+                                                     t.inventory_sets)
+
+
+def reconcile_set_part_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return inventory_plans.reconcile_set_part_counts(t.catalog_sets, t.inventories, t.inventory_parts)
+
+
+def part_usage_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return inventory_plans.part_usage_counts(t.inventory_parts, t.inventories)
+
+
+def color_usage_by_year(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return inventory_plans.color_usage_by_year(t.catalog_sets, t.inventories, t.inventory_parts, t.colors)
+
+
+def theme_color_palette(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return inventory_plans.theme_color_palette(t.themes, t.catalog_sets, t.inventories, t.inventory_parts)
+
+
+def set_spare_part_share(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return inventory_plans.set_spare_part_share(t.inventories, t.inventory_parts)
+
+
+def parts_unique_to_one_set(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return inventory_plans.parts_unique_to_one_set(t.catalog_sets, t.inventories, t.inventory_parts)
+
+
+def approx_distinct_parts_per_theme(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return inventory_plans.approx_distinct_parts_per_theme(t.themes, t.catalog_sets, t.inventories,
+                                                           t.inventory_parts)
+
+
+def part_alternate_groups(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return part_plans.part_alternate_groups(t.parts, t.part_relationships)
+
+
+def part_print_roots(spark: SparkSession, root: str) -> DataFrame:
+    return part_plans.part_print_roots(_tables(spark, root).part_relationships)
