@@ -14,12 +14,14 @@ from .plans import fetches as fetch_plans
 from .plans import inventories as inventory_plans
 from .plans import mart as mart_plans
 from .plans import parts as part_plans
+from .plans import quality as quality_plans
 from .plans import prices as price_plans
 from .plans import reviews as review_plans
 from .plans import staging
 from .plans import themes as theme_plans
 from .session import use_utc
-from .sources.tables import RawTables
+from .operators.quality import check_report
+from .sources.tables import CATALOG_TABLES, RAW_TABLES, RawTables
 
 
 def _tables(spark: SparkSession, root: str) -> RawTables:
@@ -269,3 +271,52 @@ def part_alternate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def part_print_roots(spark: SparkSession, root: str) -> DataFrame:
     return part_plans.part_print_roots(_tables(spark, root).part_relationships)
+
+
+# Data checks and profiling ---------------------------------------------------
+
+def staged_models(t: RawTables) -> dict[str, DataFrame]:
+    """Every staged table and model, by query name, over one folder of raw tables."""
+    reviews = staging.stage_reviews(t.reviews)
+    sets = staging.stage_sets(t.catalog_sets)
+    themes = staging.stage_themes(t.themes)
+    prices = staging.stage_prices(t.price_records)
+    set_prices = price_plans.dedupe_set_prices(prices)
+    return {
+        "stage_themes": themes,
+        "stage_colors": staging.stage_colors(t.colors),
+        "stage_parts": staging.stage_parts(t.parts),
+        "stage_sets": sets,
+        "stage_inventories": staging.stage_inventories(t.inventories),
+        "stage_part_relationships": staging.stage_part_relationships(t.part_relationships),
+        "stage_inventory_parts": staging.stage_inventory_parts(t.inventory_parts),
+        "stage_inventory_sets": staging.stage_inventory_sets(t.inventory_sets),
+        "stage_reviews": reviews,
+        "stage_prices": prices,
+        "dedupe_set_prices": set_prices,
+        "enrich_reviews": review_plans.enrich_reviews(reviews, sets, themes),
+        "set_review_price_mart": mart_plans.set_review_price_mart(reviews, sets, themes, set_prices),
+    }
+
+
+def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    return check_report(staged_models(_tables(spark, root)), quality_plans.project_checks())
+
+
+def profile_raw_columns(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return quality_plans.profile_tables({name: t.get(name) for name in RAW_TABLES})
+
+
+def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return quality_plans.orphan_reference_report({name: t.get(name) for name in CATALOG_TABLES + ["reviews"]})
+
+
+def approx_theme_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return review_plans.theme_rating_quantiles(staging.stage_reviews(t.reviews), t.catalog_sets)
+
+
+def approx_theme_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return price_plans.theme_price_quantiles(_set_prices(_tables(spark, root)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.quantiles import approx_quantiles
+
 from ..functions.money import highest_price, lowest_price, to_eur
 from ..operators.selection import asc, desc, first_per_key
 from .staging import STAGED_PRICE_COLUMNS
@@ -146,11 +148,9 @@ def availability_spans(set_prices: DataFrame) -> DataFrame:
                         F.col("first_available").isNotNull() & F.col("last_available").isNull()))
 
 
-def validate_price_records(raw: DataFrame) -> DataFrame:
-    """Rows of the raw price workbook that break a basic rule, with the sorted
-    rule names: missing number, missing update time, a non-positive retail
-    price, or a row repeated in all 41 columns. Every copy of a repeated row
-    is listed."""
+def _flag_price_records(raw: DataFrame) -> DataFrame:
+    """Distinct raw price rows with their copy count and the sorted names of
+    the rules they break."""
     cols = raw.columns
     counted = raw.groupBy(*cols).agg(F.count("*").alias("_copies"))
     prices = ["us_retailprice", "uk_retailprice", "ca_retailprice", "de_retailprice", "pl_retailprice"]
@@ -160,7 +160,37 @@ def validate_price_records(raw: DataFrame) -> DataFrame:
         F.when(F.exists(F.array(*[F.col(p) for p in prices]), lambda p: F.coalesce(p <= 0, F.lit(False))),
                F.lit("non_positive_price")),
         F.when(F.col("_copies") > 1, F.lit("repeated_row"))))
-    flagged = counted.withColumn("reasons", F.array_sort(rules)).where(F.size("reasons") > 0)
-    # Expand each distinct row back to its copies so every copy is listed.
-    return (flagged.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select("setid", "number", "date", "reasons"))
+    return counted.withColumn("reasons", F.array_sort(rules))
+
+
+def _copies(flagged: DataFrame) -> DataFrame:
+    """Expand each distinct row back to its copies."""
+    return flagged.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+
+
+def validate_price_records(raw: DataFrame) -> DataFrame:
+    """Rows of the raw price workbook that break a basic rule, with the sorted
+    rule names: missing number, missing update time, a non-positive retail
+    price, or a row repeated in all 41 columns. Every copy of a repeated row
+    is listed."""
+    flagged = _flag_price_records(raw).where(F.size("reasons") > 0)
+    return _copies(flagged).select("setid", "number", "date", "reasons")
+
+
+def split_price_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw price rows that pass the basic rules (to be staged) and the
+    quarantined rows, all 41 columns plus their reasons."""
+    flagged = _copies(_flag_price_records(raw))
+    passing = flagged.where(F.size("reasons") == 0).select(*raw.columns)
+    failing = flagged.where(F.size("reasons") > 0).select(*raw.columns, "reasons")
+    return passing, failing
+
+
+def theme_price_quantiles(set_prices: DataFrame) -> DataFrame:
+    """Approximate median and 90th percentile of the lowest euro price per
+    workbook theme, with the exact count."""
+    priced = set_prices.where(F.col("lowest_international_retail_price_eur").isNotNull())
+    return (priced.groupBy("theme_name")
+            .agg(F.count("*").alias("n_sets"),
+                 approx_quantiles("lowest_international_retail_price_eur", [0.5, 0.9]).alias("q"))
+            .select("theme_name", "n_sets", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))

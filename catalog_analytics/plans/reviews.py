@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.quantiles import approx_quantiles
+
 from ..functions.urls import url_host
 
 REVIEW_COLUMNS = ["set_num", "review_url", "snippet", "review_amount", "rating_original",
@@ -95,3 +97,14 @@ def merge_review_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     refreshed = batch.select("set_num").distinct()
     kept = stored.join(refreshed, stored["set_num"].eqNullSafe(refreshed["set_num"]), "left_anti")
     return kept.select(*REVIEW_COLUMNS).unionByName(batch.select(*REVIEW_COLUMNS))
+
+
+def theme_rating_quantiles(staged_reviews: DataFrame, catalog_sets: DataFrame) -> DataFrame:
+    """Approximate quartiles of ratings per catalog theme (NULL group for
+    unknown sets and sets without theme), with the exact rating count."""
+    rated = (staged_reviews.where(F.col("rating_converted").isNotNull())
+             .join(catalog_sets.select("set_num", "theme_id"), "set_num", "left"))
+    return (rated.groupBy("theme_id")
+            .agg(F.count("*").alias("n_ratings"), approx_quantiles("rating_converted", [0.25, 0.5, 0.75]).alias("q"))
+            .select("theme_id", "n_ratings", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
+                    F.col("q")[2].alias("p75")))

@@ -10,7 +10,8 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(app: str = "catalog-analytics", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(app: str = "catalog-analytics", cores: str = "*", shuffle_partitions: int = 8,
+                  driver_memory: str = "8g") -> SparkSession:
     """A local session for trying the jobs on one machine, with adaptive
     execution on (runtime join strategy, partition coalescing, skew splits)."""
     spark = (SparkSession.builder.master(f"local[{cores}]").appName(app)
@@ -19,5 +20,6 @@ def local_session(app: str = "catalog-analytics", cores: str = "*", shuffle_part
              .config("spark.sql.adaptive.skewJoin.enabled", "true")
              .config("spark.sql.session.timeZone", "UTC")
              .config("spark.ui.enabled", "false")
+             .config("spark.driver.memory", driver_memory)
              .getOrCreate())
     return spark
