@@ -30,19 +30,24 @@ def project_checks() -> list[Check]:
 
 def profile_table(name: str, df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Row count, NULL count and approximate distinct values of every column
-    of one table, computed in a single pass."""
-    cols = df.columns
-    aggs = [F.count("*").alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"_n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}"))
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"),
-                 F.col(f"_d{i}").cast("double").alias("distinct_values"))
-        for i, c in enumerate(cols)]))
-    return (df.agg(*aggs)
-            .select(F.lit(name).alias("table_name"), F.col("_rows").alias("row_count"), stacked.alias("s"))
-            .select("table_name", "s.column_name", "row_count", "s.null_count", "s.distinct_values"))
+    of one table, in a single pass.
+
+    Each row is unpivoted into ``(column, hash of value)`` pairs and one
+    grouped HyperLogLog++ sketch counts them. One sketch per column instead
+    would carry every sketch register of every column in the aggregation
+    buffer, which grows the generated code with the column count.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+        for c in df.columns]))
+    return (df.select(pairs.alias("p")).select("p.*")
+            .groupBy("column_name")
+            .agg(F.count("*").alias("row_count"),
+                 F.count(F.when(F.col("h").isNull(), 1)).alias("null_count"),
+                 F.approx_count_distinct("h", rsd).cast("double").alias("distinct_values"))
+            .select(F.lit(name).alias("table_name"), "column_name", "row_count", "null_count",
+                    "distinct_values"))
 
 
 def profile_tables(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
