@@ -15,3 +15,12 @@ Layout:
 * ``streaming``  -- Structured Streaming versions of the ingestion jobs.
 * ``jobs``       -- one function per published query, over a folder of tables.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors (workbook parsing, pandas functions) are
+# shipped with their tasks by value, so executors need not have this package
+# installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import fetches as fetch_plans
+from .plans import ingest as ingest_plans
 from .plans import inventories as inventory_plans
 from .plans import mart as mart_plans
 from .plans import parts as part_plans
@@ -21,6 +22,7 @@ from .plans import staging
 from .plans import themes as theme_plans
 from .session import use_utc
 from .operators.quality import check_report
+from .sources.snapshots import scratch_location
 from .sources.tables import CATALOG_TABLES, RAW_TABLES, RawTables
 
 
@@ -320,3 +322,33 @@ def approx_theme_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_theme_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return price_plans.theme_price_quantiles(_set_prices(_tables(spark, root)))
+
+
+# Ingestion -------------------------------------------------------------------
+# These jobs write tables. Their output goes to a fresh folder inside the
+# shared checkpoint folder; the returned DataFrame reads the landed table.
+
+def ingest_reviews(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    landed, _ = ingest_plans.ingest_reviews(spark, t.catalog_sets, t.review_responses,
+                                            scratch_location(spark, "reviews-lake"))
+    return landed
+
+
+def ingest_offers(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    landed, _ = ingest_plans.ingest_offers(spark, t.catalog_sets, t.page_responses,
+                                           scratch_location(spark, "offers-lake"))
+    return landed
+
+
+def offers_history_append(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return ingest_plans.offers_history_append(spark, t.catalog_sets, t.page_responses,
+                                              scratch_location(spark, "offers-history-lake"))
+
+
+def offer_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    offers, _ = ingest_plans.select_offers(t.catalog_sets, t.page_responses, years=None)
+    return price_plans.offer_price_drift(offers, _set_prices(t))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators.quantiles import approx_quantiles
 
-from ..functions.money import highest_price, lowest_price, to_eur
+from ..functions.casts import text_to_double
+from ..functions.money import highest_price, lowest_price, to_eur, to_eur_by_code
 from ..operators.selection import asc, desc, first_per_key
 from .staging import STAGED_PRICE_COLUMNS
 
@@ -194,3 +195,25 @@ def theme_price_quantiles(set_prices: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("n_sets"),
                  approx_quantiles("lowest_international_retail_price_eur", [0.5, 0.9]).alias("q"))
             .select("theme_name", "n_sets", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+# Offer currency -> the country whose euro list price it is compared with.
+OFFER_COUNTRY_PRICE = {"USD": "us_retail_price_eur", "GBP": "uk_retail_price_eur",
+                       "CAD": "ca_retail_price_eur", "PLN": "pl_retail_price_eur",
+                       "EUR": "de_retail_price_eur"}
+
+
+def offer_price_drift(offers: DataFrame, set_prices: DataFrame) -> DataFrame:
+    """Scraped offer prices in euros against the workbook's euro list price
+    of the same country."""
+    list_price = F.lit(None).cast("double")
+    for code, col in OFFER_COUNTRY_PRICE.items():
+        list_price = F.when(F.col("currency") == code, F.col(col)).otherwise(list_price)
+    prices = set_prices.select("set_num", *OFFER_COUNTRY_PRICE.values())
+    return (offers.join(prices, "set_num", "left")
+            .select("original_set_num", "set_num", "currency",
+                    to_eur_by_code(text_to_double("price"), F.col("currency")).alias("offer_price_eur"),
+                    list_price.alias("list_price_eur"))
+            .withColumn("drift_ratio",
+                        F.when(F.col("list_price_eur") != 0,
+                               F.col("offer_price_eur") / F.col("list_price_eur") - 1)))

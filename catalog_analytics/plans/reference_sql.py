@@ -15,7 +15,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 # Files that only serve as building blocks for other reference SQL.
-HELPERS = {"theme_walks", "current_lines"}
+HELPERS = {"theme_walks", "current_lines", "parsed_pages"}
 
 
 def available() -> list[str]:

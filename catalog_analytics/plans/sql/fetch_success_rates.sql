@@ -1,4 +1,4 @@
--- uses: parse_product_pages
+-- uses: parsed_pages
 WITH rv AS (
   SELECT 'review' AS source, fetched_at, status, error_kind,
     CASE WHEN error_kind IS NOT NULL OR status IS DISTINCT FROM 200 THEN false
@@ -6,9 +6,7 @@ WITH rv AS (
          ELSE true END AS success
   FROM review_responses
 ), pg AS (
-  SELECT 'page' AS source, r.fetched_at, r.status, r.error_kind, pp.complete AS success
-  FROM (SELECT *, row_number() OVER () AS rid FROM parse_product_pages) pp
-  JOIN (SELECT *, row_number() OVER () AS rid FROM page_responses) r USING (rid)
+  SELECT 'page' AS source, fetched_at, status, error_kind, complete AS success FROM parsed_pages
 ), b AS (SELECT * FROM rv UNION ALL SELECT * FROM pg)
 SELECT source, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS attempts,
        count(*) FILTER (WHERE success) AS successes,

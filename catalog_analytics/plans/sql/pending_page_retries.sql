@@ -1,9 +1,8 @@
--- uses: parse_product_pages
+-- uses: parsed_pages
 WITH p AS (
-  SELECT pp.key, pp.attempt, pp.complete,
-         coalesce(pp.error_reason, CASE WHEN r.status = 200 THEN 'Incomplete' END, 'Unknown error') AS reason
-  FROM (SELECT *, row_number() OVER () AS rid FROM parse_product_pages) pp
-  JOIN (SELECT *, row_number() OVER () AS rid FROM page_responses) r USING (rid)
+  SELECT key, attempt, complete,
+         coalesce(error_reason, CASE WHEN status = 200 THEN 'Incomplete' END, 'Unknown error') AS reason
+  FROM parsed_pages
 ), k AS (
   SELECT key, max(attempt) AS top, count(DISTINCT attempt) AS attempts_made, bool_or(complete) AS done
   FROM p GROUP BY key
