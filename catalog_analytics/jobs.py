@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .plans import build as build_plans
 from .plans import fetches as fetch_plans
 from .plans import ingest as ingest_plans
 from .plans import inventories as inventory_plans
@@ -22,7 +23,7 @@ from .plans import staging
 from .plans import themes as theme_plans
 from .session import use_utc
 from .operators.quality import check_report
-from .sources.snapshots import scratch_location
+from .sources.snapshots import ensure_database, register_external, scratch_location
 from .sources.tables import CATALOG_TABLES, RAW_TABLES, RawTables
 
 
@@ -352,3 +353,38 @@ def offer_price_drift(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     offers, _ = ingest_plans.select_offers(t.catalog_sets, t.page_responses, years=None)
     return price_plans.offer_price_drift(offers, _set_prices(t))
+
+
+# Model build -----------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A fresh warehouse folder and database name for one run."""
+    location = scratch_location(spark, name)
+    database = "db_" + location.rstrip("/").rsplit("-", 1)[-1]
+    ensure_database(spark, database, f"{location}/{database}.db")
+    return location, database
+
+
+def build_set_review_price_mart(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    warehouse, database = _warehouse(spark, "mart-build")
+    raw = {name: t.get(name) for name in ["themes", "catalog_sets", "reviews", "price_records"]}
+    return build_plans.build_set_review_price_mart(spark, raw, warehouse, database)
+
+
+def store_staged_prices(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    warehouse, database = _warehouse(spark, "staged-prices")
+    build_plans.store_staged_prices(spark, staging.stage_prices(t.price_records),
+                                    f"{warehouse}/stage_prices", database)
+    return build_plans.stored_partition_counts(spark, database)
+
+
+def persist_column_docs(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    warehouse, database = _warehouse(spark, "mart-docs")
+    location = f"{warehouse}/{build_plans.MART_TABLE}"
+    _mart(t).write.mode("overwrite").parquet(location)
+    register_external(spark, build_plans.MART_TABLE, location, database)
+    return build_plans.persist_docs(spark, build_plans.MART_TABLE, build_plans.MART_DESCRIPTION,
+                                    build_plans.MART_COLUMN_DOCS, database)
