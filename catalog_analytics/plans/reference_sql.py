@@ -34,7 +34,12 @@ def _body_and_uses(name: str) -> tuple[str, list[str]]:
 
 def reference_sql(name: str) -> str:
     """Self-contained SQL for query ``name``."""
-    body, uses = _body_and_uses(name)
+    return with_dependencies(*_body_and_uses(name))
+
+
+def with_dependencies(body: str, uses: list[str]) -> str:
+    """Put the reference SQL of the queries in ``uses`` (and theirs) in front
+    of ``body`` as common table expressions."""
     ordered: list[str] = []
 
     def visit(n: str) -> None:

@@ -3,12 +3,15 @@ analyses by site and author."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.quantiles import approx_quantiles
 
 from ..functions.urls import url_host
+from ..sources.snapshots import register_external
 
 REVIEW_COLUMNS = ["set_num", "review_url", "snippet", "review_amount", "rating_original",
                   "rating_converted", "author_name", "fetched_at"]
@@ -108,3 +111,14 @@ def theme_rating_quantiles(staged_reviews: DataFrame, catalog_sets: DataFrame) -
             .agg(F.count("*").alias("n_ratings"), approx_quantiles("rating_converted", [0.25, 0.5, 0.75]).alias("q"))
             .select("theme_id", "n_ratings", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
                     F.col("q")[2].alias("p75")))
+
+
+def merge_into_table(spark, stored: DataFrame, batch: DataFrame, lake: str, table: str = "reviews",
+                     database: str | None = None) -> DataFrame:
+    """Merge ``batch`` into the stored reviews, set by set, and publish the
+    result atomically: the merged rows go to a new folder and the table name
+    is pointed at it in one catalog update. Returns the published table."""
+    version = f"{lake.rstrip('/')}/{table}/v-{uuid.uuid4().hex[:12]}"
+    merge_review_batch(stored, batch).write.mode("overwrite").parquet(version)
+    register_external(spark, table, version, database)
+    return spark.read.parquet(version)

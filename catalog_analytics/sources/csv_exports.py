@@ -34,6 +34,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: str | T.StructType)
            .option("quote", '"')
            .option("escape", '"')
            .option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False)
            .option("nullValue", _NEVER)
            .option("encoding", "UTF-8")
            .schema(_text_schema(declared))
