@@ -19,6 +19,7 @@ from .plans import parts as part_plans
 from .plans import quality as quality_plans
 from .plans import prices as price_plans
 from .plans import reviews as review_plans
+from .plans import similarity as similarity_plans
 from .plans import staging
 from .plans import themes as theme_plans
 from .session import use_utc
@@ -388,3 +389,14 @@ def persist_column_docs(spark: SparkSession, root: str) -> DataFrame:
     register_external(spark, build_plans.MART_TABLE, location, database)
     return build_plans.persist_docs(spark, build_plans.MART_TABLE, build_plans.MART_DESCRIPTION,
                                     build_plans.MART_COLUMN_DOCS, database)
+
+
+# Similarity ------------------------------------------------------------------
+
+def similar_sets_minhash(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return similarity_plans.similar_sets(t.catalog_sets, t.inventories, t.inventory_parts)
+
+
+def near_duplicate_snippets(spark: SparkSession, root: str) -> DataFrame:
+    return similarity_plans.near_duplicate_snippets(_tables(spark, root).reviews)
