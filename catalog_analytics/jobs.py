@@ -15,6 +15,7 @@ from .plans import fetches as fetch_plans
 from .plans import ingest as ingest_plans
 from .plans import inventories as inventory_plans
 from .plans import mart as mart_plans
+from .plans import models as model_plans
 from .plans import parts as part_plans
 from .plans import quality as quality_plans
 from .plans import prices as price_plans
@@ -400,3 +401,26 @@ def similar_sets_minhash(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_snippets(spark: SparkSession, root: str) -> DataFrame:
     return similarity_plans.near_duplicate_snippets(_tables(spark, root).reviews)
+
+
+# Models ----------------------------------------------------------------------
+
+def rating_scale_calibration(spark: SparkSession, root: str) -> DataFrame:
+    return model_plans.rating_scale_calibration(_tables(spark, root).reviews)
+
+
+def site_bias_adjusted_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return model_plans.site_bias_adjusted_ratings(_tables(spark, root).reviews)
+
+
+def predict_review_rating(spark: SparkSession, root: str) -> DataFrame:
+    return model_plans.predict_review_rating(_tables(spark, root).reviews)
+
+
+def predict_set_price_eur(spark: SparkSession, root: str) -> DataFrame:
+    return model_plans.predict_set_price_eur(_set_prices(_tables(spark, root)))
+
+
+def cluster_sets_by_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return model_plans.cluster_sets_by_profile(t.catalog_sets, _set_prices(t))
