@@ -29,6 +29,9 @@ from .sources.snapshots import ensure_database, register_external, scratch_locat
 from .sources.tables import CATALOG_TABLES, RAW_TABLES, RawTables
 
 
+PER_PIECE_COLUMNS = ["theme_name", "n_pieces", "lowest_international_retail_price_eur"]
+
+
 def _tables(spark: SparkSession, root: str) -> RawTables:
     use_utc(spark)
     return RawTables(spark, root)
@@ -78,8 +81,10 @@ def stage_prices(spark: SparkSession, root: str) -> DataFrame:
 
 # Prices ----------------------------------------------------------------------
 
-def _set_prices(t: RawTables) -> DataFrame:
-    return price_plans.dedupe_set_prices(staging.stage_prices(t.price_records))
+def _set_prices(t: RawTables, columns: list[str] | None = None) -> DataFrame:
+    """Set prices; ``columns`` keeps only what the consumer needs, so the
+    price scan reads only those columns."""
+    return price_plans.dedupe_set_prices(staging.stage_prices(t.price_records), columns)
 
 
 def dedupe_set_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -95,19 +100,20 @@ def price_month_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_per_piece_rank(spark: SparkSession, root: str) -> DataFrame:
-    return price_plans.price_per_piece_rank(_set_prices(_tables(spark, root)))
+    return price_plans.price_per_piece_rank(_set_prices(_tables(spark, root), PER_PIECE_COLUMNS))
 
 
 def price_outliers_by_theme(spark: SparkSession, root: str) -> DataFrame:
-    return price_plans.price_outliers_by_theme(_set_prices(_tables(spark, root)))
+    return price_plans.price_outliers_by_theme(_set_prices(_tables(spark, root), PER_PIECE_COLUMNS))
 
 
 def cheapest_country_per_set(spark: SparkSession, root: str) -> DataFrame:
-    return price_plans.cheapest_country_per_set(_set_prices(_tables(spark, root)))
+    return price_plans.cheapest_country_per_set(
+        _set_prices(_tables(spark, root), list(price_plans.COUNTRY_EUR_COLUMNS.values())))
 
 
 def availability_spans(spark: SparkSession, root: str) -> DataFrame:
-    return price_plans.availability_spans(_set_prices(_tables(spark, root)))
+    return price_plans.availability_spans(_set_prices(_tables(spark, root), price_plans.AVAILABILITY_COLUMNS))
 
 
 def validate_price_records(spark: SparkSession, root: str) -> DataFrame:
@@ -127,9 +133,11 @@ def enrich_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _mart(t: RawTables, exact_median: bool = False) -> DataFrame:
+    prices = price_plans.dedupe_set_prices(staging.stage_prices(t.price_records),
+                                           columns=mart_plans.MART_PRICE_COLUMNS)
     return mart_plans.set_review_price_mart(
         staging.stage_reviews(t.reviews), staging.stage_sets(t.catalog_sets),
-        staging.stage_themes(t.themes), _set_prices(t), exact_median=exact_median)
+        staging.stage_themes(t.themes), prices, exact_median=exact_median)
 
 
 def set_review_price_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -324,7 +332,8 @@ def approx_theme_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_theme_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return price_plans.theme_price_quantiles(_set_prices(_tables(spark, root)))
+    return price_plans.theme_price_quantiles(
+        _set_prices(_tables(spark, root), ["theme_name", "lowest_international_retail_price_eur"]))
 
 
 # Ingestion -------------------------------------------------------------------
@@ -354,7 +363,7 @@ def offers_history_append(spark: SparkSession, root: str) -> DataFrame:
 def offer_price_drift(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     offers, _ = ingest_plans.select_offers(t.catalog_sets, t.page_responses, years=None)
-    return price_plans.offer_price_drift(offers, _set_prices(t))
+    return price_plans.offer_price_drift(offers, _set_prices(t, list(price_plans.OFFER_COUNTRY_PRICE.values())))
 
 
 # Model build -----------------------------------------------------------------
@@ -418,9 +427,9 @@ def predict_review_rating(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_set_price_eur(spark: SparkSession, root: str) -> DataFrame:
-    return model_plans.predict_set_price_eur(_set_prices(_tables(spark, root)))
+    return model_plans.predict_set_price_eur(_set_prices(_tables(spark, root), model_plans.PRICE_MODEL_COLUMNS))
 
 
 def cluster_sets_by_profile(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return model_plans.cluster_sets_by_profile(t.catalog_sets, _set_prices(t))
+    return model_plans.cluster_sets_by_profile(t.catalog_sets, _set_prices(t, ["lowest_international_retail_price_eur"]))

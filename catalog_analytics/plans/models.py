@@ -150,6 +150,7 @@ def predict_review_rating(raw_reviews: DataFrame, features: int = 1 << 18, reg:
 # Price model ----------------------------------------------------------------------
 
 PRICE_CATEGORIES = ["theme_group", "category", "packaging_type"]
+PRICE_MODEL_COLUMNS = ["de_retail_price_eur", "n_pieces", "n_minifigs", "release_year", *PRICE_CATEGORIES]
 
 
 def predict_set_price_eur(set_prices: DataFrame, reg: float = 0.05) -> DataFrame:

@@ -32,29 +32,49 @@ def with_euro_prices(staged: DataFrame) -> DataFrame:
     return staged.withColumns({dst: to_eur(src, cur) for dst, src, cur in EURO_CONVERSIONS})
 
 
-def dedupe_set_prices(staged: DataFrame) -> DataFrame:
+# Raw retail price columns, in the order they break ties between rows that
+# agree on every sort key.
+RAW_PRICE_COLUMNS = ["us_retail_price_usd", "uk_retail_price_gbp", "ca_retail_price_cad",
+                     "de_retail_price_eur", "pl_retail_price_pln"]
+OLDEST_FIRST = [asc("last_updated_date", nulls_first=True), asc("number_variant", nulls_first=True),
+                asc("price_date", nulls_first=True), asc("brickset_set_id", nulls_first=True),
+                *[asc(c, nulls_first=True) for c in RAW_PRICE_COLUMNS]]
+NEWEST_FIRST = [desc("last_updated_date", nulls_first=False), desc("price_date", nulls_first=False),
+                asc("number_variant", nulls_first=True), asc("brickset_set_id", nulls_first=True),
+                *[asc(c, nulls_first=True) for c in RAW_PRICE_COLUMNS]]
+PRICE_RANGE_COLUMNS = ["highest_international_retail_price_eur", "lowest_international_retail_price_eur"]
+
+
+def dedupe_set_prices(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per base set number: its oldest staged row (NULL update date
     first; then lower variant, earlier price month with NULL first, lower
-    workbook id), with four euro conversions and the international price range.
+    workbook id, then lower prices), with four euro conversions and the
+    international price range.
+
+    ``columns`` limits the staged columns carried along, so a consumer that
+    needs only a few reads only those from storage; the chosen prices do not
+    depend on it, because every tie-break up to the prices is part of the
+    ordering.
     """
-    oldest = first_per_key(
-        staged.select(*STAGED_PRICE_COLUMNS), ["set_num"],
-        [asc("last_updated_date", nulls_first=True), asc("number_variant", nulls_first=True),
-         asc("price_date", nulls_first=True), asc("brickset_set_id", nulls_first=True)])
-    priced = with_euro_prices(oldest)
-    return priced.select(
-        *STAGED_PRICE_COLUMNS, *[d for d, _, _ in EURO_CONVERSIONS],
+    keep = STAGED_PRICE_COLUMNS if columns is None else [c for c in STAGED_PRICE_COLUMNS if c in
+                                                         {"set_num", *columns, *RAW_PRICE_COLUMNS,
+                                                          *[k.column for k in OLDEST_FIRST]}]
+    oldest = first_per_key(staged.select(*keep), ["set_num"], OLDEST_FIRST)
+    priced = with_euro_prices(oldest).select(
+        *keep, *[d for d, _, _ in EURO_CONVERSIONS],
         highest_price(*INTERNATIONAL_EUR).alias("highest_international_retail_price_eur"),
         lowest_price(*INTERNATIONAL_EUR).alias("lowest_international_retail_price_eur"))
+    return priced if columns is None else priced.select(
+        "set_num", *[c for c in columns if c != "set_num"])
 
 
 def latest_set_prices(staged: DataFrame) -> DataFrame:
     """The newest price row per base set number (NULL update dates last; then
-    later price month, lower variant, lower workbook id) with euro prices."""
-    newest = first_per_key(
-        staged.select(*STAGED_PRICE_COLUMNS), ["set_num"],
-        [desc("last_updated_date", nulls_first=False), desc("price_date", nulls_first=False),
-         asc("number_variant", nulls_first=True), asc("brickset_set_id", nulls_first=True)])
+    later price month, lower variant, lower workbook id, lower prices) with
+    euro prices."""
+    cols = ["set_num", "brickset_set_id", "last_updated_date", "price_date", "number_variant",
+            *RAW_PRICE_COLUMNS]
+    newest = first_per_key(staged.select(*cols), ["set_num"], NEWEST_FIRST)
     return with_euro_prices(newest).select(
         "set_num", "brickset_set_id", "last_updated_date", "price_date",
         "us_retail_price_eur", "uk_retail_price_eur", "ca_retail_price_eur",
@@ -132,6 +152,7 @@ def cheapest_country_per_set(set_prices: DataFrame) -> DataFrame:
 
 # Countries with first and last availability dates in the workbook.
 AVAILABILITY_COUNTRIES = ["us", "uk", "ca", "de"]
+AVAILABILITY_COLUMNS = [f"{c}_date_{e}_available" for c in AVAILABILITY_COUNTRIES for e in ("first", "last")]
 
 
 def availability_spans(set_prices: DataFrame) -> DataFrame:

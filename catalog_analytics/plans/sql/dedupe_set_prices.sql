@@ -21,6 +21,8 @@ FROM (
   FROM stage_prices s
   QUALIFY row_number() OVER (PARTITION BY set_num ORDER BY last_updated_date ASC NULLS FIRST,
           number_variant ASC NULLS FIRST, price_date ASC NULLS FIRST, brickset_set_id ASC NULLS FIRST,
+          us_retail_price_usd ASC NULLS FIRST, uk_retail_price_gbp ASC NULLS FIRST, ca_retail_price_cad ASC NULLS FIRST,
+          de_retail_price_eur ASC NULLS FIRST, pl_retail_price_pln ASC NULLS FIRST,
           -- remaining ties: every other column in staged order, as the Spark plan does
           brickset_set_id ASC NULLS FIRST,
           number_variant ASC NULLS FIRST,
