@@ -16,12 +16,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.quality import NOT_NULL, UNIQUE, Check, assert_checks_pass, check_report
+from ..operators.quality import NOT_NULL, UNIQUE, Check
 from ..sources.snapshots import ensure_database, qualified, register_external
 from . import mart as mart_plans
 from . import prices as price_plans
 from . import reviews as review_plans
 from . import staging
+from .quality import run_checks
 
 MART_TABLE = "set_review_price_mart"
 STAGED_PRICES_TABLE = "stage_prices"
@@ -103,8 +104,8 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _check(models: dict[str, DataFrame], checks: list[Check]) -> None:
-    assert_checks_pass(check_report(models, checks))
+def _check(models: dict[str, DataFrame], checks: list[Check], failures: str | None = None) -> None:
+    run_checks(models, checks, failures, fail=True)
 
 
 def build_set_review_price_mart(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str,
@@ -112,29 +113,30 @@ def build_set_review_price_mart(spark: SparkSession, raw: dict[str, DataFrame],
     """Run the whole model build over raw ``themes``, ``catalog_sets``,
     ``reviews`` and ``price_records`` and return the published mart table."""
     ensure_database(spark, database, f"{warehouse.rstrip('/')}/{database}.db")
+    failures = f"{warehouse.rstrip('/')}/_check_failures"
     themes = staging.stage_themes(raw["themes"])
     sets = staging.stage_sets(raw["catalog_sets"])
     reviews = staging.stage_reviews(raw["reviews"])
     _check({"stage_themes": themes, "stage_sets": sets, "stage_reviews": reviews},
            [Check("stage_themes", "theme_id", NOT_NULL), Check("stage_themes", "theme_id", UNIQUE),
             Check("stage_sets", "set_num", NOT_NULL), Check("stage_sets", "set_num", UNIQUE),
-            Check("stage_reviews", "set_num", NOT_NULL)])
+            Check("stage_reviews", "set_num", NOT_NULL)], failures)
 
     prices = store_staged_prices(spark, staging.stage_prices(raw["price_records"]),
                                  f"{warehouse.rstrip('/')}/{STAGED_PRICES_TABLE}", database)
-    _check({"stage_prices": prices}, [Check("stage_prices", "set_num", NOT_NULL)])
+    _check({"stage_prices": prices}, [Check("stage_prices", "set_num", NOT_NULL)], failures)
 
     set_prices = price_plans.dedupe_set_prices(prices)
-    _check({"dedupe_set_prices": set_prices}, [Check("dedupe_set_prices", "set_num", NOT_NULL)])
+    _check({"dedupe_set_prices": set_prices}, [Check("dedupe_set_prices", "set_num", NOT_NULL)], failures)
 
     enriched = review_plans.enrich_reviews(reviews, sets, themes)
-    _check({"enrich_reviews": enriched}, [Check("enrich_reviews", "set_num", NOT_NULL)])
+    _check({"enrich_reviews": enriched}, [Check("enrich_reviews", "set_num", NOT_NULL)], failures)
 
     version = f"{warehouse.rstrip('/')}/{MART_TABLE}/v-{uuid.uuid4().hex[:12]}"
     mart_plans.set_review_price_mart(reviews, sets, themes, set_prices).write.mode("overwrite").parquet(version)
     candidate = spark.read.parquet(version)
     _check({MART_TABLE: candidate},
-           [Check(MART_TABLE, "set_num", NOT_NULL), Check(MART_TABLE, "set_num", UNIQUE)])
+           [Check(MART_TABLE, "set_num", NOT_NULL), Check(MART_TABLE, "set_num", UNIQUE)], failures)
     register_external(spark, MART_TABLE, version, database)
     persist_docs(spark, MART_TABLE, MART_DESCRIPTION, MART_COLUMN_DOCS, database)
     return spark.table(qualified(MART_TABLE, database))

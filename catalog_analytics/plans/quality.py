@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.quality import NOT_NULL, UNIQUE, Check
+from ..operators.checkpoint import cut_lineage
+from ..operators.quality import NOT_NULL, UNIQUE, Check, assert_checks_pass, check_report, store_failing_rows
 
 # Models checked for not-null and uniqueness of their key.
 KEYED_MODELS = [("stage_themes", "theme_id"), ("stage_colors", "color_id"), ("stage_parts", "part_num"),
@@ -92,3 +93,20 @@ def orphan_count(referring: DataFrame, column: str, target: DataFrame, target_co
 def orphan_reference_report(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [orphan_count(tables[t], c, tables[tt], tc, f"{t}.{c}", f"{tt}.{tc}") for t, c, tt, tc in REFERENCES]
     return reduce(DataFrame.unionByName, parts)
+
+
+def run_checks(models: dict[str, DataFrame], checks: list[Check], failures_folder: str | None = None,
+               fail: bool = False) -> DataFrame:
+    """Evaluate ``checks``; write each failed check's rows under
+    ``failures_folder`` for inspection; raise ``DataCheckError`` when ``fail``
+    and any check failed. Returns the report."""
+    report = check_report(models, checks)
+    if failures_folder is None and not fail:
+        return report
+    report = cut_lineage(report)
+    failed = {(r.model, r.column_name, r.check) for r in report.where(~F.col("passed")).collect()}
+    if failures_folder is not None:
+        store_failing_rows(models, [c for c in checks if (c.model, c.column, c.kind) in failed], failures_folder)
+    if fail:
+        assert_checks_pass(report)
+    return report
