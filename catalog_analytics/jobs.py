@@ -294,7 +294,8 @@ def staged_models(t: RawTables) -> dict[str, DataFrame]:
     sets = staging.stage_sets(t.catalog_sets)
     themes = staging.stage_themes(t.themes)
     prices = staging.stage_prices(t.price_records)
-    set_prices = price_plans.dedupe_set_prices(prices)
+    # The checks read only keys and the mart's prices, so only those are carried.
+    set_prices = price_plans.dedupe_set_prices(prices, columns=mart_plans.MART_PRICE_COLUMNS)
     return {
         "stage_themes": themes,
         "stage_colors": staging.stage_colors(t.colors),

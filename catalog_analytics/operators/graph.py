@@ -77,24 +77,26 @@ def ancestor_pairs(df: DataFrame, node: str = "node", nxt: str = "next") -> Data
 
     Each node is its own ancestor at distance 0. The walk stops at a NULL
     ``next``, at a ``next`` that names no node, or before revisiting a node, so
-    every node on a loop is an ancestor of every node on that loop.
+    every node on a loop is an ancestor of every node on that loop. One state
+    table holds the pairs found so far, flagging the newest ones; each round
+    extends only those and is checkpointed once.
     """
     edges = df.select(F.col(node).alias("node"), F.col(nxt).alias("next")).dropDuplicates(["node"])
     known = edges.select(F.col("node").alias("next"))
-    links = edges.where(F.col("next").isNotNull()).join(known, "next", "left_semi")
-    visited = cut_lineage(edges.select("node", F.col("node").alias("anc"), F.lit(0).alias("dist")))
-    frontier = visited
+    links = edges.where(F.col("next").isNotNull()).join(known, "next", "left_semi") \
+        .select(F.col("node").alias("anc"), F.col("next").alias("up"))
+    state = cut_lineage(edges.select("node", F.col("node").alias("anc"), F.lit(0).alias("dist"),
+                                     F.lit(True).alias("fresh")))
     while True:
-        step = (frontier.join(links.select(F.col("node").alias("anc"), F.col("next").alias("up")), "anc")
+        step = (state.where("fresh").join(links, "anc")
                 .select("node", F.col("up").alias("anc"), (F.col("dist") + 1).alias("dist"))
-                .join(visited.select("node", "anc"), ["node", "anc"], "left_anti")
-                .dropDuplicates(["node", "anc"]))
-        step = cut_lineage(step)
-        if step.isEmpty():
+                .join(state.select("node", "anc"), ["node", "anc"], "left_anti")
+                .dropDuplicates(["node", "anc"])
+                .withColumn("fresh", F.lit(True)))
+        state = cut_lineage(state.withColumn("fresh", F.lit(False)).unionByName(step))
+        if state.where("fresh").limit(1).count() == 0:
             break
-        visited = cut_lineage(visited.unionByName(step))
-        frontier = step
-    return visited
+    return state.drop("fresh")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
@@ -139,32 +141,34 @@ def evaluate_dag_bottom_up(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     its base plus the sum of ``weight * value`` over its edges, and its depth is
     0 without children, else 1 plus the deepest child. Nodes that can reach a
     loop never resolve and get NULL value and depth. Returns ``(node, value, depth)``.
+    One state table is updated and checkpointed once per level.
     """
     base = nodes.select("node", "base")
     e = edges.select("parent", "child", "weight")
     child_only = (e.select(F.col("child").alias("node")).distinct()
                   .join(base, "node", "left_anti").select("node", F.lit(0).cast("long").alias("base")))
-    allnodes = base.unionByName(child_only)
     fanout = e.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    resolved = cut_lineage(
-        allnodes.join(fanout, "node", "left_anti")
-        .select("node", F.col("base").alias("value"), F.lit(0).alias("depth")))
-    pending = cut_lineage(allnodes.join(fanout, "node"))
+    state = cut_lineage(
+        base.unionByName(child_only).join(fanout, "node", "left")
+        .select("node", "base", F.coalesce("n_children", F.lit(0)).alias("n_children"),
+                F.when(F.col("n_children").isNull(), F.col("base")).alias("value"),
+                F.when(F.col("n_children").isNull(), F.lit(0)).alias("depth")))
+    done = state.where(F.col("value").isNotNull()).count()
     while True:
-        ready = (e.join(resolved.select(F.col("node").alias("child"), "value", "depth"), "child")
+        ready = (e.join(state.where(F.col("value").isNotNull())
+                        .select(F.col("node").alias("child"), F.col("value").alias("cv"), F.col("depth").alias("cd")),
+                        "child")
                  .groupBy(F.col("parent").alias("node"))
-                 .agg(F.count("*").alias("n_done"),
-                      F.sum(F.col("weight") * F.col("value")).alias("total"),
-                      F.max("depth").alias("deepest")))
-        newly = (pending.join(ready, "node")
-                 .where(F.col("n_done") == F.col("n_children"))
-                 .select("node", (F.col("base") + F.col("total")).alias("value"),
-                         (F.col("deepest") + 1).alias("depth")))
-        newly = cut_lineage(newly)
-        if newly.isEmpty():
+                 .agg(F.count("*").alias("n_done"), F.sum(F.col("weight") * F.col("cv")).alias("total"),
+                      F.max("cd").alias("deepest")))
+        complete = F.col("value").isNull() & (F.col("n_done") == F.col("n_children"))
+        state = cut_lineage(
+            state.join(ready, "node", "left")
+            .select("node", "base", "n_children",
+                    F.when(complete, F.col("base") + F.col("total")).otherwise(F.col("value")).alias("value"),
+                    F.when(complete, F.col("deepest") + 1).otherwise(F.col("depth")).alias("depth")))
+        now = state.where(F.col("value").isNotNull()).count()
+        if now == done:
             break
-        resolved = cut_lineage(resolved.unionByName(newly))
-        pending = cut_lineage(pending.join(newly.select("node"), "node", "left_anti"))
-    unresolved = pending.select("node", F.lit(None).cast("long").alias("value"),
-                                F.lit(None).cast("int").alias("depth"))
-    return resolved.unionByName(unresolved)
+        done = now
+    return state.select("node", F.col("value").cast("long").alias("value"), F.col("depth").cast("int").alias("depth"))

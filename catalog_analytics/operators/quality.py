@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOT_NULL = "not_null"
@@ -42,19 +42,34 @@ def failing_rows(df: DataFrame, column: str, kind: str) -> DataFrame:
     raise ValueError(f"unknown check {kind}")
 
 
-def _one(model: str, df: DataFrame, column: str, kind: str) -> DataFrame:
-    if kind == NOT_NULL:
-        counted = df.agg(F.count(F.when(F.col(column).isNull(), 1)).alias("failures"))
-    else:
-        counted = failing_rows(df, column, UNIQUE).agg(F.count("*").alias("failures"))
-    return counted.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                          F.lit(kind).alias("check"), F.col("failures").cast("long").alias("failures"),
-                          (F.col("failures") == 0).alias("passed"))
+def _row(model: str, column: str, kind: str, failures: Column) -> list[Column]:
+    return [F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(kind).alias("check"),
+            failures.cast("long").alias("failures"), (failures == 0).alias("passed")]
+
+
+def _column_checks(model: str, df: DataFrame, column: str, kinds: list[str]) -> DataFrame:
+    """All checks of one model column from a single aggregation. With a
+    unique check, values are counted per value (combined map-side) and both
+    results are read from those counts."""
+    if UNIQUE not in kinds:
+        counted = df.agg(F.count(F.when(F.col(column).isNull(), 1)).alias("nulls"))
+        return counted.select(*_row(model, column, NOT_NULL, F.col("nulls")))
+    per_value = df.groupBy(F.col(column).alias("v")).agg(F.count("*").alias("n"))
+    totals = per_value.agg(
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count(F.when(F.col("v").isNotNull() & (F.col("n") > 1), 1)).alias("repeats"))
+    rows = [F.struct(*_row(model, column, k, F.col("nulls") if k == NOT_NULL else F.col("repeats")))
+            for k in kinds]
+    return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def check_report(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """One row per check: model, column_name, check, failures, passed."""
-    parts = [_one(c.model, models[c.model], c.column, c.kind) for c in checks]
+    """One row per check: model, column_name, check, failures, passed. The
+    checks of one model column share one aggregation."""
+    grouped: dict[tuple[str, str], list[str]] = {}
+    for c in checks:
+        grouped.setdefault((c.model, c.column), []).append(c.kind)
+    parts = [_column_checks(m, models[m], col, kinds) for (m, col), kinds in grouped.items()]
     return reduce(DataFrame.unionByName, parts)
 
 

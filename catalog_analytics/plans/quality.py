@@ -29,30 +29,35 @@ def project_checks() -> list[Check]:
     return checks
 
 
-def profile_table(name: str, df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Row count, NULL count and approximate distinct values of every column
-    of one table, in a single pass.
-
-    Each row is unpivoted into ``(column, hash of value)`` pairs and one
-    grouped HyperLogLog++ sketch counts them. One sketch per column instead
-    would carry every sketch register of every column in the aggregation
-    buffer, which grows the generated code with the column count.
-    """
+def _value_pairs(name: str, df: DataFrame) -> DataFrame:
+    """``(table_name, column_name, h)``: one row per cell, ``h`` a 64-bit hash
+    of the value (NULL for NULL)."""
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"),
                  F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
         for c in df.columns]))
-    return (df.select(pairs.alias("p")).select("p.*")
-            .groupBy("column_name")
+    return df.select(pairs.alias("p")).select(F.lit(name).alias("table_name"), "p.*")
+
+
+def profile_tables(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+    """Row count, NULL count and approximate distinct values of every column
+    of every table, in one pass and one aggregation.
+
+    Each cell becomes a ``(table, column, hash of value)`` row and a single
+    grouped HyperLogLog++ sketch counts distinct hashes per column. One
+    sketch per column in one wide aggregate would instead carry every
+    register of every sketch in the aggregation buffer, which grows the
+    generated code with the column count.
+    """
+    cells = reduce(DataFrame.unionByName, [_value_pairs(n, df) for n, df in tables.items()])
+    return (cells.groupBy("table_name", "column_name")
             .agg(F.count("*").alias("row_count"),
                  F.count(F.when(F.col("h").isNull(), 1)).alias("null_count"),
-                 F.approx_count_distinct("h", rsd).cast("double").alias("distinct_values"))
-            .select(F.lit(name).alias("table_name"), "column_name", "row_count", "null_count",
-                    "distinct_values"))
+                 F.approx_count_distinct("h", rsd).cast("double").alias("distinct_values")))
 
 
-def profile_tables(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    return reduce(DataFrame.unionByName, [profile_table(n, df, rsd) for n, df in tables.items()])
+def profile_table(name: str, df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    return profile_tables({name: df}, rsd)
 
 
 # References between raw tables: (table, column, target table, target column).
