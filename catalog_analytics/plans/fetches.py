@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.html import anchors, meta_content, script_rating, strip_comments
+from ..functions.keys import base_set_number
 from ..functions.responses import NOT_FOUND, OK, RATE_LIMITED, page_error_reason, review_outcome
 
 # Fields of one review entry in a review-service document, all kept as text.
@@ -116,20 +117,35 @@ def pending_page_retries(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS)
 
 
 def discover_csv_links(responses: DataFrame, names: list[str] | None = None,
-                       page_key: str = "downloads") -> DataFrame:
+                       page_key: str = "downloads", exact: bool = True) -> DataFrame:
     """For each captured download page and each export name, the ``href`` of
     the first anchor whose trimmed, case-folded text is ``<name>.csv.gz``;
-    NULL when no anchor matches."""
+    NULL when no anchor matches. ``exact=False`` accepts any anchor text that
+    contains the file name, so ``parts`` can take an earlier
+    ``inventory_parts`` link."""
     names = names or CATALOG_EXPORTS
     pages = responses.where((F.col("key") == page_key) & (F.col("status") == 200))
     links = anchors(strip_comments(F.col("body")))
     return (pages.select("attempt", "fetched_at", links.alias("_links"),
                          F.explode(F.array(*[F.lit(n) for n in names])).alias("file_name"))
             .select("attempt", "fetched_at", "file_name",
-                    F.get(F.filter("_links", lambda a: a["text"] == F.concat(F.col("file_name"), F.lit(".csv.gz"))),
+                    F.get(F.filter("_links", lambda a: _matches(a["text"], F.concat(F.col("file_name"),
+                                                                                         F.lit(".csv.gz")), exact)),
                           0).getField("href").alias("href")))
 
 
+def _matches(text, wanted, exact: bool):
+    return text == wanted if exact else text.contains(wanted)
+
+
+def build_requests(keys: DataFrame, template: str, key: str = "key", strip_variant: bool = False) -> DataFrame:
+    """One request URL per key from a ``%s`` template; ``strip_variant``
+    requests the base set number (review requests use the full number,
+    product pages the base)."""
+    k = base_set_number(key) if strip_variant else F.col(key)
+    return keys.select(F.col(key), F.format_string(template, k).alias("url"))
+
+
 def fetch_success_rates(review_responses: DataFrame, page_responses: DataFrame) -> DataFrame:
     """Daily attempts, successes, rate limits and timeouts of both crawls."""
     reviews = with_review_outcome(review_responses).select(

@@ -48,3 +48,28 @@ def read_csv_export(spark: SparkSession, path: str, schema: str | T.StructType)
         else:
             cols.append(F.when(F.trim(text) != "", F.trim(text).try_cast(f.dataType)).alias(f.name))
     return raw.select(*cols)
+
+
+def csv_to_parquet(spark: SparkSession, source: str, dest: str, schemas: dict[str, str] | None = None,
+                   glob: str = "*.csv*") -> list[str]:
+    """Convert every CSV export under ``source`` (other suffixes are skipped)
+    to a Parquet folder ``<dest>/<name>``. Known tables use their declared
+    schema; unknown ones have their column types inferred. Returns the names
+    converted. File names are listed on the driver; rows never are."""
+    schemas = schemas or {}
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(source)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{source.rstrip('/')}/{glob}")):
+        file_name = status.getPath().getName()
+        name = file_name.split(".csv")[0]
+        path = status.getPath().toString()
+        if name in schemas:
+            df = read_csv_export(spark, path, schemas[name])
+        else:
+            df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                  .option("inferSchema", True).csv(path))
+        df.write.mode("overwrite").parquet(f"{dest.rstrip('/')}/{name}")
+        names.append(name)
+    return names

@@ -53,3 +53,21 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's output, inside the shared checkpoint folder
     the cluster names in ``spark.checkpoint.dir``."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None,
+                database: str | None = None) -> DataFrame:
+    """Publish a model as a temporary view, a stored table (replacing the
+    last one) or leave it inline (lazy, recomputed by each reader)."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table":
+        writer = df.write.mode("overwrite")
+        if path:
+            writer = writer.option("path", path)
+        writer.saveAsTable(qualified(name, database))
+        return df.sparkSession.table(qualified(name, database))
+    if kind == "inline":
+        return df
+    raise ValueError(f"unknown materialization {kind}")

@@ -85,3 +85,19 @@ def test_csv_link_discovery_matches_whole_text(spark):
                                                            names=["parts", "inventory_parts", "themes"]).collect()}
     assert got == {"parts": "/x/parts.csv.gz?a=1&b=2", "inventory_parts": "/x/inventory_parts.csv.gz",
                    "themes": None}
+
+
+def test_loose_link_rule_takes_the_first_containing_anchor(spark):
+    page = ('<a href="/x/inventory_parts.csv.gz">inventory_parts.csv.gz</a>'
+            '<a href="/x/parts.csv.gz">parts.csv.gz</a>')
+    got = {r.file_name: r.href for r in discover_csv_links(_responses(spark, [("downloads", 1, 200, None, page)]),
+                                                           names=["parts"], exact=False).collect()}
+    assert got == {"parts": "/x/inventory_parts.csv.gz"}
+
+
+def test_request_urls_use_full_or_base_numbers(spark):
+    from catalog_analytics.plans.fetches import build_requests
+    keys = spark.createDataFrame([("10312-1",)], "key string")
+    assert build_requests(keys, "https://example.test/sets/%s").first().url == "https://example.test/sets/10312-1"
+    assert build_requests(keys, "https://example.test/p/%s", strip_variant=True).first().url == \
+        "https://example.test/p/10312"

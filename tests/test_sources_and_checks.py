@@ -75,3 +75,15 @@ def test_sample_is_exact_in_size_and_stable(spark):
     c = sample_reviews_per_set(df, k=3, seed=10)
     assert sorted(a.collect()) != sorted(c.collect())
     assert a.exceptAll(df).count() == 0
+
+
+def test_unknown_csv_exports_get_inferred_types(spark, scratch):
+    from catalog_analytics.sources.csv_exports import csv_to_parquet
+    with gzip.open(f"{scratch}/widgets.csv.gz", "wb") as fh:
+        fh.write(b"id,label,weight\n1,a,2.5\n2,b,3.0\n")
+    with open(f"{scratch}/notes.txt", "w") as fh:
+        fh.write("not a csv")
+    names = csv_to_parquet(spark, scratch, f"{scratch}/out", {})
+    assert names == ["widgets"]
+    df = spark.read.parquet(f"{scratch}/out/widgets")
+    assert dict(df.dtypes) == {"id": "int", "label": "string", "weight": "double"}
