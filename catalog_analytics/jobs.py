@@ -23,6 +23,7 @@ from .plans import reviews as review_plans
 from .plans import similarity as similarity_plans
 from .plans import staging
 from .plans import themes as theme_plans
+from .plans import trends as trend_plans
 from .session import use_utc
 from .operators.quality import check_report
 from .sources.snapshots import ensure_database, register_external, scratch_location
@@ -434,3 +435,15 @@ def predict_set_price_eur(spark: SparkSession, root: str) -> DataFrame:
 def cluster_sets_by_profile(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return model_plans.cluster_sets_by_profile(t.catalog_sets, _set_prices(t, ["lowest_international_retail_price_eur"]))
+
+
+# Trends ----------------------------------------------------------------------
+
+def theme_price_trends(spark: SparkSession, root: str) -> DataFrame:
+    return trend_plans.theme_price_trends(
+        _set_prices(_tables(spark, root), ["theme_name", "release_year", "n_pieces",
+                                           "lowest_international_retail_price_eur"]))
+
+
+def review_volume_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return trend_plans.review_volume_by_month(staging.stage_reviews(_tables(spark, root).reviews))

@@ -168,12 +168,22 @@ def offers_history_append(spark: SparkSession, catalog_sets: DataFrame, response
                           table: str = "offers_history") -> DataFrame:
     """Append each scrape round's accepted offers to a table kept across runs.
 
-    Round ``r`` is the set of attempts numbered ``r``; its complete offers are
-    appended as they are, so a set accepted in several rounds appears once
-    per round, as an append-only history does.
+    Round ``r`` is the set of attempts numbered ``r`` (1 to 4); its complete
+    offers are appended as they are, so a set accepted in several rounds
+    appears once per round, as an append-only history does. All rounds are
+    parsed in one pass and appended in one write, partitioned by round.
     """
+    wanted = wanted_offer_sets(catalog_sets, years)
+    keyed = responses.join(wanted.select("key").distinct(), "key", "left_semi")
+    parsed = parse_pages(keyed.where(F.col("attempt").between(1, MAX_ATTEMPTS)))
+    per_round = (parsed.where(F.col("complete"))
+                 .groupBy("key", F.col("attempt").alias("round"))
+                 .agg(F.min(F.struct("fetched_at", "price", "currency", "rating")).alias("b"))
+                 .select("key", "round", "b.*"))
+    offers = (wanted.join(per_round, "key")
+              .select("original_set_num", F.col("key").alias("set_num"), "rating", "price", "currency",
+                      utc_text("fetched_at", with_fraction=False).alias("fetched_at"),
+                      F.lit(None).cast("string").alias("error_reason"), F.col("round").cast("int").alias("round")))
     target = _path(lake, table)
-    for r in range(1, MAX_ATTEMPTS + 1):
-        offers, _ = select_offers(catalog_sets, responses.where(F.col("attempt") == r), years)
-        append_snapshot(offers.withColumn("round", F.lit(r).cast("int")), target)
-    return spark.read.parquet(target)
+    offers.write.mode("append").partitionBy("round").parquet(target)
+    return spark.read.parquet(target).select(*OFFER_COLUMNS, "round")
