@@ -28,7 +28,8 @@ MART_TABLE = "set_review_price_mart"
 STAGED_PRICES_TABLE = "stage_prices"
 PRICE_MONTH = "price_month"
 
-# Descriptions stored with the published mart.
+# Descriptions stored with the published mart. The German price column has
+# no description in the project's documentation, so it is stored without one.
 MART_DESCRIPTION = ("One row per reviewed set: catalog and theme attributes, review count, rating "
                     "statistics and retail prices converted to euros.")
 MART_COLUMN_DOCS = {
@@ -50,7 +51,6 @@ MART_COLUMN_DOCS = {
     "uk_retail_price_eur": "UK retail price converted from pounds to euros.",
     "ca_retail_price_eur": "Canadian retail price converted from Canadian dollars to euros.",
     "pl_retail_price_eur": "Polish retail price converted from zloty to euros.",
-    "de_retail_price_eur": "German retail price, already in euros.",
     "lowest_international_retail_price_eur": "Lowest of the five euro prices.",
     "highest_international_retail_price_eur": "Highest of the five euro prices.",
 }

@@ -29,3 +29,13 @@ def test_failed_check_keeps_previous_mart(spark, data_dir, scratch):
     staged = read_staged_prices(spark, "build_test")
     assert "price_month" not in staged.columns and len(staged.columns) == 41
     assert staged.count() == raw["price_records"].count()
+
+
+def test_column_docs_report_missing_and_undocumented(spark, scratch):
+    from catalog_analytics.plans.build import persist_docs
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS docs_test LOCATION '{scratch}/docs_test.db'")
+    spark.createDataFrame([(1, "a")], "k long, v string").write.option("path", f"{scratch}/t") \
+        .mode("overwrite").saveAsTable("docs_test.t")
+    got = {r.column_name: (r.in_table, r.comment) for r in
+           persist_docs(spark, "t", "A table.", {"k": "The key.", "gone": "Not a column."}, "docs_test").collect()}
+    assert got == {"k": (True, "The key."), "v": (True, None), "gone": (False, None)}
