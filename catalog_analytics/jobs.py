@@ -26,7 +26,7 @@ from .plans import themes as theme_plans
 from .plans import trends as trend_plans
 from .session import use_utc
 from .operators.quality import check_report
-from .sources.snapshots import ensure_database, register_external, scratch_location
+from .sources.snapshots import ensure_database, register_external, scratch_location, write_snapshot
 from .sources.tables import CATALOG_TABLES, RAW_TABLES, RawTables
 
 
@@ -396,8 +396,7 @@ def store_staged_prices(spark: SparkSession, root: str) -> DataFrame:
 def persist_column_docs(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     warehouse, database = _warehouse(spark, "mart-docs")
-    location = f"{warehouse}/{build_plans.MART_TABLE}"
-    _mart(t).write.mode("overwrite").parquet(location)
+    location = write_snapshot(_mart(t), f"{warehouse}/{build_plans.MART_TABLE}")
     register_external(spark, build_plans.MART_TABLE, location, database)
     return build_plans.persist_docs(spark, build_plans.MART_TABLE, build_plans.MART_DESCRIPTION,
                                     build_plans.MART_COLUMN_DOCS, database)

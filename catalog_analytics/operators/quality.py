@@ -82,7 +82,8 @@ def assert_checks_pass(report: DataFrame) -> None:
 
 
 def store_failing_rows(models: dict[str, DataFrame], checks: list[Check], folder: str) -> None:
-    """Write each check's failing rows to ``<folder>/<model>__<column>__<check>``."""
+    """Write each check's failing rows to ``<folder>/<model>__<column>__<check>``;
+    ``folder`` should be new for each run."""
     for c in checks:
-        (failing_rows(models[c.model], c.column, c.kind).write.mode("overwrite")
+        (failing_rows(models[c.model], c.column, c.kind).write.mode("errorifexists")
          .parquet(f"{folder.rstrip('/')}/{c.model}__{c.column}__{c.kind}"))

@@ -11,13 +11,11 @@ checks pass, so a failed build leaves the previous mart in place.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import NOT_NULL, UNIQUE, Check
-from ..sources.snapshots import ensure_database, qualified, register_external
+from ..sources.snapshots import ensure_database, new_version, qualified, register_external, release_name, write_snapshot
 from . import mart as mart_plans
 from . import prices as price_plans
 from . import reviews as review_plans
@@ -63,10 +61,11 @@ def store_staged_prices(spark: SparkSession, staged: DataFrame, location: str, d
     ``set_num`` within each partition. Rows are first hash-partitioned on the
     bucket key, so each task writes one bucket file per month. Returns the
     stored table read back without the helper month column."""
+    release_name(spark, table, database)
     (staged.withColumn(PRICE_MONTH, F.trunc("last_updated_date", "month"))
      .repartition(buckets, "set_num")
      .write.partitionBy(PRICE_MONTH).bucketBy(buckets, "set_num").sortBy("set_num")
-     .option("path", location).mode("overwrite").saveAsTable(qualified(table, database)))
+     .option("path", new_version(location)).mode("errorifexists").saveAsTable(qualified(table, database)))
     return read_staged_prices(spark, database, table)
 
 
@@ -113,7 +112,7 @@ def build_set_review_price_mart(spark: SparkSession, raw: dict[str, DataFrame],
     """Run the whole model build over raw ``themes``, ``catalog_sets``,
     ``reviews`` and ``price_records`` and return the published mart table."""
     ensure_database(spark, database, f"{warehouse.rstrip('/')}/{database}.db")
-    failures = f"{warehouse.rstrip('/')}/_check_failures"
+    failures = new_version(f"{warehouse.rstrip('/')}/_check_failures")
     themes = staging.stage_themes(raw["themes"])
     sets = staging.stage_sets(raw["catalog_sets"])
     reviews = staging.stage_reviews(raw["reviews"])
@@ -132,8 +131,8 @@ def build_set_review_price_mart(spark: SparkSession, raw: dict[str, DataFrame],
     enriched = review_plans.enrich_reviews(reviews, sets, themes)
     _check({"enrich_reviews": enriched}, [Check("enrich_reviews", "set_num", NOT_NULL)], failures)
 
-    version = f"{warehouse.rstrip('/')}/{MART_TABLE}/v-{uuid.uuid4().hex[:12]}"
-    mart_plans.set_review_price_mart(reviews, sets, themes, set_prices).write.mode("overwrite").parquet(version)
+    version = write_snapshot(mart_plans.set_review_price_mart(reviews, sets, themes, set_prices),
+                             f"{warehouse.rstrip('/')}/{MART_TABLE}")
     candidate = spark.read.parquet(version)
     _check({MART_TABLE: candidate},
            [Check(MART_TABLE, "set_num", NOT_NULL), Check(MART_TABLE, "set_num", UNIQUE)], failures)

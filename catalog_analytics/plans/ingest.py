@@ -19,7 +19,8 @@ from ..functions.casts import utc_text
 from ..functions.keys import base_set_number
 from ..functions.responses import OK
 from ..sources.csv_exports import read_csv_export
-from ..sources.snapshots import append_snapshot, load_instant, register_external, stamp, write_snapshot
+from ..sources.snapshots import (append_snapshot, current_location, load_instant, new_version, register_external,
+                                 stamp, write_snapshot)
 from ..sources.tables import CATALOG_SCHEMAS, CATALOG_TABLES, PRICE_RECORD_SCHEMA
 from ..sources.workbooks import read_workbooks
 from .fetches import (MAX_ATTEMPTS, REVIEW_ENTRY_FIELDS, parse_pages, pending_review_retries, review_entries,
@@ -49,8 +50,7 @@ def ingest_catalog(spark: SparkSession, source: str, lake: str, tables: list[str
     for table in tables:
         landed = stamp(read_csv_export(spark, _path(source, f"{table}.csv.gz"), CATALOG_SCHEMAS[table]),
                        "inserted_at", at)
-        target = _path(lake, table)
-        write_snapshot(landed, target)
+        target = write_snapshot(landed, _path(lake, table))
         register_external(spark, table, target, database)
         stored = spark.read.parquet(target)
         reports.append(stored.agg(F.count("*").alias("row_count"))
@@ -65,8 +65,7 @@ def ingest_prices(spark: SparkSession, source: str, lake: str, database: str | N
                   table: str = "price_records") -> DataFrame:
     """Land every workbook under ``source`` unchanged as one raw table."""
     rows = read_workbooks(spark, source, PRICE_RECORD_SCHEMA)
-    target = _path(lake, table)
-    write_snapshot(rows, target)
+    target = write_snapshot(rows, _path(lake, table))
     register_external(spark, table, target, database)
     return spark.read.parquet(target)
 
@@ -107,8 +106,7 @@ def ingest_reviews(spark: SparkSession, catalog_sets: DataFrame, responses: Data
                    table: str = "reviews") -> tuple[DataFrame, DataFrame]:
     """Land review entries for catalog sets of ``years``; returns the landed
     table and the keys still owed a retry."""
-    target = _path(lake, table)
-    write_snapshot(select_reviews(catalog_sets, responses, years), target)
+    target = write_snapshot(select_reviews(catalog_sets, responses, years), _path(lake, table))
     register_external(spark, table, target, database)
     keyed = responses.join(wanted_keys(catalog_sets, years), "key", "left_semi")
     return spark.read.parquet(target), pending_review_retries(keyed)
@@ -157,8 +155,10 @@ def ingest_offers(spark: SparkSession, catalog_sets: DataFrame, responses: DataF
     """Land complete offers, replacing the table or appending to it; returns
     the landed table and the rejected attempts."""
     offers, rejected = select_offers(catalog_sets, responses, years)
-    target = _path(lake, table)
-    (append_snapshot if append else write_snapshot)(offers, target)
+    if append:
+        target = append_snapshot(offers, current_location(spark, table, database) or new_version(_path(lake, table)))
+    else:
+        target = write_snapshot(offers, _path(lake, table))
     register_external(spark, table, target, database)
     return spark.read.parquet(target), rejected
 

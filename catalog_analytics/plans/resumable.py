@@ -1,17 +1,20 @@
 """Ingestion in committed batches that can stop and resume.
 
 Keys are assigned to a fixed number of batches by a hash of the key. Each
-batch's rows are written to their own folder ``<table>/batch=<n>``, and only
-then is a commit record with the batch's keys written to
-``<lake>/_commits/<table>/batch=<n>``. A batch counts as landed only when
-its commit record is complete (it has the ``_SUCCESS`` marker Spark writes
-last). A restart skips committed batches and rewrites any batch it finds
-uncommitted, so each key lands exactly once whatever moment the job stopped.
-Readers see only committed batches.
+attempt at a batch writes its rows to a folder of its own,
+``<table>/batch=<n>/attempt=<id>``, and only then writes a commit record with
+the batch's keys to ``<lake>/_commits/<table>/batch=<n>/attempt=<id>``. A
+batch counts as landed when a commit record is complete (it has the
+``_SUCCESS`` marker Spark writes last); readers see only the rows of the
+committed attempt. A restart skips committed batches and runs the others
+again in new folders, so each key lands exactly once whatever moment the
+job stopped, and nothing written earlier is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +22,10 @@ from .ingest import (DEFAULT_OFFER_YEARS, OFFER_COLUMNS, REVIEW_TABLE_COLUMNS, s
                      wanted_keys, wanted_offer_sets)
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def batch_of(key_col: str, batches: int):
@@ -38,27 +40,34 @@ class BatchLog:
         self.data = f"{lake.rstrip('/')}/{table}"
         self.commits = f"{lake.rstrip('/')}/_commits/{table}"
 
-    def _commit_path(self, batch: int) -> str:
-        return f"{self.commits}/batch={batch}"
+    def committed_attempt(self, batch: int) -> str | None:
+        """The attempt id of the batch's complete commit record, if any."""
+        pattern, fs = _fs(self.spark, f"{self.commits}/batch={batch}/attempt=*/_SUCCESS")
+        found = fs.globStatus(pattern)
+        if not found:
+            return None
+        return sorted(st.getPath().getParent().getName().split("=", 1)[1] for st in found)[0]
 
     def is_committed(self, batch: int) -> bool:
-        return _fs_exists(self.spark, f"{self._commit_path(batch)}/_SUCCESS")
-
-    def land(self, batch: int, rows: DataFrame) -> None:
-        """Write a batch's rows, replacing any partial earlier attempt."""
-        rows.write.mode("overwrite").parquet(f"{self.data}/batch={batch}")
-
-    def commit(self, batch: int, keys: DataFrame) -> None:
-        keys.write.mode("overwrite").parquet(self._commit_path(batch))
-
-    def committed(self, batches: int) -> list[int]:
-        return [b for b in range(batches) if self.is_committed(b)]
-
-    def read(self, batches: int, columns: list[str]) -> DataFrame:
-        done = self.committed(batches)
-        if not done:
+        return self.committed_attempt(batch) is not None
+
+    def land(self, batch: int, rows: DataFrame) -> str:
+        """Write a batch's rows to a new attempt folder; returns the attempt id."""
+        attempt = uuid.uuid4().hex[:12]
+        rows.write.mode("errorifexists").parquet(f"{self.data}/batch={batch}/attempt={attempt}")
+        return attempt
+
+    def commit(self, batch: int, attempt: str, keys: DataFrame) -> None:
+        keys.write.mode("errorifexists").parquet(f"{self.commits}/batch={batch}/attempt={attempt}")
+
+    def read(self, batches: int, columns: list[str]) -> DataFrame | None:
+        paths = []
+        for b in range(batches):
+            attempt = self.committed_attempt(b)
+            if attempt is not None:
+                paths.append(f"{self.data}/batch={b}/attempt={attempt}")
+        if not paths:
             return None
-        paths = [f"{self.data}/batch={b}" for b in done]
         return self.spark.read.option("basePath", self.data).parquet(*paths).select(*columns)
 
 
@@ -77,8 +86,7 @@ def resumable_review_ingest(spark: SparkSession, catalog_sets: DataFrame, respon
             break
         batch_keys = keys.where(F.col("batch") == b).select(F.col("key").alias("set_num"))
         rows = select_reviews(catalog_sets.join(batch_keys, "set_num", "left_semi"), responses, years)
-        log.land(b, rows)
-        log.commit(b, batch_keys)
+        log.commit(b, log.land(b, rows), batch_keys)
         done += 1
     return log.read(batches, REVIEW_TABLE_COLUMNS)
 
@@ -102,7 +110,6 @@ def resumable_offer_ingest(spark: SparkSession, catalog_sets: DataFrame, respons
             batch_sets = batch_sets.join(landed.select(F.col("original_set_num").alias("set_num")),
                                          "set_num", "left_anti")
         offers, _ = select_offers(catalog_sets.join(batch_sets, "set_num", "left_semi"), responses, years)
-        log.land(b, offers)
-        log.commit(b, batch_sets)
+        log.commit(b, log.land(b, offers), batch_sets)
         done += 1
     return log.read(batches, OFFER_COLUMNS)

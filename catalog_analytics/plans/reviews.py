@@ -3,15 +3,13 @@ analyses by site and author."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.quantiles import approx_quantiles
 
 from ..functions.urls import url_host
-from ..sources.snapshots import register_external
+from ..sources.snapshots import register_external, write_snapshot
 
 REVIEW_COLUMNS = ["set_num", "review_url", "snippet", "review_amount", "rating_original",
                   "rating_converted", "author_name", "fetched_at"]
@@ -118,7 +116,6 @@ def merge_into_table(spark, stored: DataFrame, batch: DataFrame, lake: str, tabl
     """Merge ``batch`` into the stored reviews, set by set, and publish the
     result atomically: the merged rows go to a new folder and the table name
     is pointed at it in one catalog update. Returns the published table."""
-    version = f"{lake.rstrip('/')}/{table}/v-{uuid.uuid4().hex[:12]}"
-    merge_review_batch(stored, batch).write.mode("overwrite").parquet(version)
+    version = write_snapshot(merge_review_batch(stored, batch), f"{lake.rstrip('/')}/{table}")
     register_external(spark, table, version, database)
     return spark.read.parquet(version)

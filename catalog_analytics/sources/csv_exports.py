@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .snapshots import write_snapshot
+
 # Marks a field as NULL only if it holds exactly this text, which never occurs
 # in the exports; so an empty field stays empty text.
 _NEVER = "\u0000\u0001null\u0001\u0000"
@@ -51,16 +53,17 @@ def read_csv_export(spark: SparkSession, path: str, schema: str | T.StructType)
 
 
 def csv_to_parquet(spark: SparkSession, source: str, dest: str, schemas: dict[str, str] | None = None,
-                   glob: str = "*.csv*") -> list[str]:
+                   glob: str = "*.csv*") -> dict[str, str]:
     """Convert every CSV export under ``source`` (other suffixes are skipped)
-    to a Parquet folder ``<dest>/<name>``. Known tables use their declared
-    schema; unknown ones have their column types inferred. Returns the names
-    converted. File names are listed on the driver; rows never are."""
+    to a new Parquet version under ``<dest>/<name>``. Known tables use their
+    declared schema; unknown ones have their column types inferred. Returns
+    each converted name with its folder. File names are listed on the
+    driver; rows never are."""
     schemas = schemas or {}
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(source)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = []
+    written = {}
     for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{source.rstrip('/')}/{glob}")):
         file_name = status.getPath().getName()
         name = file_name.split(".csv")[0]
@@ -70,6 +73,5 @@ def csv_to_parquet(spark: SparkSession, source: str, dest: str, schemas: dict[st
         else:
             df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
                   .option("inferSchema", True).csv(path))
-        df.write.mode("overwrite").parquet(f"{dest.rstrip('/')}/{name}")
-        names.append(name)
-    return names
+        written[name] = write_snapshot(df, f"{dest.rstrip('/')}/{name}")
+    return written

@@ -22,14 +22,25 @@ def stamp(df: DataFrame, column: str = "inserted_at", at: dt.datetime | None = N
     return df.withColumn(column, F.lit(at).cast("timestamp"))
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace the Parquet snapshot at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def new_version(path: str) -> str:
+    """A fresh, time-ordered version folder under ``path``."""
+    stamp_text = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{path.rstrip('/')}/v-{stamp_text}-{uuid.uuid4().hex[:8]}"
 
 
-def append_snapshot(df: DataFrame, path: str) -> None:
+def write_snapshot(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new snapshot version under ``path`` and return its
+    folder. Earlier versions are left in place; registering the new folder
+    under the table name is what replaces the snapshot for readers."""
+    version = new_version(path)
+    df.write.mode("errorifexists").parquet(version)
+    return version
+
+
+def append_snapshot(df: DataFrame, path: str) -> str:
     """Add ``df``'s rows to the Parquet table at ``path``; duplicates stay."""
     df.write.mode("append").parquet(path)
+    return path
 
 
 def qualified(table: str, database: str | None) -> str:
@@ -40,15 +51,40 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
+def _existing(spark: SparkSession, table: str, database: str | None):
+    name = f"{database}.{table}" if database else table
+    return spark.catalog.getTable(name) if spark.catalog.tableExists(name) else None
+
+
+def release_name(spark: SparkSession, table: str, database: str | None = None) -> None:
+    """Drop the catalog entry of an external table so the name can point at
+    new data; the data stays where it is. Managed tables are refused, since
+    dropping them would delete their files."""
+    found = _existing(spark, table, database)
+    if found is None:
+        return
+    if (found.tableType or "").upper() != "EXTERNAL":
+        raise RuntimeError(f"{qualified(table, database)} is a {found.tableType} table; refusing to replace it")
+    spark.sql(f"DROP TABLE {qualified(table, database)}")
+
+
 def register_external(spark: SparkSession, table: str, path: str, database: str | None = None) -> None:
     """Make the Parquet data at ``path`` queryable as ``table`` without copying
     it; re-pointing an existing name at new data is one catalog update."""
     name = qualified(table, database)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    release_name(spark, table, database)
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE {name}")
 
 
+def current_location(spark: SparkSession, table: str, database: str | None = None) -> str | None:
+    """The storage folder a registered table points at, if it is registered."""
+    if _existing(spark, table, database) is None:
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(table, database)}").where("col_name = 'Location'").collect()
+    return rows[0].data_type if rows else None
+
+
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's output, inside the shared checkpoint folder
     the cluster names in ``spark.checkpoint.dir``."""
@@ -63,10 +99,10 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
         df.createOrReplaceTempView(name)
         return df.sparkSession.table(name)
     if kind == "table":
-        writer = df.write.mode("overwrite")
-        if path:
-            writer = writer.option("path", path)
-        writer.saveAsTable(qualified(name, database))
+        if not path:
+            raise ValueError("a stored table needs a storage folder")
+        version = write_snapshot(df, path)
+        register_external(df.sparkSession, name, version, database)
         return df.sparkSession.table(qualified(name, database))
     if kind == "inline":
         return df

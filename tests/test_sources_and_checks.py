@@ -83,7 +83,7 @@ def test_unknown_csv_exports_get_inferred_types(spark, scratch):
         fh.write(b"id,label,weight\n1,a,2.5\n2,b,3.0\n")
     with open(f"{scratch}/notes.txt", "w") as fh:
         fh.write("not a csv")
-    names = csv_to_parquet(spark, scratch, f"{scratch}/out", {})
-    assert names == ["widgets"]
-    df = spark.read.parquet(f"{scratch}/out/widgets")
+    written = csv_to_parquet(spark, scratch, f"{scratch}/out", {})
+    assert list(written) == ["widgets"]
+    df = spark.read.parquet(written["widgets"])
     assert dict(df.dtypes) == {"id": "int", "label": "string", "weight": "double"}
