@@ -78,3 +78,37 @@ def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w))
             .where(F.col(rank_col) <= n))
+
+
+def rank_within_groups(df: DataFrame, group: list[str], value: str, rank_col: str = "rank",
+                       size_col: str = "group_size", slices: int = 64) -> DataFrame:
+    """Competition rank of ``value`` (ascending, NULL values excluded by the
+    caller) within each group, plus the group's size, without sending a
+    whole group to one task.
+
+    Each group is cut into up to ``slices`` value ranges at approximate
+    quantile boundaries. A row's slice is the number of boundaries below its
+    value, so equal values always share a slice. Rows are ranked inside their
+    (group, slice) partition, and the rank is offset by the rows of the
+    group's lower slices. The result is exact; only the balance of the slices
+    depends on the sketch. Grouping keys are compared NULL-safely.
+    """
+    probs = [i / slices for i in range(1, slices)]
+    renamed = [f"_g{i}" for i in range(len(group))]
+    bounds = (df.groupBy(*[F.col(g).alias(r) for g, r in zip(group, renamed)])
+              .agg(F.percentile_approx(value, F.array(*[F.lit(p) for p in probs]), 1000).alias("_bounds")))
+    on_group = [F.col(g).eqNullSafe(F.col(r)) for g, r in zip(group, renamed)]
+    sliced = (df.join(bounds, on_group)
+              .withColumn("_slice", F.size(F.filter("_bounds", lambda b: b < F.col(value))))
+              .drop("_bounds", *renamed))
+    counts = sliced.groupBy(*[F.col(g).alias(r) for g, r in zip(group, renamed)], "_slice") \
+        .agg(F.count("*").alias("_n"))
+    below = Window.partitionBy(*renamed).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*renamed)
+    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(below), F.lit(0)))
+               .withColumn(size_col, F.sum("_n").over(whole))
+               .select(*renamed, F.col("_slice").alias("_oslice"), "_offset", size_col))
+    local = Window.partitionBy(*group, "_slice").orderBy(value)
+    ranked = sliced.withColumn("_local", F.rank().over(local))
+    return (ranked.join(offsets, on_group + [F.col("_slice") == F.col("_oslice")])
+            .select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col), size_col))

@@ -9,7 +9,7 @@ from ..operators.quantiles import approx_quantiles
 
 from ..functions.casts import text_to_double
 from ..functions.money import highest_price, lowest_price, to_eur, to_eur_by_code
-from ..operators.selection import asc, desc, first_per_key
+from ..operators.selection import asc, desc, first_per_key, rank_within_groups
 from .staging import STAGED_PRICE_COLUMNS
 
 # Euro price columns added to a staged price row: (new column, source column, currency).
@@ -103,12 +103,11 @@ def _priced_per_piece(set_prices: DataFrame) -> DataFrame:
 
 def price_per_piece_rank(set_prices: DataFrame) -> DataFrame:
     """Competition rank of each set's lowest euro price per piece within its
-    workbook theme (NULL theme is a group of its own)."""
-    pp = _priced_per_piece(set_prices)
-    w = Window.partitionBy("theme_name").orderBy("price_per_piece")
-    return pp.select("set_num", "theme_name", "price_per_piece",
-                     F.rank().over(w).cast("int").alias("rank_in_theme"),
-                     F.count("*").over(Window.partitionBy("theme_name")).alias("sets_in_theme"))
+    workbook theme (NULL theme is a group of its own). A theme holding most
+    sets is ranked in value slices across tasks, not in one window."""
+    ranked = rank_within_groups(_priced_per_piece(set_prices), ["theme_name"], "price_per_piece",
+                                "rank_in_theme", "sets_in_theme")
+    return ranked.select("set_num", "theme_name", "price_per_piece", "rank_in_theme", "sets_in_theme")
 
 
 def price_outliers_by_theme(set_prices: DataFrame, min_sets: int = 5, z_limit: float = 3.0) -> DataFrame:

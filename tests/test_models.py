@@ -90,3 +90,19 @@ def test_clusters_are_stable_lloyd_partitions(spark, data_dir):
     d = ((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
     nearest = d.argmin(axis=1)
     assert (d[np.arange(len(z)), lab] <= d[np.arange(len(z)), nearest] + 1e-9).all()
+
+
+def test_sliced_rank_equals_window_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from catalog_analytics.operators.selection import rank_within_groups
+    rng = random.Random(1)
+    rows = [("hot", float(rng.randint(0, 300))) for _ in range(3000)]
+    rows += [("cold", float(rng.randint(0, 5))) for _ in range(40)] + [(None, 1.0), (None, 1.0), (None, 0.5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = rank_within_groups(df, ["g"], "v", "r", "n", slices=16)
+    want = df.select("g", "v", F.rank().over(Window.partitionBy("g").orderBy("v")).cast("int").alias("r"),
+                     F.count("*").over(Window.partitionBy("g")).alias("n"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
