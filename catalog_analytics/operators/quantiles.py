@@ -26,6 +26,25 @@ def exact_quantile(df: DataFrame, group: list[str], value: str, q: float, out: s
     """The value at ascending rank ``max(1, ceil(q * n))`` of each group's ``n``
     non-NULL values; groups without values are absent."""
     counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_c"))
+    return quantile_from_counts(counts, group, value, "_c", q, out)
+
+
+def quantiles_from_counts(counts: DataFrame, group: list[str], value: str, count: str,
+                          qs: list[float], outs: list[str]) -> DataFrame:
+    """Exact quantiles of each group from ``(group, value, count)`` rows with
+    one row per distinct value; one column per requested quantile."""
+    parts = [quantile_from_counts(counts, group, value, count, q, o) for q, o in zip(qs, outs)]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.join(p, [result[g].eqNullSafe(p[g]) for g in group]).select(
+            *[result[g] for g in group], *[c for c in result.columns if c not in group], p[p.columns[-1]])
+    return result
+
+
+def quantile_from_counts(counts: DataFrame, group: list[str], value: str, count: str, q: float,
+                         out: str) -> DataFrame:
+    """The value at ascending rank ``max(1, ceil(q * n))`` from per-value counts."""
+    counts = counts.withColumnRenamed(count, "_c") if count != "_c" else counts
     upto = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*group)
     ranked = (counts.withColumn("_cum", F.sum("_c").over(upto))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.quantiles import approx_quantiles
+from ..operators.quantiles import quantiles_from_counts
 
 from ..functions.urls import url_host
 from ..sources.snapshots import register_external, write_snapshot
@@ -101,14 +101,23 @@ def merge_review_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def theme_rating_quantiles(staged_reviews: DataFrame, catalog_sets: DataFrame) -> DataFrame:
-    """Approximate quartiles of ratings per catalog theme (NULL group for
-    unknown sets and sets without theme), with the exact rating count."""
-    rated = (staged_reviews.where(F.col("rating_converted").isNotNull())
-             .join(catalog_sets.select("set_num", "theme_id"), "set_num", "left"))
-    return (rated.groupBy("theme_id")
-            .agg(F.count("*").alias("n_ratings"), approx_quantiles("rating_converted", [0.25, 0.5, 0.75]).alias("q"))
-            .select("theme_id", "n_ratings", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                    F.col("q")[2].alias("p75")))
+    """Quartiles of ratings per catalog theme (NULL group for unknown sets and
+    sets without theme), with the rating count.
+
+    Reviews are first counted per (set, rating), which combines map-side and
+    shrinks even the most reviewed set to its distinct ratings; those counts
+    are joined to the sets, summed per (theme, rating), and the quartiles are
+    read exactly from cumulative counts.
+    """
+    per_set = (staged_reviews.where(F.col("rating_converted").isNotNull())
+               .groupBy("set_num", "rating_converted").agg(F.count("*").alias("n")))
+    per_theme = (per_set.join(catalog_sets.select("set_num", "theme_id"), "set_num", "left")
+                 .groupBy("theme_id", "rating_converted").agg(F.sum("n").alias("n")))
+    totals = per_theme.groupBy(F.col("theme_id").alias("t")).agg(F.sum("n").alias("n_ratings"))
+    q = quantiles_from_counts(per_theme, ["theme_id"], "rating_converted", "n", [0.25, 0.5, 0.75],
+                              ["p25", "p50", "p75"])
+    return (q.join(totals, q["theme_id"].eqNullSafe(totals["t"]))
+            .select("theme_id", "n_ratings", "p25", "p50", "p75"))
 
 
 def merge_into_table(spark, stored: DataFrame, batch: DataFrame, lake: str, table: str = "reviews",
