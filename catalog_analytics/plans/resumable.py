@@ -18,8 +18,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .ingest import (DEFAULT_OFFER_YEARS, OFFER_COLUMNS, REVIEW_TABLE_COLUMNS, select_offers, select_reviews,
-                     wanted_keys, wanted_offer_sets)
+from ..sources.snapshots import new_version
+from .ingest import (DEFAULT_OFFER_YEARS, OFFER_COLUMNS, REVIEW_TABLE_COLUMNS, best_review_responses, review_rows,
+                     select_offers, wanted_keys, wanted_offer_sets)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -71,6 +72,20 @@ class BatchLog:
         return self.spark.read.option("basePath", self.data).parquet(*paths).select(*columns)
 
 
+def _stage_by_batch(spark: SparkSession, log: BatchLog, responses: DataFrame, keys: DataFrame,
+                    batches: int) -> str:
+    """Write the responses of the wanted keys once, partitioned by batch, so
+    each batch afterwards reads only its own partition."""
+    location = new_version(f"{log.data}__staging")
+    (responses.join(keys, "key")
+     .write.mode("errorifexists").partitionBy("batch").parquet(location))
+    return location
+
+
+def _batch_rows(spark: SparkSession, staged: str, batch: int) -> DataFrame:
+    return spark.read.parquet(staged).where(F.col("batch") == batch).drop("batch")
+
+
 def resumable_review_ingest(spark: SparkSession, catalog_sets: DataFrame, responses: DataFrame, lake: str,
                             years: list[int] | None = None, batches: int = 8,
                             max_batches: int | None = None, table: str = "reviews") -> DataFrame | None:
@@ -78,38 +93,39 @@ def resumable_review_ingest(spark: SparkSession, catalog_sets: DataFrame, respon
     landed batches (all when None). Returns the committed rows so far."""
     log = BatchLog(spark, lake, table)
     keys = wanted_keys(catalog_sets, years).withColumn("batch", batch_of("key", batches))
-    done = 0
-    for b in range(batches):
-        if log.is_committed(b):
-            continue
-        if max_batches is not None and done >= max_batches:
-            break
-        batch_keys = keys.where(F.col("batch") == b).select(F.col("key").alias("set_num"))
-        rows = select_reviews(catalog_sets.join(batch_keys, "set_num", "left_semi"), responses, years)
-        log.commit(b, log.land(b, rows), batch_keys)
-        done += 1
+    todo = [b for b in range(batches) if not log.is_committed(b)]
+    if max_batches is not None:
+        todo = todo[:max_batches]
+    if todo:
+        staged = _stage_by_batch(spark, log, responses, keys, batches)
+        for b in todo:
+            batch_keys = keys.where(F.col("batch") == b).select(F.col("key").alias("set_num"))
+            rows = review_rows(best_review_responses(_batch_rows(spark, staged, b)))
+            log.commit(b, log.land(b, rows), batch_keys)
     return log.read(batches, REVIEW_TABLE_COLUMNS)
 
 
 def resumable_offer_ingest(spark: SparkSession, catalog_sets: DataFrame, responses: DataFrame, lake: str,
                            years: list[int] | None = DEFAULT_OFFER_YEARS, batches: int = 8,
                            max_batches: int | None = None, table: str = "offers") -> DataFrame | None:
-    """Land complete offers batch by batch in append mode. Sets already in
-    the committed table are skipped, so a rerun adds nothing."""
+    """Land complete offers batch by batch in append mode. Batches are formed
+    by base set number, so all variants of a set share a batch; sets already
+    in the committed table are skipped, so a rerun adds nothing."""
     log = BatchLog(spark, lake, table)
-    sets = wanted_offer_sets(catalog_sets, years).withColumn("batch", batch_of("original_set_num", batches))
-    done = 0
-    for b in range(batches):
-        if log.is_committed(b):
-            continue
-        if max_batches is not None and done >= max_batches:
-            break
-        batch_sets = sets.where(F.col("batch") == b).select(F.col("original_set_num").alias("set_num"))
-        landed = log.read(batches, ["original_set_num"])
-        if landed is not None:
-            batch_sets = batch_sets.join(landed.select(F.col("original_set_num").alias("set_num")),
-                                         "set_num", "left_anti")
-        offers, _ = select_offers(catalog_sets.join(batch_sets, "set_num", "left_semi"), responses, years)
-        log.commit(b, log.land(b, offers), batch_sets)
-        done += 1
+    wanted = wanted_offer_sets(catalog_sets, years).withColumn("batch", batch_of("key", batches))
+    todo = [b for b in range(batches) if not log.is_committed(b)]
+    if max_batches is not None:
+        todo = todo[:max_batches]
+    if todo:
+        keys = wanted.select("key", "batch").distinct()
+        staged = _stage_by_batch(spark, log, responses, keys, batches)
+        for b in todo:
+            batch_sets = wanted.where(F.col("batch") == b).select(F.col("original_set_num").alias("set_num"))
+            landed = log.read(batches, ["original_set_num"])
+            if landed is not None:
+                batch_sets = batch_sets.join(landed.select(F.col("original_set_num").alias("set_num")),
+                                             "set_num", "left_anti")
+            offers, _ = select_offers(catalog_sets.join(batch_sets, "set_num", "left_semi"),
+                                      _batch_rows(spark, staged, b), years)
+            log.commit(b, log.land(b, offers), batch_sets)
     return log.read(batches, OFFER_COLUMNS)
