@@ -73,3 +73,19 @@ def test_profile_counts_exact_and_distinct_close(spark, data_dir):
         assert row.row_count == exact[0]
         assert row.null_count == exact[1]
         assert abs(row.distinct_values - exact[2]) <= 0.05 * exact[2]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_theme_price_quantiles_within_rank_allowance(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = jobs.approx_theme_price_quantiles(spark, root).collect()
+    values: dict = {}
+    for r in jobs.dedupe_set_prices(spark, root).select("theme_name", "lowest_international_retail_price_eur").collect():
+        if r[1] is not None:
+            values.setdefault(r[0], []).append(r[1])
+    assert {r.theme_name for r in got} == set(values)
+    for r in got:
+        vals = sorted(values[r.theme_name])
+        assert r.n_sets == len(vals)
+        assert r.p50 <= r.p90
+        assert _rank_ok(vals, 0.5, r.p50) and _rank_ok(vals, 0.9, r.p90)
