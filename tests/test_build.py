@@ -39,3 +39,15 @@ def test_column_docs_report_missing_and_undocumented(spark, scratch):
     got = {r.column_name: (r.in_table, r.comment) for r in
            persist_docs(spark, "t", "A table.", {"k": "The key.", "gone": "Not a column."}, "docs_test").collect()}
     assert got == {"k": (True, "The key."), "v": (True, None), "gone": (False, None)}
+
+
+def test_bucketed_staged_prices_dedupe_without_shuffle(spark, data_dir, scratch):
+    from catalog_analytics.plans.build import store_staged_prices
+    from catalog_analytics.plans.prices import dedupe_set_prices
+    from catalog_analytics.plans.staging import stage_prices
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS bucket_test LOCATION '{scratch}/bucket_test.db'")
+    raw = spark.read.parquet(table_path(f"{data_dir}/sf0.01", "price_records"))
+    stored = store_staged_prices(spark, stage_prices(raw), f"{scratch}/sp", "bucket_test")
+    plan = dedupe_set_prices(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert dedupe_set_prices(stored).count() == dedupe_set_prices(stage_prices(raw)).count()
