@@ -446,3 +446,12 @@ def theme_price_trends(spark: SparkSession, root: str) -> DataFrame:
 
 def review_volume_by_month(spark: SparkSession, root: str) -> DataFrame:
     return trend_plans.review_volume_by_month(staging.stage_reviews(_tables(spark, root).reviews))
+
+
+def theme_review_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return trend_plans.theme_review_coverage(staging.stage_reviews(t.reviews), t.catalog_sets)
+
+
+def set_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return trend_plans.set_price_history(staging.stage_prices(_tables(spark, root).price_records))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.money import to_eur
 from ..operators.quantiles import approx_quantiles
 
 
@@ -27,3 +28,35 @@ def review_volume_by_month(staged_reviews: DataFrame) -> DataFrame:
     return (staged_reviews.groupBy("set_num", F.trunc("fetched_at", "month").alias("fetch_month"))
             .agg(F.count("*").alias("review_rows"), F.count("rating_converted").alias("rated_rows"),
                  F.avg("rating_converted").alias("avg_rating")))
+
+
+def theme_review_coverage(staged_reviews: DataFrame, catalog_sets: DataFrame) -> DataFrame:
+    """Per catalog theme (NULL theme included): catalog sets, how many have at
+    least one review entry, their share, and the review entries. Reviews are
+    counted per set before the join, so a heavily reviewed set adds one row."""
+    per_set = staged_reviews.groupBy("set_num").agg(F.count("*").alias("entries"))
+    return (catalog_sets.select("set_num", "theme_id")
+            .join(per_set, "set_num", "left")
+            .groupBy("theme_id")
+            .agg(F.count("*").alias("catalog_sets"), F.count("entries").alias("reviewed_sets"),
+                 F.coalesce(F.sum("entries"), F.lit(0)).alias("review_rows"))
+            .withColumn("coverage", F.col("reviewed_sets") / F.col("catalog_sets")))
+
+
+# Country code -> (staged price column, currency) for the long price history.
+HISTORY_PRICES = [("us", "us_retail_price_usd", "USD"), ("uk", "uk_retail_price_gbp", "GBP"),
+                  ("ca", "ca_retail_price_cad", "CAD"), ("pl", "pl_retail_price_pln", "PLN"),
+                  ("de", "de_retail_price_eur", "EUR")]
+
+
+def set_price_history(staged_prices: DataFrame) -> DataFrame:
+    """Every staged price row as one row per country with a price: workbook
+    id, base set number, price month, country, local price and euro price
+    (cents), for price-over-time views. Repeated workbook rows stay."""
+    points = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("country"), F.col(col).alias("local_price"),
+                 (to_eur(col, cur) if cur != "EUR" else F.col(col)).alias("price_eur"))
+        for c, col, cur in HISTORY_PRICES]))
+    return (staged_prices.select("brickset_set_id", "set_num", "price_date", points.alias("p"))
+            .select("brickset_set_id", "set_num", "price_date", "p.*")
+            .where(F.col("local_price").isNotNull()))
