@@ -62,7 +62,13 @@ def rating_scale_calibration(raw_reviews: DataFrame) -> DataFrame:
 
 # Site bias ----------------------------------------------------------------------
 
-def site_bias_adjusted_ratings(raw_reviews: DataFrame, tolerance: float = 1e-13) -> DataFrame:
+# Sites whose effects may be held as one vector in the driver between steps;
+# with more sites the conjugate-gradient vectors stay distributed.
+DRIVER_VECTOR_LIMIT = 10000
+
+
+def site_bias_adjusted_ratings(raw_reviews: DataFrame, tolerance: float = 1e-13,
+                               driver_vector_limit: int = DRIVER_VECTOR_LIMIT) -> DataFrame:
     """Set ratings adjusted for site harshness: minimises the squared error of
     rating - mu - s[set] - h[site] plus the squares of all effects.
 
@@ -71,6 +77,8 @@ def site_bias_adjusted_ratings(raw_reviews: DataFrame, tolerance: float = 1e-13)
     with one unknown per site, solved by conjugate gradient: every step is
     one distributed pass over the cells, and the method finishes in at most
     as many steps as there are sites. The set effects then follow in one pass.
+    When the counted number of sites is at most ``driver_vector_limit`` the
+    site vectors live in the driver; beyond it they stay DataFrames.
     """
     obs = (raw_reviews.select("set_num", F.coalesce(url_host("review_url"), F.lit(NULL_HOST)).alias("host"),
                               text_to_double("rating_converted").alias("r"))
@@ -83,31 +91,85 @@ def site_bias_adjusted_ratings(raw_reviews: DataFrame, tolerance: float = 1e-13)
     cells = cut_lineage(obs.groupBy("set_num", "host")
                         .agg(F.count("*").alias("n"), F.sum(F.col("r") - F.lit(mu)).alias("e")))
     per_set = cut_lineage(cells.groupBy("set_num").agg(F.sum("n").alias("n_j"), F.sum("e").alias("e_j")))
-    host_rows = cells.groupBy("host").agg(F.sum("n").alias("n_k"), F.sum("e").alias("e_k")).collect()
+    per_host = cut_lineage(cells.groupBy("host").agg(F.sum("n").alias("n_k"), F.sum("e").alias("e_k")))
+    if per_host.count() <= driver_vector_limit:
+        h = _site_effects_in_driver(cells, per_set, per_host, tolerance)
+    else:
+        h = _site_effects_distributed(cells, per_set, per_host, tolerance)
+    spread = (cells.join(h, "host").groupBy("set_num").agg(F.sum(F.col("n") * F.col("h")).alias("nh"))
+              .join(per_set, "set_num")
+              .select("set_num", ((F.col("e_j") - F.col("nh")) / (F.col("n_j") + 1)).alias("s")))
+    raw = obs.groupBy("set_num").agg(F.count("*").alias("n_ratings"), F.avg("r").alias("raw_mean"))
+    return (raw.join(spread, "set_num")
+            .select("set_num", "n_ratings", "raw_mean", (F.lit(mu) + F.col("s")).alias("adjusted_rating"),
+                    F.col("s").alias("set_effect")))
+
+
+def _apply_site_system(cells: DataFrame, per_set: DataFrame, per_host: DataFrame, v: DataFrame) -> DataFrame:
+    """``(host, av)``: the reduced system applied to the site vector ``(host, v)``:
+    (n_k + 1) v_k - sum over sets j of n_jk * (sum_l n_jl v_l) / (n_j + 1)."""
+    t = (cells.join(v, "host").groupBy("set_num").agg(F.sum(F.col("n") * F.col("v")).alias("nv"))
+         .join(per_set, "set_num").select("set_num", (F.col("nv") / (F.col("n_j") + 1)).alias("t")))
+    back = cells.join(t, "set_num").groupBy("host").agg(F.sum(F.col("n") * F.col("t")).alias("x"))
+    return (per_host.join(v, "host").join(back, "host", "left")
+            .select("host", ((F.col("n_k") + 1) * F.col("v") - F.coalesce("x", F.lit(0.0))).alias("av")))
+
+
+def _site_rhs(cells: DataFrame, per_set: DataFrame, per_host: DataFrame) -> DataFrame:
+    """``(host, b)``: residual sum of each site minus what the set effects absorb."""
+    shrunk = per_set.select("set_num", (F.col("e_j") / (F.col("n_j") + 1)).alias("t"))
+    back = cells.join(shrunk, "set_num").groupBy("host").agg(F.sum(F.col("n") * F.col("t")).alias("x"))
+    return per_host.join(back, "host", "left").select(
+        "host", (F.col("e_k") - F.coalesce("x", F.lit(0.0))).alias("b"))
+
+
+def _site_effects_distributed(cells: DataFrame, per_set: DataFrame, per_host: DataFrame,
+                              tolerance: float) -> DataFrame:
+    """Conjugate gradient with every vector a ``(host, value)`` DataFrame; only
+    scalars (dot products) reach the driver. Each step is checkpointed."""
+    b = _site_rhs(cells, per_set, per_host)
+    state = cut_lineage(b.select("host", F.lit(0.0).alias("h"), F.col("b").alias("r"), F.col("b").alias("p")))
+    scale = max(state.agg(F.sum(F.col("r") * F.col("r"))).first()[0] or 0.0, 1e-300)
+    rs = scale
+    steps = per_host.count() + 5
+    for _ in range(steps):
+        if rs <= tolerance * tolerance * scale:
+            break
+        ap = _apply_site_system(cells, per_set, per_host, state.select("host", F.col("p").alias("v")))
+        joined = cut_lineage(state.join(ap, "host"))
+        alpha = rs / joined.agg(F.sum(F.col("p") * F.col("av"))).first()[0]
+        moved = cut_lineage(joined.select("host", (F.col("h") + alpha * F.col("p")).alias("h"),
+                                          (F.col("r") - alpha * F.col("av")).alias("r"), "p"))
+        rs_new = moved.agg(F.sum(F.col("r") * F.col("r"))).first()[0]
+        state = cut_lineage(moved.select("host", "h", "r", (F.col("r") + (rs_new / rs) * F.col("p")).alias("p")))
+        rs = rs_new
+    return state.select("host", "h")
+
+
+def _site_effects_in_driver(cells: DataFrame, per_set: DataFrame, per_host: DataFrame,
+                            tolerance: float) -> DataFrame:
+    """The same conjugate gradient with the site vectors held in the driver,
+    for a checked, small number of sites: one pass over the cells per step."""
+    spark = cells.sparkSession
+    host_rows = per_host.select("host").collect()
     hosts = [r.host for r in host_rows]
-    n_k = np.array([float(r.n_k) for r in host_rows])
 
-    def spread(v: np.ndarray) -> DataFrame:
-        """Per set: sum over its cells of n * v[host], divided by n_j + 1."""
-        v_map = F.create_map(*[x for k, val in zip(hosts, v) for x in (F.lit(k), F.lit(float(val)))])
-        return (cells.groupBy("set_num").agg(F.sum(F.col("n") * F.element_at(v_map, F.col("host"))).alias("nv"))
-                .join(per_set, "set_num").select("set_num", (F.col("nv") / (F.col("n_j") + 1)).alias("t")))
+    def as_frame(v: np.ndarray) -> DataFrame:
+        return spark.createDataFrame(list(zip(hosts, map(float, v))), "host string, v double")
 
-    def per_host(t: DataFrame) -> np.ndarray:
-        got = {r.host: r.x for r in cells.join(t, "set_num").groupBy("host")
-               .agg(F.sum(F.col("n") * F.col("t")).alias("x")).collect()}
+    def as_vector(df: DataFrame, col: str) -> np.ndarray:
+        got = {r.host: r[col] for r in df.collect()}
         return np.array([float(got.get(k, 0.0)) for k in hosts])
 
     def apply(v: np.ndarray) -> np.ndarray:
-        return (n_k + 1.0) * v - per_host(spread(v))
+        return as_vector(_apply_site_system(cells, per_set, per_host, as_frame(v)), "av")
 
-    shrunk = per_set.select("set_num", (F.col("e_j") / (F.col("n_j") + 1)).alias("t"))
-    b = np.array([float(r.e_k) for r in host_rows]) - per_host(shrunk)
+    b = as_vector(_site_rhs(cells, per_set, per_host), "b")
     h = np.zeros(len(hosts))
-    r = b - apply(h)
+    r = b.copy()
     p = r.copy()
     rs = float(r @ r)
-    scale = max(float(b @ b), 1e-300)
+    scale = max(rs, 1e-300)
     for _ in range(len(hosts) + 5):
         if rs <= tolerance * tolerance * scale:
             break
@@ -118,12 +180,7 @@ def site_bias_adjusted_ratings(raw_reviews: DataFrame, tolerance: float = 1e-13)
         rs_new = float(r @ r)
         p = r + (rs_new / rs) * p
         rs = rs_new
-    s = (spread(h).join(per_set, "set_num")
-         .select("set_num", (F.col("e_j") / (F.col("n_j") + 1) - F.col("t")).alias("s")))
-    raw = obs.groupBy("set_num").agg(F.count("*").alias("n_ratings"), F.avg("r").alias("raw_mean"))
-    return (raw.join(s, "set_num")
-            .select("set_num", "n_ratings", "raw_mean", (F.lit(mu) + F.col("s")).alias("adjusted_rating"),
-                    F.col("s").alias("set_effect")))
+    return as_frame(h).withColumnRenamed("v", "h")
 
 
 # Text model -----------------------------------------------------------------------

@@ -106,3 +106,13 @@ def test_sliced_rank_equals_window_rank(spark):
     want = df.select("g", "v", F.rank().over(Window.partitionBy("g").orderBy("v")).cast("int").alias("r"),
                      F.count("*").over(Window.partitionBy("g")).alias("n"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_site_bias_distributed_path_matches_driver_path(spark, data_dir):
+    from catalog_analytics.plans.models import site_bias_adjusted_ratings
+    reviews = spark.read.parquet(f"{data_dir}/sf0.001/reviews.parquet")
+    small = {r.set_num: r.set_effect for r in site_bias_adjusted_ratings(reviews).collect()}
+    large = {r.set_num: r.set_effect for r in site_bias_adjusted_ratings(reviews, driver_vector_limit=0).collect()}
+    assert small.keys() == large.keys()
+    for k in small:
+        assert small[k] == pytest.approx(large[k], abs=1e-8)
