@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative rank error of the sketch is 1 / accuracy.
-DEFAULT_ACCURACY = 10000
+# Relative rank error of the sketch is 1 / accuracy: below one rank for groups of
+# fewer than 1000 values (so exact there) and n / 1000 beyond, inside the n / 100 allowance.
+DEFAULT_ACCURACY = 1000
 
 
 def approx_quantiles(value: str, probabilities: list[float], accuracy: int = DEFAULT_ACCURACY) -> Column:
