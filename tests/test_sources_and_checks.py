@@ -87,3 +87,19 @@ def test_unknown_csv_exports_get_inferred_types(spark, scratch):
     assert list(written) == ["widgets"]
     df = spark.read.parquet(written["widgets"])
     assert dict(df.dtypes) == {"id": "int", "label": "string", "weight": "double"}
+
+
+def test_materialize_as_view_table_or_inline(spark, scratch):
+    import pytest as _pytest
+
+    from catalog_analytics.sources.snapshots import materialize, register_external
+    df = spark.createDataFrame([(1, "a")], "k long, v string")
+    assert materialize(df, "mat_view", "view").count() == 1
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS mat LOCATION '{scratch}/mat.db'")
+    assert materialize(df, "t", "table", path=f"{scratch}/t", database="mat").count() == 1
+    assert materialize(df.union(df), "t", "table", path=f"{scratch}/t", database="mat").count() == 2
+    assert spark.table("mat.t").count() == 2
+    assert materialize(df, "x", "inline") is df
+    spark.sql("CREATE TABLE mat.managed (k BIGINT) USING parquet")
+    with _pytest.raises(RuntimeError):
+        register_external(spark, "managed", f"{scratch}/t", "mat")
