@@ -89,3 +89,21 @@ def test_theme_price_quantiles_within_rank_allowance(spark, data_dir, folder):
         assert r.n_sets == len(vals)
         assert r.p50 <= r.p90
         assert _rank_ok(vals, 0.5, r.p50) and _rank_ok(vals, 0.9, r.p90)
+
+
+def test_theme_price_trends_within_rank_allowance(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    got = jobs.theme_price_trends(spark, root).collect()
+    values: dict = {}
+    prices = jobs.dedupe_set_prices(spark, root).select(
+        "theme_name", "release_year", "n_pieces", "lowest_international_retail_price_eur").collect()
+    for theme, year, pieces, low in prices:
+        if low is not None and pieces is not None and pieces > 0:
+            values.setdefault((theme, year), []).append(low / pieces)
+    assert {(r.theme_name, r.release_year) for r in got} == set(values)
+    for r in got:
+        vals = sorted(values[(r.theme_name, r.release_year)])
+        assert r.priced_sets == len(vals)
+        assert r.p25_price_per_piece <= r.median_price_per_piece <= r.p75_price_per_piece
+        for q, v in ((0.25, r.p25_price_per_piece), (0.5, r.median_price_per_piece), (0.75, r.p75_price_per_piece)):
+            assert _rank_ok(vals, q, v)
