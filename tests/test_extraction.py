@@ -101,3 +101,16 @@ def test_request_urls_use_full_or_base_numbers(spark):
     assert build_requests(keys, "https://example.test/sets/%s").first().url == "https://example.test/sets/10312-1"
     assert build_requests(keys, "https://example.test/p/%s", strip_variant=True).first().url == \
         "https://example.test/p/10312"
+
+
+def test_offer_history_keeps_one_row_per_accepting_round(spark, scratch):
+    from catalog_analytics.plans.ingest import offers_history_append
+    page = ('<meta property="product:price:amount" content="{p}"><meta property="product:price:currency" '
+            'content="EUR"><script>{{"rating":4}}</script>')
+    rows = [("100", 1, 200, None, page.format(p="9.99")), ("100", 2, 200, None, page.format(p="8.99")),
+            ("200", 1, 404, None, "gone"), ("200", 2, 200, None, page.format(p="5.00"))]
+    sets = spark.createDataFrame([("100-1", 2023), ("100-2", 2023), ("200-1", 2023), ("300-1", 2023)],
+                                 "set_num string, year long")
+    got = offers_history_append(spark, sets, _responses(spark, rows), f"{scratch}/lake", years=[2023])
+    assert sorted((r.original_set_num, r.round, r.price) for r in got.collect()) == [
+        ("100-1", 1, "9.99"), ("100-1", 2, "8.99"), ("100-2", 1, "9.99"), ("100-2", 2, "8.99"), ("200-1", 2, "5.00")]

@@ -103,3 +103,12 @@ def test_materialize_as_view_table_or_inline(spark, scratch):
     spark.sql("CREATE TABLE mat.managed (k BIGINT) USING parquet")
     with _pytest.raises(RuntimeError):
         register_external(spark, "managed", f"{scratch}/t", "mat")
+
+
+def test_price_quarantine_splits_every_row_once(spark, data_dir):
+    from catalog_analytics.plans.prices import split_price_records
+    raw = spark.read.parquet(f"{data_dir}/odd/price_records.parquet")
+    passing, failing = split_price_records(raw)
+    assert passing.count() + failing.count() == raw.count()
+    assert failing.where("size(reasons) = 0").count() == 0
+    assert passing.unionByName(failing.drop("reasons")).exceptAll(raw).count() == 0
