@@ -103,13 +103,15 @@ def select_reviews(catalog_sets: DataFrame, responses: DataFrame, years: list[in
 
 def ingest_reviews(spark: SparkSession, catalog_sets: DataFrame, responses: DataFrame, lake: str,
                    years: list[int] | None = None, database: str | None = None,
-                   table: str = "reviews") -> tuple[DataFrame, DataFrame]:
-    """Land review entries for catalog sets of ``years``; returns the landed
-    table and the keys still owed a retry."""
+                   table: str = "reviews", retries_table: str = "review_retries") -> tuple[DataFrame, DataFrame]:
+    """Land review entries for catalog sets of ``years`` and, beside them, the
+    keys still owed a retry (registered as ``retries_table``); returns both."""
     target = write_snapshot(select_reviews(catalog_sets, responses, years), _path(lake, table))
     register_external(spark, table, target, database)
     keyed = responses.join(wanted_keys(catalog_sets, years), "key", "left_semi")
-    return spark.read.parquet(target), pending_review_retries(keyed)
+    retries = write_snapshot(pending_review_retries(keyed), _path(lake, retries_table))
+    register_external(spark, retries_table, retries, database)
+    return spark.read.parquet(target), spark.read.parquet(retries)
 
 
 # Product pages -----------------------------------------------------------------
