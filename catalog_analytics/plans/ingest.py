@@ -25,6 +25,8 @@ from ..sources.tables import CATALOG_SCHEMAS, CATALOG_TABLES, PRICE_RECORD_SCHEM
 from ..sources.workbooks import read_workbooks
 from .fetches import (MAX_ATTEMPTS, REVIEW_ENTRY_FIELDS, parse_pages, pending_review_retries, review_entries,
                       with_review_outcome)
+from .prices import split_price_records
+from .staging import stage_prices
 
 DEFAULT_REVIEW_YEARS = list(range(1949, 2025))
 DEFAULT_OFFER_YEARS = [2023]
@@ -189,3 +191,13 @@ def offers_history_append(spark: SparkSession, catalog_sets: DataFrame, response
     target = _path(lake, table)
     offers.write.mode("append").partitionBy("round").parquet(target)
     return spark.read.parquet(target).select(*OFFER_COLUMNS, "round")
+
+
+def quarantine_and_stage_prices(spark: SparkSession, raw_prices: DataFrame, lake: str,
+                                database: str | None = None, table: str = "price_quarantine") -> DataFrame:
+    """Write raw price rows that break a basic rule, with their reasons, to a
+    registered quarantine table, and return the other rows staged."""
+    passing, failing = split_price_records(raw_prices)
+    target = write_snapshot(failing, _path(lake, table))
+    register_external(spark, table, target, database)
+    return stage_prices(passing)

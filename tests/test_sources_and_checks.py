@@ -112,3 +112,12 @@ def test_price_quarantine_splits_every_row_once(spark, data_dir):
     assert passing.count() + failing.count() == raw.count()
     assert failing.where("size(reasons) = 0").count() == 0
     assert passing.unionByName(failing.drop("reasons")).exceptAll(raw).count() == 0
+
+
+def test_quarantine_table_and_staged_rest(spark, data_dir, scratch):
+    from catalog_analytics.plans.ingest import quarantine_and_stage_prices
+    raw = spark.read.parquet(f"{data_dir}/odd/price_records.parquet")
+    staged = quarantine_and_stage_prices(spark, raw, f"{scratch}/lake")
+    quarantined = spark.table("price_quarantine")
+    assert staged.count() + quarantined.count() == raw.count()
+    assert len(staged.columns) == 41 and "reasons" in quarantined.columns
