@@ -96,8 +96,27 @@ def orphan_count(referring: DataFrame, column: str, target: DataFrame, target_co
 
 
 def orphan_reference_report(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [orphan_count(tables[t], c, tables[tt], tc, f"{t}.{c}", f"{tt}.{tc}") for t, c, tt, tc in REFERENCES]
-    return reduce(DataFrame.unionByName, parts)
+    """One row per reference: rows and distinct values that point to no row
+    of the target, and rows checked. All references are evaluated together:
+    referring values are counted per (reference, value) map-side, then one
+    join against the tagged target keys finds the orphans."""
+    referring = reduce(DataFrame.unionByName, [
+        tables[t].where(F.col(c).isNotNull())
+        .groupBy(F.col(c).cast("string").alias("v"))
+        .agg(F.count("*").alias("n"))
+        .select(F.lit(f"{t}.{c}").alias("reference"), F.lit(f"{tt}.{tc}").alias("target"), "v", "n")
+        for t, c, tt, tc in REFERENCES])
+    targets = sorted({(tt, tc) for _, _, tt, tc in REFERENCES})
+    known = reduce(DataFrame.unionByName, [
+        tables[tt].select(F.lit(f"{tt}.{tc}").alias("target"), F.col(tc).cast("string").alias("v"))
+        .where(F.col("v").isNotNull()).distinct()
+        for tt, tc in targets]).withColumn("found", F.lit(True))
+    return (referring.join(known, ["target", "v"], "left")
+            .groupBy("reference", "target")
+            .agg(F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).cast("long")
+                 .alias("orphan_rows"),
+                 F.count(F.when(F.col("found").isNull(), 1)).cast("long").alias("orphan_values"),
+                 F.sum("n").cast("long").alias("checked_rows")))
 
 
 def run_checks(models: dict[str, DataFrame], checks: list[Check], failures_folder: str | None = None,
