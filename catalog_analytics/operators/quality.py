@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NOT_NULL = "not_null"
@@ -42,35 +42,33 @@ def failing_rows(df: DataFrame, column: str, kind: str) -> DataFrame:
     raise ValueError(f"unknown check {kind}")
 
 
-def _row(model: str, column: str, kind: str, failures: Column) -> list[Column]:
-    return [F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(kind).alias("check"),
-            failures.cast("long").alias("failures"), (failures == 0).alias("passed")]
-
-
-def _column_checks(model: str, df: DataFrame, column: str, kinds: list[str]) -> DataFrame:
-    """All checks of one model column from a single aggregation. With a
-    unique check, values are counted per value (combined map-side) and both
-    results are read from those counts."""
-    if UNIQUE not in kinds:
-        counted = df.agg(F.count(F.when(F.col(column).isNull(), 1)).alias("nulls"))
-        return counted.select(*_row(model, column, NOT_NULL, F.col("nulls")))
-    per_value = df.groupBy(F.col(column).alias("v")).agg(F.count("*").alias("n"))
-    totals = per_value.agg(
-        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-        F.count(F.when(F.col("v").isNotNull() & (F.col("n") > 1), 1)).alias("repeats"))
-    rows = [F.struct(*_row(model, column, k, F.col("nulls") if k == NOT_NULL else F.col("repeats")))
-            for k in kinds]
-    return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-
-
 def check_report(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """One row per check: model, column_name, check, failures, passed. The
-    checks of one model column share one aggregation."""
-    grouped: dict[tuple[str, str], list[str]] = {}
+    """One row per check: model, column_name, check, failures, passed.
+
+    All checks run in one aggregation: every checked column contributes
+    (model, column, value) rows, counted per value map-side. A column with a
+    unique check keeps its values (as text, which keeps them distinct); a
+    column with only a not-null check keeps just whether the value is NULL,
+    so it adds two groups, not one per value.
+    """
+    wanted: dict[tuple[str, str], set[str]] = {}
     for c in checks:
-        grouped.setdefault((c.model, c.column), []).append(c.kind)
-    parts = [_column_checks(m, models[m], col, kinds) for (m, col), kinds in grouped.items()]
-    return reduce(DataFrame.unionByName, parts)
+        wanted.setdefault((c.model, c.column), set()).add(c.kind)
+    cells = reduce(DataFrame.unionByName, [
+        models[m].select(F.lit(m).alias("model"), F.lit(col).alias("column_name"),
+                         (F.col(col).cast("string") if UNIQUE in kinds
+                          else F.when(F.col(col).isNotNull(), F.lit(""))).alias("v"))
+        for (m, col), kinds in wanted.items()])
+    per_value = cells.groupBy("model", "column_name", "v").agg(F.count("*").alias("n"))
+    totals = (per_value.groupBy("model", "column_name")
+              .agg(F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                   F.count(F.when(F.col("v").isNotNull() & (F.col("n") > 1), 1)).alias("repeats")))
+    kinds = [(m, col, k) for (m, col), ks in wanted.items() for k in sorted(ks)]
+    requested = cells.sparkSession.createDataFrame(kinds, "model string, column_name string, check string")
+    failures = F.when(F.col("check") == NOT_NULL, F.col("nulls")).otherwise(F.col("repeats")).cast("long")
+    return (requested.join(totals, ["model", "column_name"], "left")
+            .select("model", "column_name", "check", F.coalesce(failures, F.lit(0)).alias("failures"))
+            .withColumn("passed", F.col("failures") == 0))
 
 
 def assert_checks_pass(report: DataFrame) -> None:
