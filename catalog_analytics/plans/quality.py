@@ -76,25 +76,6 @@ REFERENCES = [
 ]
 
 
-def orphan_count(referring: DataFrame, column: str, target: DataFrame, target_column: str,
-                 reference: str, target_name: str) -> DataFrame:
-    """Rows and distinct values of ``referring.column`` with no match in the
-    target. Referring values are counted per value first, so a value that
-    repeats across a third of the table costs one row in the join."""
-    values = (referring.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("v"))
-              .agg(F.count("*").alias("n")))
-    known = target.select(F.col(target_column).alias("v")).where(F.col("v").isNotNull()).distinct() \
-        .withColumn("found", F.lit(True))
-    return (values.join(known, "v", "left")
-            .agg(F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).alias("orphan_rows"),
-                 F.count(F.when(F.col("found").isNull(), 1)).alias("orphan_values"),
-                 F.coalesce(F.sum("n"), F.lit(0)).alias("checked_rows"))
-            .select(F.lit(reference).alias("reference"), F.lit(target_name).alias("target"),
-                    F.col("orphan_rows").cast("long").alias("orphan_rows"),
-                    F.col("orphan_values").cast("long").alias("orphan_values"),
-                    F.col("checked_rows").cast("long").alias("checked_rows")))
-
-
 def orphan_reference_report(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per reference: rows and distinct values that point to no row
     of the target, and rows checked. All references are evaluated together:
