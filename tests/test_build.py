@@ -51,3 +51,20 @@ def test_bucketed_staged_prices_dedupe_without_shuffle(spark, data_dir, scratch)
     plan = dedupe_set_prices(stored)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert dedupe_set_prices(stored).count() == dedupe_set_prices(stage_prices(raw)).count()
+
+
+def test_month_filter_reads_one_partition(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from catalog_analytics.plans.build import PRICE_MONTH, store_staged_prices
+    from catalog_analytics.plans.staging import stage_prices
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS month_test LOCATION '{scratch}/month_test.db'")
+    raw = spark.read.parquet(table_path(f"{data_dir}/sf0.01", "price_records"))
+    store_staged_prices(spark, stage_prices(raw), f"{scratch}/sp", "month_test")
+    month = spark.table("month_test.stage_prices").where(F.col(PRICE_MONTH).isNotNull()) \
+        .select(PRICE_MONTH).first()[0]
+    one = spark.table("month_test.stage_prices").where(F.col(PRICE_MONTH) == F.lit(month))
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(price_month" in plan
+    assert len(one.inputFiles()) >= 1
+    assert all(f"price_month={month}" in f for f in one.inputFiles())
