@@ -121,3 +121,14 @@ def test_quarantine_table_and_staged_rest(spark, data_dir, scratch):
     quarantined = spark.table("price_quarantine")
     assert staged.count() + quarantined.count() == raw.count()
     assert len(staged.columns) == 41 and "reasons" in quarantined.columns
+
+
+def test_sample_leaves_out_each_position_about_equally(spark):
+    # 800 made-up sets of four rows each; with k = 3 one row per set is left out.
+    rows = [(f"s{i}", f"pos{p}", None, None, None, None, None, None) for i in range(800) for p in range(4)]
+    df = spark.createDataFrame(rows, REVIEW_SCHEMA)
+    kept = sample_reviews_per_set(df, k=3, seed=4)
+    left_out = df.exceptAll(kept).groupBy("review_url").count().collect()
+    counts = {r.review_url: r["count"] for r in left_out}
+    assert sum(counts.values()) == 800
+    assert all(140 <= counts.get(f"pos{p}", 0) <= 260 for p in range(4))
