@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.checkpoint import cut_lineage
+from .joins import counted
 from .text import let, words
 
 MIN_WORDS = 5
@@ -76,30 +77,31 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc, lines)``: for each document with repeats, the places of the
-    lines that go. ``doc`` is the id with a hash of the text."""
-    texts = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version")).alias("doc"),
-                        F.split(text_col, "\n").alias("lines"))
-    tokens = texts.select("doc", F.posexplode("lines").alias("line", "text")).select(
-        F.struct("doc", "line").alias("at"), words(F.col("text")).alias("tokens"))
+    """``(id, version, lines)``: for each document with repeats, the places of
+    the lines that go. ``version`` is a hash of the text, and a line's place has
+    it above its number."""
+    texts = docs.select(F.col(id_col).alias("id"), _version(text_col).alias("version"), F.col(text_col).alias("text"))
+    place = F.shiftleft("version", 32) + F.col("line")
+    tokens = texts.select("id", "version", F.posexplode(F.split("text", "\n")).alias("line", "text")).select(
+        F.struct("id", place.alias("place")).alias("at"), words(F.col("text")).alias("tokens"))
     lines = cut_lineage(tokens.where(F.size("tokens") >= MIN_WORDS).select(
         "at", F.xxhash64("tokens").alias("h1"), F.xxhash64(F.lit(1), "tokens").alias("h2"), _halves(F.col("tokens")).alias("halves")))
-    first = lines.groupBy("h1", "h2").agg(F.min("at").alias("first"))
-    copies = lines.select("at", "h1", "h2").join(first, ["h1", "h2"]).where("at != first").select("at")
+    first = cut_lineage(lines.groupBy("h1", "h2").agg(F.min(F.struct("at", "halves")).alias("first")).select("h1", "h2", "first.*"))
+    copies = (lines.select("at", "h1", "h2").join(first.select("h1", "h2", F.col("at").alias("first")), ["h1", "h2"])
+              .where("at != first").select("at"))
 
-    halves = (lines.where("halves is not null").select("at", "h1", "h2", "halves").join(first, ["h1", "h2"])
-              .where("at = first").select("at", "h1", F.explode("halves").alias("half")))
-    halves = cut_lineage(halves)
+    halves = first.where("halves is not null").select("at", "h1", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high").select("half")
-    wanted = (halves.join(shared, "half").select("at.doc", "at.line").distinct()
-              .groupBy("doc").agg(F.collect_list("line").alias("wanted")))
-    candidates = cut_lineage(texts.dropDuplicates(["doc"]).join(wanted, "doc")
-                             .select("doc", "lines", F.explode("wanted").alias("line"))
-                             .select(F.struct("doc", "line").alias("at"), words(F.col("lines")[F.col("line")]).alias("tokens")))
-
-    keys = cut_lineage(candidates.where(F.size("tokens") >= MIN_EDITED_WORDS - 1)
-                       .select("at", F.explode(_variants(F.col("tokens"))).alias("v")).select("at", "v.role", "v.key"))
-    earliest = keys.groupBy("key", "role").agg(F.min("at").alias("earlier"), F.max("at").alias("last"))
+    wanted = counted(_by_document(halves.join(shared, "half").select("at")).toDF("of_id", "of_version", "wanted"), F.size("wanted"))
+    same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version"))
+    candidates = cut_lineage(texts.join(wanted, same).dropDuplicates(["id", "version"])
+                             .select("id", "version", let(F.split("text", "\n"), lambda all_lines: F.transform(
+                                 "wanted", lambda i: F.struct(i.alias("line"), all_lines[i].alias("text")))).alias("found"))
+                             .select("id", "version", F.inline("found"))
+                             .select(F.struct("id", place.alias("place")).alias("at"), words(F.col("text")).alias("tokens")))
+
+    keys = candidates.select("at", F.explode(_variants(F.col("tokens"))).alias("v")).select("at", "v.role", "v.key")
+    earliest = keys.groupBy("key", "role").agg(F.min("at").alias("earlier"))
     meets = F.when(F.col("role") == WHOLE, SHORTENED).when(F.col("role") == SHORTENED, WHOLE).otherwise(REPLACED)
     pairs = (keys.join(earliest.select("key", meets.alias("role"), "earlier"), ["key", "role"])
              .where("earlier < at").select("at", "earlier").distinct())
@@ -107,7 +109,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .join(candidates.select(F.col("at").alias("earlier"), F.col("tokens").alias("earlier_tokens")), "earlier")
               .where((F.greatest(F.size("tokens"), F.size("earlier_tokens")) >= MIN_EDITED_WORDS)
                      & _one_edit_apart(F.col("tokens"), F.col("earlier_tokens"))).select("at"))
-    return copies.unionByName(edited).groupBy("at.doc").agg(F.collect_set("at.line").alias("lines"))
+    return _by_document(copies.unionByName(edited))
+
+
+def _version(text_col: str) -> Column:
+    """31 bits of a hash of the text, to tell apart rows that share an id."""
+    return F.shiftrightunsigned(F.xxhash64(text_col), 33)
+
+
+def _by_document(lines: DataFrame) -> DataFrame:
+    """``(id, version, lines)`` from places of lines."""
+    return lines.select("at.id", F.shiftright("at.place", 32).alias("version"),
+                        F.col("at.place").bitwiseAND(F.lit(2**32 - 1)).cast("int").alias("line")) \
+        .groupBy("id", "version").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -118,13 +132,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     words always stay. Rows equal in id and text are one document and keep the
     same lines; NULL ids come first in the order.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version")).alias("doc"))
-    found = repeated_lines(docs, id_col, text_col).select(F.col("doc").alias("found"), F.col("lines").alias("repeated"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), _version(text_col).alias("version"))
+    found = counted(repeated_lines(docs, id_col, text_col).toDF("of_id", "of_version", "repeated"), F.size("repeated"))
+    same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version"))
     lines = F.split(F.col("row")[text_col], "\n")
     kept = let(lines, lambda all_lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("repeated")), lambda i: all_lines[i]), "\n"))
     text = F.when(F.col("repeated").isNull(), F.col("row")[text_col]).otherwise(kept)
-    return rows.join(found, F.col("doc") == F.col("found"), "left").select(
+    return rows.join(found, same, "left").select(
         F.col("row").withField(text_col, text).alias("row"),
         F.coalesce(F.when(F.col("row")[text_col].isNotNull(), F.size(lines)), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.when(F.col("repeated").isNotNull(), F.size("repeated")), F.lit(0)).cast("long").alias("n_removed"))
