@@ -1,7 +1,7 @@
 """Token ids in flat binary files for memory-mapped reading.
 
 Each shard is a pair of files: ``<shard>.ids`` holds the token ids of its
-documents one after another as little-endian unsigned 32-bit integers, and
+documents one after another as little-endian unsigned 16-bit integers, and
 ``<shard>.offsets`` holds where each document starts, counted in ids from the
 start of the shard, as little-endian signed 64-bit integers, with the shard's
 length as the last entry. ``documents`` and ``shards`` are Parquet tables: the
@@ -34,10 +34,11 @@ from pyspark.sql import functions as F
 from .worker import keep
 
 END_ID = 1
-ID_TYPE, OFFSET_TYPE = np.dtype("<u4"), np.dtype("<i8")
+ID_TYPE, OFFSET_TYPE = np.dtype("<u2"), np.dtype("<i8")
+CHECKSUM_TYPE = np.dtype("<u4")
 #: White-space separated pieces after which a worker forgets its older ones.
 #: Pieces repeat, and the tokenizer never joins text across white space.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 400_000
 
 
 def local_path(folder: str) -> str:
@@ -56,13 +57,15 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        if self._tokenizer.get_vocab_size() > 2 ** (8 * ID_TYPE.itemsize):
+            raise ValueError(f"{tokenizer_file} has more ids than {ID_TYPE} holds")
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         # Pieces seen lately and those before them, so that frequent ones stay.
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        """The ids of one text as little-endian unsigned 32-bit integers."""
+        """The ids of one text in the files' format."""
         pieces = text.encode().split()  # at ASCII white space only
         recent, older = self._recent, self._older
         unseen = {p for p in pieces if p not in recent}
@@ -134,7 +137,7 @@ def _checksums(folder: str):
                         "of_shard": pa.array([shard] * (len(bounds) - 1), pa.int32()),
                         "of_place": pa.array(range(first, first + len(bounds) - 1), pa.int64()),
                         "start": pa.array(base + bounds[:-1]), "n_tokens": pa.array(np.diff(bounds)),
-                        "ids_crc32": pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())})
+                        "ids_crc32": pa.array([zlib.crc32(ids[a:b].astype(CHECKSUM_TYPE)) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())})
 
     return read
 
@@ -142,7 +145,8 @@ def _checksums(folder: str):
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored document, read from the mapped files: ``doc_id``,
     ``start`` (ids of all documents before it), ``n_tokens`` with the end id,
-    and ``ids_crc32``, the checksum of its ids' bytes."""
+    and ``ids_crc32``, the checksum of its ids as little-endian unsigned 32-bit
+    integers."""
     shards = spark.read.parquet(f"{folder}/shards").select("shard", "base")
     spread = shards.repartition(max(1, shards.count()))
     found = spread.mapInArrow(_checksums(f"{local_path(folder)}/tokens"),
