@@ -18,9 +18,11 @@ Groups need connections, not all pairs, so work stays in proportion to the
 number of documents even where thousands are alike. Documents with equal sets
 are represented by the one with the smallest id. In each bucket, members are
 paired with two leaders only, others in most buckets, and a member's most
-similar leaders are confirmed. Members then compare themselves with leaders of
-other groups, and with the member of each of their buckets that has most links:
-where many documents are edits of one text, that is the least edited one.
+similar leaders are confirmed. Members are then compared once more, with further
+leaders and with the member of each of their buckets that has most links: where
+many documents are edits of one text, that is the least edited one. Among
+thousands of edits of one text, of which most pairs lie just under the
+threshold, a few members in a thousand can still miss their only link.
 """
 
 from __future__ import annotations
@@ -35,15 +37,15 @@ from pyspark.sql import functions as F
 
 from ..operators.checkpoint import cut_lineage
 from ..operators.graph import connected_components
+from .joins import counted
 from .worker import keep
 
 HASHES = 256
 WIDE, NARROW = (32, 4), (32, 8)  # bands and minima in each
 BITS = 2
-NEAREST = 8  # documents that one is compared with on full sets in each round
-ROUNDS = 3
+NEAREST = 8  # documents that one is compared with on full sets, twice
 REMEMBERED_WORDS = 200_000
-BLOCK = 4096  # shingles hashed at once
+BLOCK = 1024  # shingles hashed at once
 
 
 class _WordHashes(dict):
@@ -82,22 +84,23 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
 def _sketches(width: int, seed: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(seed)
-        factor, shift = random.integers(0, 2**64, (2, HASHES, 1), np.uint64)
-        factor |= np.uint64(1)
+        factor, shift = random.integers(0, 2**32, (2, HASHES, 1), np.uint32)
+        factor |= np.uint32(1)
         for batch in batches:
             sizes, keys, bands, signatures = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), width)
-                least = np.full(HASHES, 2**64 - 1, np.uint64)
-                for a in range(0, len(shingles), BLOCK):
-                    least = np.minimum(least, (shingles[a:a + BLOCK] * factor + shift).min(axis=1))
+                least = np.full(HASHES, 2**32 - 1, np.uint32)
+                short = (shingles >> np.uint64(32)).astype(np.uint32)
+                for a in range(0, len(short), BLOCK):
+                    least = np.minimum(least, (short[a:a + BLOCK] * factor + shift).min(axis=1))
                 buckets = []
                 for count, rows in (WIDE, NARROW):
                     bucket = np.arange(count, dtype=np.uint64) + np.uint64(count * rows)
                     for row in least[:count * rows].reshape(count, rows).T:
                         bucket = _mixed(bucket + row)
                     buckets.append(bucket.view(np.int64))
-                planes = [np.packbits((least >> np.uint64(16 + b)).astype(np.uint8) & 1) for b in range(BITS)]
+                planes = [np.packbits((least >> np.uint32(4 + b)).astype(np.uint8) & 1) for b in range(BITS)]
                 sizes.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 bands.append(np.concatenate(buckets))
@@ -161,7 +164,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     leaders = entries.groupBy("bucket").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first < last")
     shared = cut_lineage(entries.join(leaders, "bucket").select(
         "bucket", "id", *[F.col(c).bitwiseXOR(F.col("bucket")).alias(c) for c in ("first", "last")]))
-    candidates = shared.select("id").distinct()
+    candidates = counted(shared.select("id").distinct())
     signatures = cut_lineage(distinct.select("id", "signature").join(candidates, "id", "left_semi"))
     sets = cut_lineage(texts.join(candidates, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"))
 
@@ -181,25 +184,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         by_estimate = Window.partitionBy("a").orderBy(F.desc("estimate"), "b")
         return pairs.withColumn("place", F.row_number().over(by_estimate)).where(F.col("place") <= NEAREST)
 
-    def grouped(links: DataFrame) -> DataFrame:
-        return connected_components(candidates, links, "id", "a", "b").select(
-            F.col("node").alias("id"), F.col("label").alias("group"))
-
     pairs = cut_lineage(likely(shared.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b"))
                                .where("a != b").distinct()))
     tried = cut_lineage(nearest(pairs).select("a", "b"))
     links = cut_lineage(confirmed(tried))
-    groups = grouped(links)
-    for _ in range(ROUNDS - 1):
-        degrees = links.groupBy(F.col("b").alias("id")).agg(F.count("*").alias("n_links"))
-        central = shared.join(degrees, "id").groupBy("bucket").agg(F.max_by("id", "n_links").alias("b"))
-        central = likely(shared.join(central, "bucket").select(F.col("id").alias("a"), "b").where("a != b").distinct())
-        open_pairs = _with(pairs.unionByName(central), groups, "group").where("a_group != b_group")
-        chosen = cut_lineage(nearest(open_pairs.dropDuplicates(["a", "b"]).join(tried, ["a", "b"], "left_anti")).select("a", "b"))
-        tried = tried.unionByName(chosen)
-        links = cut_lineage(links.unionByName(confirmed(chosen)))
-        groups = grouped(links)
-    final = groups.select(F.col("id").alias("first_id"), F.col("group").alias("component"))
+    degrees = links.groupBy(F.col("b").alias("id")).agg(F.count("*").alias("n_links"))
+    central = shared.join(degrees, "id").groupBy("bucket").agg(F.max_by("id", "n_links").alias("b"))
+    central = likely(shared.join(central, "bucket").select(F.col("id").alias("a"), "b").where("a != b").distinct())
+    untried = pairs.unionByName(central).dropDuplicates(["a", "b"]).join(tried, ["a", "b"], "left_anti")
+    links = links.unionByName(confirmed(cut_lineage(nearest(untried).select("a", "b"))))
+    groups = connected_components(candidates, links, "id", "a", "b")
+    final = groups.select(F.col("node").alias("first_id"), F.col("label").alias("component"))
     return (sketches.join(classes.join(final, "first_id", "left"), "set_key", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.coalesce("component", "first_id", "id").alias("component_id"))
