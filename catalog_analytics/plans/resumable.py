@@ -41,6 +41,17 @@ class BatchLog:
         self.data = f"{lake.rstrip('/')}/{table}"
         self.commits = f"{lake.rstrip('/')}/_commits/{table}"
 
+    def fix_batches(self, batches: int) -> None:
+        """Record into how many batches the keys are dealt when the first run
+        starts, and refuse another number later: keys would change batches, and
+        rows would be missed or landed twice."""
+        pattern, fs = _fs(self.spark, f"{self.commits}/dealt/batches=*/_SUCCESS")
+        dealt = {int(st.getPath().getParent().getName().split("=", 1)[1]) for st in fs.globStatus(pattern) or []}
+        if dealt - {batches}:
+            raise ValueError(f"{self.data} was begun with {min(dealt)} batches; restart it with the same number")
+        if not dealt:
+            self.spark.range(0).write.parquet(f"{self.commits}/dealt/batches={batches}")
+
     def committed_attempt(self, batch: int) -> str | None:
         """The attempt id of the batch's complete commit record, if any."""
         pattern, fs = _fs(self.spark, f"{self.commits}/batch={batch}/attempt=*/_SUCCESS")
@@ -92,6 +103,7 @@ def resumable_review_ingest(spark: SparkSession, catalog_sets: DataFrame, respon
     """Land review entries batch by batch; stop after ``max_batches`` newly
     landed batches (all when None). Returns the committed rows so far."""
     log = BatchLog(spark, lake, table)
+    log.fix_batches(batches)
     keys = wanted_keys(catalog_sets, years).withColumn("batch", batch_of("key", batches))
     todo = [b for b in range(batches) if not log.is_committed(b)]
     if max_batches is not None:
@@ -112,6 +124,7 @@ def resumable_offer_ingest(spark: SparkSession, catalog_sets: DataFrame, respons
     by base set number, so all variants of a set share a batch; sets already
     in the committed table are skipped, so a rerun adds nothing."""
     log = BatchLog(spark, lake, table)
+    log.fix_batches(batches)
     wanted = wanted_offer_sets(catalog_sets, years).withColumn("batch", batch_of("key", batches))
     todo = [b for b in range(batches) if not log.is_committed(b)]
     if max_batches is not None:

@@ -70,8 +70,16 @@ def release_name(spark: SparkSession, table: str, database: str | None = None) -
 
 def register_external(spark: SparkSession, table: str, path: str, database: str | None = None) -> None:
     """Make the Parquet data at ``path`` queryable as ``table`` without copying
-    it; re-pointing an existing name at new data is one catalog update."""
+    it. An external table with the same columns is pointed at the new data in
+    one catalog update, so readers always find it; one with other columns is
+    registered anew."""
     name = qualified(table, database)
+    found = _existing(spark, table, database)
+    if found is not None and (found.tableType or "").upper() == "EXTERNAL" \
+            and spark.table(name).dtypes == spark.read.parquet(path).dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {name}")
+        return
     release_name(spark, table, database)
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE {name}")
