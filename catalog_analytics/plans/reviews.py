@@ -76,16 +76,18 @@ def dedupe_reviews(raw_reviews: DataFrame) -> DataFrame:
 def sample_reviews_per_set(raw_reviews: DataFrame, k: int = 3, seed: int = 0) -> DataFrame:
     """A uniform random sample of at most ``k`` rows per set.
 
-    Each row's priority is a seeded hash of its content, so the sample does
-    not depend on partitioning or row order; equal rows are interchangeable.
+    Each row's priority is a seeded hash of its content and, among equal rows,
+    of the copy's number, so every copy is drawn on its own and the sample does
+    not depend on partitioning or row order.
     The ``row_number() <= k`` filter runs a partial group limit before the
     shuffle, so even a set holding a large share of all rows moves only ``k``
     rows per map task.
     """
-    prio = F.xxhash64(F.lit(seed), *[F.coalesce(F.col(c), F.lit("\u0000null")) for c in REVIEW_COLUMNS],
+    numbered = dedupe_reviews(raw_reviews).select(*REVIEW_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
+    prio = F.xxhash64(F.lit(seed), "_copy", *[F.coalesce(F.col(c), F.lit("\u0000null")) for c in REVIEW_COLUMNS],
                       *[F.col(c).isNull() for c in REVIEW_COLUMNS])
     w = Window.partitionBy("set_num").orderBy("_prio", *REVIEW_COLUMNS)
-    return (raw_reviews.withColumn("_prio", prio)
+    return (numbered.withColumn("_prio", prio)
             .withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") <= k)
             .select(*REVIEW_COLUMNS))
