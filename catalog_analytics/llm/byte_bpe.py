@@ -136,7 +136,7 @@ class ByteBpe:
         ids = self._merges.bind(lambda rank: let(self._bytes, lambda b: _fold(F.col("word").cast("binary"), b, rank)))
         return {row["hash"] % 2**64: row["ids"] for row in spread.select(F.xxhash64("word").alias("hash"), ids.alias("ids")).collect()}
 
-    def encode(self, docs: DataFrame, text_col: str = "text", remembered_words: int = 200_000,
+    def encode(self, docs: DataFrame, text_col: str = "text", remembered_words: int = 60_000,
                sampled_rows: int = 50_000) -> DataFrame:
         """``(row, ids)`` for every row of ``docs``: the row as a struct and the
         ids of its whole text, without special tokens. NULL and empty texts
