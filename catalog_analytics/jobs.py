@@ -1,9 +1,10 @@
 """One function per published query, each over a folder of raw tables.
 
 Every function takes ``(spark, root)``, where ``root`` holds the raw tables as
-``<root>/<name>.parquet``, and returns a lazy DataFrame; nothing runs until
-the caller acts on it. Jobs that write tables put them under the shared
-folder named by ``spark.checkpoint.dir`` unless given a location.
+``<root>/<name>.parquet``, and returns a DataFrame. Most are lazy; graph,
+model, data check, ingestion and streaming jobs run steps before they return.
+Jobs that write tables put them under the shared folder named by
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from .plans import staging
 from .plans import themes as theme_plans
 from .plans import trends as trend_plans
 from .session import use_utc
-from .operators.quality import check_report
 from .sources.snapshots import ensure_database, register_external, scratch_location, write_snapshot
 from .sources.tables import CATALOG_TABLES, RAW_TABLES, RawTables
 
@@ -118,7 +118,12 @@ def availability_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_price_records(spark: SparkSession, root: str) -> DataFrame:
-    return price_plans.validate_price_records(_tables(spark, root).price_records)
+    """Put price rows that break a rule into a quarantine table, stage and
+    store the others, and return the quarantined rows with their reasons."""
+    warehouse, database = _warehouse(spark, "price-checks")
+    staged = ingest_plans.quarantine_and_stage_prices(spark, _tables(spark, root).price_records, warehouse, database)
+    build_plans.store_staged_prices(spark, staged, f"{warehouse}/{build_plans.STAGED_PRICES_TABLE}", database)
+    return spark.table(f"{database}.price_quarantine").select("setid", "number", "date", "reasons")
 
 
 # Reviews and the mart --------------------------------------------------------
@@ -153,6 +158,10 @@ def top_rated_sets_per_theme(spark: SparkSession, root: str) -> DataFrame:
     return mart_plans.top_rated_sets_per_theme(_mart(_tables(spark, root)))
 
 
+def theme_value_frontier(spark: SparkSession, root: str) -> DataFrame:
+    return mart_plans.theme_value_frontier(_mart(_tables(spark, root)))
+
+
 def review_site_summary(spark: SparkSession, root: str) -> DataFrame:
     return review_plans.review_site_summary(staging.stage_reviews(_tables(spark, root).reviews))
 
@@ -201,6 +210,11 @@ def fetch_success_rates(spark: SparkSession, root: str) -> DataFrame:
     return fetch_plans.fetch_success_rates(t.review_responses, t.page_responses)
 
 
+def plan_crawl_requests(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return fetch_plans.plan_crawl_requests(t.catalog_sets, t.review_responses, t.page_responses)
+
+
 def set_keys_for_years(spark: SparkSession, root: str) -> DataFrame:
     return fetch_plans.set_keys_for_years(_tables(spark, root).catalog_sets)
 
@@ -315,7 +329,10 @@ def staged_models(t: RawTables) -> dict[str, DataFrame]:
 
 
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    return check_report(staged_models(_tables(spark, root)), quality_plans.project_checks())
+    """The report of all data checks. When any fails, the failing rows and the
+    report are kept in a fresh folder and ``DataCheckError`` names it."""
+    return quality_plans.run_checks(staged_models(_tables(spark, root)), quality_plans.project_checks(),
+                                    scratch_location(spark, "check-failures"), fail=True)
 
 
 def profile_raw_columns(spark: SparkSession, root: str) -> DataFrame:

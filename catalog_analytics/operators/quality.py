@@ -3,8 +3,8 @@
 A check names a model (any DataFrame), a column and a kind. ``failures`` is
 the number of NULL rows for ``not_null`` and the number of distinct non-NULL
 values that occur more than once for ``unique``. Empty text is not NULL, and
-values are compared exactly. Every check is one aggregation that combines
-map-side; the report is a union of one row per check.
+values are compared exactly. All checks run in one aggregation that combines
+map-side.
 """
 
 from __future__ import annotations
@@ -71,12 +71,13 @@ def check_report(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame
             .withColumn("passed", F.col("failures") == 0))
 
 
-def assert_checks_pass(report: DataFrame) -> None:
-    """Raise ``DataCheckError`` listing the failed checks, if any."""
+def assert_checks_pass(report: DataFrame, kept_in: str | None = None) -> None:
+    """Raise ``DataCheckError`` listing the failed checks, if any, and the
+    folder that keeps their rows."""
     failed = report.where(~F.col("passed")).select("model", "column_name", "check", "failures").collect()
     if failed:
         lines = ", ".join(f"{r.model}.{r.column_name} {r.check}: {r.failures}" for r in failed)
-        raise DataCheckError(f"data checks failed: {lines}")
+        raise DataCheckError(f"data checks failed: {lines}" + (f"; rows kept in {kept_in}" if kept_in else ""))
 
 
 def store_failing_rows(models: dict[str, DataFrame], checks: list[Check], folder: str) -> None:

@@ -55,17 +55,25 @@ MART_COLUMN_DOCS = {
 
 
 def store_staged_prices(spark: SparkSession, staged: DataFrame, location: str, database: str | None = None,
-                        table: str = STAGED_PRICES_TABLE, buckets: int = 8) -> DataFrame:
+                        table: str = STAGED_PRICES_TABLE, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Store staged prices partitioned by the month of ``last_updated_date``
     (NULL dates in their own partition) and bucketed and sorted by
-    ``set_num`` within each partition. Rows are first hash-partitioned on the
-    bucket key, so each task writes one bucket file per month. Returns the
-    stored table read back without the helper month column."""
-    release_name(spark, table, database)
+    ``set_num`` within each partition. The number of buckets follows the
+    number of rows, and rows are spread over tasks by month and bucket, so
+    each bucket of a month is one file.
+
+    The data is written under a name of its own and takes over ``table`` only
+    when complete, so a failed write leaves the stored table as it was.
+    Returns the stored table read back without the helper month column."""
+    buckets = max(8, -(-staged.count() // rows_per_bucket))
+    version = new_version(location)
+    complete = f"{table}_{version[-8:]}"
     (staged.withColumn(PRICE_MONTH, F.trunc("last_updated_date", "month"))
-     .repartition(buckets, "set_num")
+     .repartition(PRICE_MONTH, F.pmod(F.hash("set_num"), F.lit(buckets)))
      .write.partitionBy(PRICE_MONTH).bucketBy(buckets, "set_num").sortBy("set_num")
-     .option("path", new_version(location)).mode("errorifexists").saveAsTable(qualified(table, database)))
+     .option("path", version).mode("errorifexists").saveAsTable(qualified(complete, database)))
+    release_name(spark, table, database)
+    spark.sql(f"ALTER TABLE {qualified(complete, database)} RENAME TO {qualified(table, database)}")
     return read_staged_prices(spark, database, table)
 
 

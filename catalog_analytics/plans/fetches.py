@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.html import anchors, meta_content, script_rating, strip_comments
+from ..functions.html import anchors, meta_content, script_rating, strip_comments, strip_scripts
 from ..functions.keys import base_set_number
 from ..functions.responses import NOT_FOUND, OK, RATE_LIMITED, page_error_reason, review_outcome
 
@@ -84,10 +84,10 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     200 pages are parsed), its error reason and whether the offer is complete."""
     page = strip_comments(F.col("body"))
     ok = F.col("status") == 200
-    parsed = responses.withColumn("_page", F.when(ok, page)).select(
+    parsed = responses.withColumn("_page", F.when(ok, page)).withColumn("_markup", strip_scripts("_page")).select(
         *responses.columns,
-        meta_content("_page", "product:price:amount").alias("price"),
-        meta_content("_page", "product:price:currency").alias("currency"),
+        meta_content("_markup", "product:price:amount").alias("price"),
+        meta_content("_markup", "product:price:currency").alias("currency"),
         script_rating("_page").alias("rating"),
         page_error_reason().alias("error_reason"))
     return parsed.withColumn(
@@ -146,6 +146,37 @@ def build_requests(keys: DataFrame, template: str, key: str = "key", strip_varia
     return keys.select(F.col(key), F.format_string(template, k).alias("url"))
 
 
+REVIEW_REQUEST = "https://reviews.example.test/api/sets/%s"
+PAGE_REQUEST = "https://shop.example.test/en-us/product/%s"
+
+
+def plan_crawl_requests(catalog_sets: DataFrame, review_responses: DataFrame, page_responses: DataFrame,
+                        review_years: list[int] | None = None, page_years: list[int] | None = None,
+                        review_template: str = REVIEW_REQUEST, page_template: str = PAGE_REQUEST) -> DataFrame:
+    """The requests of the next crawl round, one per service and catalog set.
+
+    Sets of ``review_years`` (default 1949 to 2024) are looked up at the review
+    service by their full number, sets of ``page_years`` (default 2023) at the
+    product site by their base number. A key that was never requested is due
+    its first attempt, one still owed a retry its next; all others are done.
+    """
+    def due(service: str, years: list[int], key, responses: DataFrame, retries: DataFrame, template: str) -> DataFrame:
+        wanted = catalog_sets.where(F.col("year").isin(years)).select("set_num", key.alias("key"))
+        attempts = (responses.select("key").distinct().join(retries.select("key", "next_attempt"), "key", "left")
+                    .withColumn("captured", F.lit(True)))
+        open_ = (wanted.join(attempts, "key", "left")
+                 .where(F.col("captured").isNull() | F.col("next_attempt").isNotNull())
+                 .withColumn("attempt", F.coalesce("next_attempt", F.lit(1)).cast("int")))
+        return open_.select(F.lit(service).alias("service"), "set_num", F.col("key").alias("request_key"), "attempt",
+                            F.format_string(template, "key").alias("url"))
+
+    reviews = due("review", list(range(1949, 2025)) if review_years is None else list(review_years), F.col("set_num"),
+                  review_responses, pending_review_retries(review_responses), review_template)
+    pages = due("page", [2023] if page_years is None else list(page_years), base_set_number("set_num"),
+                page_responses, pending_page_retries(page_responses), page_template)
+    return reviews.unionByName(pages)
+
+
 def fetch_success_rates(review_responses: DataFrame, page_responses: DataFrame) -> DataFrame:
     """Daily attempts, successes, rate limits and timeouts of both crawls."""
     reviews = with_review_outcome(review_responses).select(

@@ -3,7 +3,7 @@ reviewed set, and reports built on it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.casts import round_half_away
@@ -66,4 +66,24 @@ def top_rated_sets_per_theme(mart: DataFrame, n: int = 10) -> DataFrame:
     return top.select("theme_id", F.col("rank").cast("int").alias("rank"), "set_num", "avg_rating", "review_count")
 
 
-__all__ = ["MART_COLUMNS", "set_review_price_mart", "top_rated_sets_per_theme", "SET_ATTRIBUTES"]
+def theme_value_frontier(mart: DataFrame) -> DataFrame:
+    """The sets of each theme that no other set of it beats on rating and price
+    together: none is at least as good on both and better on one.
+
+    Such a set has the best rating at its price, and all cheaper sets are rated
+    lower. Sets are first reduced to one row per theme and price, so the window
+    holds a theme's price points and not its sets.
+    """
+    rating, price = "avg_rating", "lowest_international_retail_price_eur"
+    compared = (mart.where(F.col("theme_id").isNotNull() & F.col(rating).isNotNull() & (F.col(price) > 0))
+                .select("theme_id", "set_num", "set_name", rating, price))
+    cheaper = Window.partitionBy("theme_id").orderBy(price).rowsBetween(Window.unboundedPreceding, -1)
+    unbeaten = (compared.groupBy("theme_id", price).agg(F.max(rating).alias(rating))
+                .withColumn("cheaper_best", F.max(rating).over(cheaper))
+                .where(F.col("cheaper_best").isNull() | (F.col(rating) > F.col("cheaper_best"))))
+    return (compared.join(unbeaten, ["theme_id", rating, price], "left_semi")
+            .select("theme_id", "set_num", "set_name", rating, price))
+
+
+__all__ = ["MART_COLUMNS", "set_review_price_mart", "top_rated_sets_per_theme", "theme_value_frontier",
+           "SET_ATTRIBUTES"]

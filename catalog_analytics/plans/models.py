@@ -12,13 +12,12 @@
 * ``cluster_sets_by_profile`` -- k-means on standardised size, year and price,
   refined with Lloyd steps until assignments are stable.
 
-Only model parameters whose number is bounded by the model (coefficients,
-one effect per site, k centroids) reach the driver between iterations.
+Only model parameters whose number is bounded by the model (coefficients, k
+centroids) reach the driver between iterations.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
@@ -62,13 +61,7 @@ def rating_scale_calibration(raw_reviews: DataFrame) -> DataFrame:
 
 # Site bias ----------------------------------------------------------------------
 
-# Sites whose effects may be held as one vector in the driver between steps;
-# with more sites the conjugate-gradient vectors stay distributed.
-DRIVER_VECTOR_LIMIT = 10000
-
-
-def site_bias_adjusted_ratings(raw_reviews: DataFrame, tolerance: float = 1e-13,
-                               driver_vector_limit: int = DRIVER_VECTOR_LIMIT) -> DataFrame:
+def site_bias_adjusted_ratings(raw_reviews: DataFrame, tolerance: float = 1e-13) -> DataFrame:
     """Set ratings adjusted for site harshness: minimises the squared error of
     rating - mu - s[set] - h[site] plus the squares of all effects.
 
@@ -77,8 +70,7 @@ def site_bias_adjusted_ratings(raw_reviews: DataFrame, tolerance: float = 1e-13,
     with one unknown per site, solved by conjugate gradient: every step is
     one distributed pass over the cells, and the method finishes in at most
     as many steps as there are sites. The set effects then follow in one pass.
-    When the counted number of sites is at most ``driver_vector_limit`` the
-    site vectors live in the driver; beyond it they stay DataFrames.
+    Vectors over sites stay DataFrames. Raises if the solver does not converge.
     """
     obs = (raw_reviews.select("set_num", F.coalesce(url_host("review_url"), F.lit(NULL_HOST)).alias("host"),
                               text_to_double("rating_converted").alias("r"))
@@ -92,10 +84,7 @@ def site_bias_adjusted_ratings(raw_reviews: DataFrame, tolerance: float = 1e-13,
                         .agg(F.count("*").alias("n"), F.sum(F.col("r") - F.lit(mu)).alias("e")))
     per_set = cut_lineage(cells.groupBy("set_num").agg(F.sum("n").alias("n_j"), F.sum("e").alias("e_j")))
     per_host = cut_lineage(cells.groupBy("host").agg(F.sum("n").alias("n_k"), F.sum("e").alias("e_k")))
-    if per_host.count() <= driver_vector_limit:
-        h = _site_effects_in_driver(cells, per_set, per_host, tolerance)
-    else:
-        h = _site_effects_distributed(cells, per_set, per_host, tolerance)
+    h = _site_effects(cells, per_set, per_host, tolerance)
     spread = (cells.join(h, "host").groupBy("set_num").agg(F.sum(F.col("n") * F.col("h")).alias("nh"))
               .join(per_set, "set_num")
               .select("set_num", ((F.col("e_j") - F.col("nh")) / (F.col("n_j") + 1)).alias("s")))
@@ -123,64 +112,25 @@ def _site_rhs(cells: DataFrame, per_set: DataFrame, per_host: DataFrame) -> Data
         "host", (F.col("e_k") - F.coalesce("x", F.lit(0.0))).alias("b"))
 
 
-def _site_effects_distributed(cells: DataFrame, per_set: DataFrame, per_host: DataFrame,
-                              tolerance: float) -> DataFrame:
+def _site_effects(cells: DataFrame, per_set: DataFrame, per_host: DataFrame, tolerance: float) -> DataFrame:
     """Conjugate gradient with every vector a ``(host, value)`` DataFrame; only
-    scalars (dot products) reach the driver. Each step is checkpointed."""
-    b = _site_rhs(cells, per_set, per_host)
-    state = cut_lineage(b.select("host", F.lit(0.0).alias("h"), F.col("b").alias("r"), F.col("b").alias("p")))
-    scale = max(state.agg(F.sum(F.col("r") * F.col("r"))).first()[0] or 0.0, 1e-300)
-    rs = scale
-    steps = per_host.count() + 5
-    for _ in range(steps):
-        if rs <= tolerance * tolerance * scale:
-            break
+    scalars (dot products) reach the driver. Each step is checkpointed once."""
+    state = cut_lineage(_site_rhs(cells, per_set, per_host).select(
+        "host", F.lit(0.0).alias("h"), F.col("b").alias("r"), F.col("b").alias("p")))
+    sites, scale = state.agg(F.count("*"), F.sum(F.col("r") * F.col("r"))).first()
+    left = scale or 0.0
+    # Exact arithmetic needs one step per site at most; rounding may add some.
+    for _ in range(2 * sites + 20):
+        if left <= tolerance * tolerance * (scale or 0.0):
+            return state.select("host", "h")
         ap = _apply_site_system(cells, per_set, per_host, state.select("host", F.col("p").alias("v")))
-        joined = cut_lineage(state.join(ap, "host"))
-        alpha = rs / joined.agg(F.sum(F.col("p") * F.col("av"))).first()[0]
-        moved = cut_lineage(joined.select("host", (F.col("h") + alpha * F.col("p")).alias("h"),
-                                          (F.col("r") - alpha * F.col("av")).alias("r"), "p"))
-        rs_new = moved.agg(F.sum(F.col("r") * F.col("r"))).first()[0]
-        state = cut_lineage(moved.select("host", "h", "r", (F.col("r") + (rs_new / rs) * F.col("p")).alias("p")))
-        rs = rs_new
-    return state.select("host", "h")
-
-
-def _site_effects_in_driver(cells: DataFrame, per_set: DataFrame, per_host: DataFrame,
-                            tolerance: float) -> DataFrame:
-    """The same conjugate gradient with the site vectors held in the driver,
-    for a checked, small number of sites: one pass over the cells per step."""
-    spark = cells.sparkSession
-    host_rows = per_host.select("host").collect()
-    hosts = [r.host for r in host_rows]
-
-    def as_frame(v: np.ndarray) -> DataFrame:
-        return spark.createDataFrame(list(zip(hosts, map(float, v))), "host string, v double")
-
-    def as_vector(df: DataFrame, col: str) -> np.ndarray:
-        got = {r.host: r[col] for r in df.collect()}
-        return np.array([float(got.get(k, 0.0)) for k in hosts])
-
-    def apply(v: np.ndarray) -> np.ndarray:
-        return as_vector(_apply_site_system(cells, per_set, per_host, as_frame(v)), "av")
-
-    b = as_vector(_site_rhs(cells, per_set, per_host), "b")
-    h = np.zeros(len(hosts))
-    r = b.copy()
-    p = r.copy()
-    rs = float(r @ r)
-    scale = max(rs, 1e-300)
-    for _ in range(len(hosts) + 5):
-        if rs <= tolerance * tolerance * scale:
-            break
-        ap = apply(p)
-        alpha = rs / float(p @ ap)
-        h = h + alpha * p
-        r = r - alpha * ap
-        rs_new = float(r @ r)
-        p = r + (rs_new / rs) * p
-        rs = rs_new
-    return as_frame(h).withColumnRenamed("v", "h")
+        step = cut_lineage(state.join(ap, "host"))
+        alpha = left / step.agg(F.sum(F.col("p") * F.col("av"))).first()[0]
+        residual = F.col("r") - alpha * F.col("av")
+        before, left = left, step.agg(F.sum(residual * residual)).first()[0]
+        state = step.select("host", (F.col("h") + alpha * F.col("p")).alias("h"), residual.alias("r"),
+                            (residual + (left / before) * F.col("p")).alias("p"))
+    raise RuntimeError(f"site effects did not converge: squared residual {left} of {scale}")
 
 
 # Text model -----------------------------------------------------------------------
@@ -239,12 +189,17 @@ def predict_set_price_eur(set_prices: DataFrame, reg: float = 0.05) -> DataFrame
 
 # Clustering -----------------------------------------------------------------------
 
-def cluster_sets_by_profile(catalog_sets: DataFrame, set_prices: DataFrame, k: int = 8, seed: int = 5,
-                            max_rounds: int = 200) -> DataFrame:
+# Squared distances up to this are rounding errors of equal points.
+SAME_POINT = 1e-18
+
+
+def cluster_sets_by_profile(catalog_sets: DataFrame, set_prices: DataFrame, k: int = 8, seed: int = 5) -> DataFrame:
     """Eight clusters of priced catalog sets by standardised log size, year
     and log lowest price. k-means|| seeds and fits the centroids; Lloyd
     steps then run until no point changes cluster, so every point sits in
-    the cluster with the nearest centroid, ties to the lower number."""
+    the cluster with the nearest centroid, ties to the lower number. Emptied
+    clusters restart at the points farthest from their centroids; with fewer
+    than ``k`` different points there are as many clusters as points."""
     priced = (set_prices.where(F.col("lowest_international_retail_price_eur") > 0)
               .select(F.col("set_num").alias("base"), F.col("lowest_international_retail_price_eur").alias("p")))
     pts = (catalog_sets.where((F.col("num_parts") > 0) & F.col("year").isNotNull())
@@ -261,29 +216,26 @@ def cluster_sets_by_profile(catalog_sets: DataFrame, set_prices: DataFrame, k: i
     fitted = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centres = [list(map(float, c)) for c in fitted.clusterCenters()]
 
-    def assign(cs):
-        dist = [sum((F.col(f"z{d}") - F.lit(c[d])) ** 2 for d in range(3)) for c in cs]
-        best = F.array_min(F.array(*[F.struct(dist[i].alias("d"), F.lit(i).alias("i")) for i in range(len(cs))]))
-        return z.withColumn("cluster", best.getField("i"))
-
-    assigned = cut_lineage(assign(centres))
-    for _ in range(max_rounds):
+    def assign(points, cs):
+        """Points with their nearest centroid's number and, as ``old``, the last one."""
+        near = F.array_min(F.array(*[
+            F.struct(sum((F.col(f"z{d}") - F.lit(c[d])) ** 2 for d in range(3)).alias("d"), F.lit(i).alias("i"))
+            for i, c in sorted(cs.items())]))
+        return cut_lineage(points.select("set_num", "z0", "z1", "z2", F.col("cluster").alias("old"),
+                                         near.getField("i").alias("cluster")))
+
+    assigned = assign(z.withColumn("cluster", F.lit(-1)), dict(enumerate(centres)))
+    # Every step lowers the squared distances, so this ends.
+    while not assigned.where("cluster != old").isEmpty():
         means = {r.cluster: [r.c0, r.c1, r.c2] for r in assigned.groupBy("cluster").agg(
             *[F.avg(f"z{d}").alias(f"c{d}") for d in range(3)]).collect()}
-        if len(means) < k:
-            # An emptied cluster restarts at the point farthest from its centroid.
-            far = assign_distance(assigned, means).orderBy(F.col("dist").desc(), "set_num").first()
-            for c in range(k):
-                if c not in means:
-                    means[c] = [far.z0, far.z1, far.z2]
-                    break
-        centres = [means[c] for c in range(k)]
-        nxt = cut_lineage(assign(centres))
-        moved = nxt.join(assigned.select("set_num", F.col("cluster").alias("old")), "set_num") \
-            .where(F.col("cluster") != F.col("old")).limit(1).count()
-        assigned = nxt
-        if moved == 0 and assigned.select("cluster").distinct().count() == k:
-            break
+        empty = [c for c in range(k) if c not in means]
+        if empty:
+            far = (assign_distance(assigned, means).where(F.col("dist") > SAME_POINT).groupBy("z0", "z1", "z2")
+                   .agg(F.max("dist").alias("dist"), F.min("set_num").alias("set_num"))
+                   .orderBy(F.desc("dist"), "set_num").limit(len(empty)).collect())
+            means.update({c: [p.z0, p.z1, p.z2] for c, p in zip(empty, far)})
+        assigned = assign(assigned, means)
     return assigned.select("set_num", F.col("cluster").cast("int").alias("cluster"))
 
 

@@ -45,20 +45,26 @@ NEWEST_FIRST = [desc("last_updated_date", nulls_first=False), desc("price_date",
 PRICE_RANGE_COLUMNS = ["highest_international_retail_price_eur", "lowest_international_retail_price_eur"]
 
 
+def _columns_deciding(columns: list[str]) -> list[str]:
+    """The staged columns that decide which row gives ``columns``."""
+    first = {"set_num", *[k.column for k in OLDEST_FIRST]}
+    later = [i for i, c in enumerate(STAGED_PRICE_COLUMNS) if c in columns and c not in first]
+    return [c for i, c in enumerate(STAGED_PRICE_COLUMNS) if c in first or i <= max(later, default=-1)]
+
+
 def dedupe_set_prices(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per base set number: its oldest staged row (NULL update date
     first; then lower variant, earlier price month with NULL first, lower
-    workbook id, then lower prices), with four euro conversions and the
-    international price range.
+    workbook id, lower prices, then the other columns in staged order), with
+    four euro conversions and the international price range.
 
     ``columns`` limits the staged columns carried along, so a consumer that
-    needs only a few reads only those from storage; the chosen prices do not
-    depend on it, because every tie-break up to the prices is part of the
-    ordering.
+    needs only a few reads only those from storage. All columns that break
+    ties ahead of the last one asked for are read too: rows still tied after
+    them have the same values in every column returned, so the result equals
+    the full one's.
     """
-    keep = STAGED_PRICE_COLUMNS if columns is None else [c for c in STAGED_PRICE_COLUMNS if c in
-                                                         {"set_num", *columns, *RAW_PRICE_COLUMNS,
-                                                          *[k.column for k in OLDEST_FIRST]}]
+    keep = STAGED_PRICE_COLUMNS if columns is None else _columns_deciding(columns)
     oldest = first_per_key(staged.select(*keep), ["set_num"], OLDEST_FIRST)
     priced = with_euro_prices(oldest).select(
         *keep, *[d for d, _, _ in EURO_CONVERSIONS],

@@ -102,16 +102,17 @@ def orphan_reference_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 def run_checks(models: dict[str, DataFrame], checks: list[Check], failures_folder: str | None = None,
                fail: bool = False) -> DataFrame:
-    """Evaluate ``checks``; write each failed check's rows under
-    ``failures_folder`` for inspection; raise ``DataCheckError`` when ``fail``
-    and any check failed. Returns the report."""
+    """Evaluate ``checks``; when some fail, write the report and each failed
+    check's rows under ``failures_folder`` for inspection, and then raise
+    ``DataCheckError`` if ``fail``. Returns the report."""
     report = check_report(models, checks)
     if failures_folder is None and not fail:
         return report
     report = cut_lineage(report)
     failed = {(r.model, r.column_name, r.check) for r in report.where(~F.col("passed")).collect()}
-    if failures_folder is not None:
+    if failures_folder is not None and failed:
+        report.write.mode("append").parquet(f"{failures_folder.rstrip('/')}/report")
         store_failing_rows(models, [c for c in checks if (c.model, c.column, c.kind) in failed], failures_folder)
     if fail:
-        assert_checks_pass(report)
+        assert_checks_pass(report, failures_folder)
     return report

@@ -108,11 +108,19 @@ def test_sliced_rank_equals_window_rank(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_site_bias_distributed_path_matches_driver_path(spark, data_dir):
-    from catalog_analytics.plans.models import site_bias_adjusted_ratings
-    reviews = spark.read.parquet(f"{data_dir}/sf0.001/reviews.parquet")
-    small = {r.set_num: r.set_effect for r in site_bias_adjusted_ratings(reviews).collect()}
-    large = {r.set_num: r.set_effect for r in site_bias_adjusted_ratings(reviews, driver_vector_limit=0).collect()}
-    assert small.keys() == large.keys()
-    for k in small:
-        assert small[k] == pytest.approx(large[k], abs=1e-8)
+def _profiled(spark, rows):
+    """Clusters of made-up sets given as (set number, parts, year, price)."""
+    from catalog_analytics.plans.models import cluster_sets_by_profile
+    sets = spark.createDataFrame([r[:3] for r in rows], "set_num string, num_parts long, year long")
+    prices = spark.createDataFrame([(r[0].split("-")[0], r[3]) for r in rows],
+                                   "set_num string, lowest_international_retail_price_eur double")
+    return {r.set_num: r.cluster for r in cluster_sets_by_profile(sets, prices).collect()}
+
+
+def test_fewer_different_sets_than_clusters(spark):
+    rows = [(f"{10 * kind + copy}-1", 10 ** (kind + 1), 1990 + kind, 5.0 * (kind + 1))
+            for kind in range(4) for copy in range(5)]
+    got = _profiled(spark, rows)
+    assert len(got) == 20
+    by_kind = [{got[f"{10 * kind + copy}-1"] for copy in range(5)} for kind in range(4)]
+    assert all(len(c) == 1 for c in by_kind) and len(set.union(*by_kind)) == 4
