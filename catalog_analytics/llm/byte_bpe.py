@@ -32,6 +32,7 @@ from .text import let
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
          r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
 SPARK_SEED = 42  # of the xxhash64 function
+PLAN_TEXT = 100_000  # characters kept of a plan's description
 
 
 def _literal(value: list, kind: str) -> Column:
@@ -128,9 +129,9 @@ class ByteBpe:
 
     def _frequent(self, texts: DataFrame, remembered_words: int) -> dict[int, list[int]]:
         """Ids of the most frequent words that are no tokens, by their hash."""
-        known = _Lookup({xxhash.xxh64_intdigest(token, SPARK_SEED): 1 for token in self.ranks}, "int")
+        tokens = texts.sparkSession.createDataFrame([(bytearray(t),) for t in self.ranks], "token binary")
         counted = (texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-                   .where((F.col("n") > 1) & known.bind(lambda find: find(F.xxhash64("word"))).isNull()))
+                   .where("n > 1").join(tokens, F.col("word").cast("binary") == F.col("token"), "left_anti"))
         chosen = cut_lineage(counted.orderBy(F.desc("n"), "word").limit(remembered_words))
         spread = chosen.repartition(texts.sparkSession.sparkContext.defaultParallelism)
         ids = self._merges.bind(lambda rank: let(self._bytes, lambda b: _fold(F.col("word").cast("binary"), b, rank)))
@@ -143,7 +144,10 @@ class ByteBpe:
         have none, and repeated rows are each encoded.
 
         At most ``remembered_words`` words, frequent in about ``sampled_rows``
-        of the rows, are folded beforehand."""
+        of the rows, are folded beforehand. The session's plan descriptions are
+        cut short from here on: with the vocabulary in it, each would take tens
+        of megabytes of the driver's memory."""
+        docs.sparkSession.conf.set("spark.sql.maxPlanStringLength", PLAN_TEXT)
         words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(SPLIT), F.lit(0))
         share = int(1_000_000 * min(1.0, sampled_rows / max(1, docs.count())))
         sample = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share)
