@@ -54,6 +54,49 @@ MART_COLUMN_DOCS = {
 }
 
 
+STAGED_PRICES_DESCRIPTION = ("Monthly price workbook rows, typed: one row per set variant and price month, repeated "
+                             "rows kept. Stored by month of last update.")
+STAGED_PRICES_COLUMN_DOCS = {
+    "brickset_set_id": "Number of the set variant in the workbook.",
+    "set_num": "Set number without variant suffix, as text.",
+    "number_variant": "Variant of the set number.",
+    "set_name": "Name of the set in the workbook.",
+    "release_year": "Year the set was released.",
+    "theme_name": "Theme in the workbook, which may differ from the catalog's.",
+    "theme_group": "Group of related themes.",
+    "sub_theme": "Theme below the theme.",
+    "category": "Kind of product, such as a normal set or gear.",
+    "rating": "Rating by the workbook's users.",
+    "review_count": "Reviews behind the rating.",
+    "packaging_type": "Kind of packaging.",
+    "availability": "Where the set was sold.",
+    "instructions_count": "Number of building instructions.",
+    "tags": "List of tags, as text.",
+    "retail_price_check_pln_url": "Page with current Polish prices.",
+    "us_retail_price_usd": "US retail price in dollars.",
+    "uk_retail_price_gbp": "UK retail price in pounds.",
+    "ca_retail_price_cad": "Canadian retail price in Canadian dollars.",
+    "de_retail_price_eur": "German retail price in euros.",
+    "pl_retail_price_pln": "Polish retail price in zloty.",
+    "price_month_pln": "Polish price in the price month, in zloty.",
+    "set_status": "Status of the set in the workbook.",
+    "retail_price_pln_history_url": "Page with past Polish prices.",
+    "n_pieces": "Number of pieces.",
+    "n_minifigs": "Number of figures.",
+    "n_users_owned_by": "Users who own the set.",
+    "n_users_wanted_by": "Users who want the set.",
+    "min_recommended_age": "Lowest recommended age in years.",
+    "max_recommended_age": "Highest recommended age in years.",
+    "is_released": "Whether the set has been released.",
+    "last_updated_date": "Day (UTC) of the row's last update.",
+    "price_date": "First day of the price month.",
+    **{f"{code}_date_{end}_available": f"{end.capitalize()} day (UTC) on sale in {country}."
+       for code, country in [("us", "the US"), ("uk", "the UK"), ("ca", "Canada"), ("de", "Germany")]
+       for end in ("first", "last")},
+    PRICE_MONTH: "First day of the month of last update; the table is partitioned by it.",
+}
+
+
 def store_staged_prices(spark: SparkSession, staged: DataFrame, location: str, database: str | None = None,
                         table: str = STAGED_PRICES_TABLE, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Store staged prices partitioned by the month of ``last_updated_date``
@@ -63,15 +106,18 @@ def store_staged_prices(spark: SparkSession, staged: DataFrame, location: str, d
     each bucket of a month is one file.
 
     The data is written under a name of its own and takes over ``table`` only
-    when complete, so a failed write leaves the stored table as it was.
+    when complete, so a failed write leaves the stored table as it was. The
+    table and all its columns are stored with descriptions.
     Returns the stored table read back without the helper month column."""
     buckets = max(8, -(-staged.count() // rows_per_bucket))
     version = new_version(location)
     complete = f"{table}_{version[-8:]}"
-    (staged.withColumn(PRICE_MONTH, F.trunc("last_updated_date", "month"))
+    by_month = staged.withColumn(PRICE_MONTH, F.trunc("last_updated_date", "month"))
+    (by_month.select(*[F.col(c).alias(c, metadata={"comment": STAGED_PRICES_COLUMN_DOCS[c]}) for c in by_month.columns])
      .repartition(PRICE_MONTH, F.pmod(F.hash("set_num"), F.lit(buckets)))
      .write.partitionBy(PRICE_MONTH).bucketBy(buckets, "set_num").sortBy("set_num")
      .option("path", version).mode("errorifexists").saveAsTable(qualified(complete, database)))
+    spark.sql(f"COMMENT ON TABLE {qualified(complete, database)} IS {_sql_text(STAGED_PRICES_DESCRIPTION)}")
     release_name(spark, table, database)
     spark.sql(f"ALTER TABLE {qualified(complete, database)} RENAME TO {qualified(table, database)}")
     return read_staged_prices(spark, database, table)

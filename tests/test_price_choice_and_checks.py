@@ -82,3 +82,6 @@ def test_failed_write_keeps_stored_prices(spark, scratch):
     assert read_staged_prices(spark, "kept_test").count() == 1
     store_staged_prices(spark, staged.unionByName(staged), f"{scratch}/sp", "kept_test")
     assert read_staged_prices(spark, "kept_test").count() == 2
+    assert spark.catalog.getTable("kept_test.stage_prices").description
+    columns = spark.catalog.listColumns("kept_test.stage_prices")
+    assert len(columns) == 42 and all(c.description for c in columns)
