@@ -45,28 +45,31 @@ def _base64(value: bytes) -> str:
     return base64.b64encode(value).decode()
 
 
-class _Lookup:
-    """A constant map from 64-bit hashes to values, NULL for what is not in it.
+def _places(hashes: dict[int, int]) -> list[int | None]:
+    """Keys spread over places, at most half of them taken. Every key stands at
+    one of the two places that its 64-bit hash names, so that looking one up
+    reads two places at most."""
+    size = 1 << max(4, (2 * len(hashes)).bit_length())
+    places: list[int | None] = [None] * size
+    for key in hashes:
+        place = hashes[key] & size - 1
+        while key is not None:
+            places[place], key = key, places[place]
+            if key is not None:
+                first, second = hashes[key] & size - 1, hashes[key] >> 32 & size - 1
+                place = second if place == first else first
+    return places
+
 
-    Every entry stands at one of two places that its hash names, at most half
-    of the places being taken, so a lookup reads two places at most."""
+class _Lookup:
+    """A constant map from 64-bit hashes to values, NULL for what is not in it."""
 
     def __init__(self, entries: dict[int, object], kind: str):
-        self.size = 1 << max(4, (2 * len(entries)).bit_length())
-        places: list[int | None] = [None] * self.size
-        for key in entries:
-            place = self._places(key)[0]
-            while key is not None:
-                places[place], key = key, places[place]
-                if key is not None:
-                    first, second = self._places(key)
-                    place = second if place == first else first
+        places = _places({key: key for key in entries})
+        self.size = len(places)
         self.keys = _literal([0 if k is None else k - (k >> 63 << 64) for k in places], "array<bigint>")
         self.values = _literal([None if k is None else entries[k] for k in places], f"array<{kind}>")
 
-    def _places(self, key: int) -> tuple[int, int]:
-        return key & self.size - 1, key >> 32 & self.size - 1
-
     def bind(self, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
         """``body`` of a function that looks a column of hashes up."""
         def find(keys: Column, values: Column, key: Column) -> Column:
@@ -77,39 +80,73 @@ class _Lookup:
             lambda key: let(key, lambda k: find(keys, values, k)))))
 
 
-def _pair_hash(left: int, right: int) -> int:
-    """The xxhash64 of two integer columns."""
-    return xxhash.xxh64_intdigest(struct.pack("<I", right), xxhash.xxh64_intdigest(struct.pack("<I", left), SPARK_SEED))
-
+class _Merges:
+    """The pairs of tokens that make a token, and the fold over them.
+
+    While a word is folded, each of its tokens is one number: the rank of the
+    pair that it starts (all ones for no token), its place in the word and its
+    own id. The smallest number then starts the leftmost pair of the lowest rank.
+    A number of all ones but for its place stands before and after the word, so
+    that every token has neighbours."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.bits = (max(ranks.values()) + 1).bit_length()
+        self.top, self.ids = 63 - self.bits, (1 << self.bits) - 1
+        self.none = self.ids << self.top
+        merged = {ranks[token[:i]] << self.bits | ranks[token[i:]]: rank for token, rank in ranks.items()
+                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+        hashes = {pair: xxhash.xxh64_intdigest(struct.pack("<Q", pair), SPARK_SEED) for pair in merged}
+        places = _places(hashes)
+        self.size = len(places)
+        self.pairs = _literal([-1 if p is None else p << self.bits + 1 | merged[p] for p in places], "array<bigint>")
+        # Single bytes by their own and the next byte's value, 256 for the word's end.
+        single = [ranks[bytes([b])] for b in range(256)]
+        self.bytes = _literal([merged.get(left << self.bits | right, self.ids) << self.top | left
+                               for left in single for right in [*single, self.ids]], "array<bigint>")
 
-def _fold(word: Column, bytes_: Column, rank: Callable[[Column], Column]) -> Column:
-    """Ids of one word of bytes that is no token itself."""
-    def pair(left: Column, right: Column) -> Column:
-        return F.when(left.isNotNull() & right.isNotNull(), rank(F.xxhash64(left, right)))
-
-    def merge(state: Column, _: Column) -> Column:
-        ids, ranks = state["ids"], state["ranks"]
-
-        def at(place: Column, new: Column) -> Column:
-            # One rank per id, of the pair that it starts; the last has none.
-            before, after = F.slice(ranks, 1, F.greatest(place - 2, F.lit(0))), F.slice(ranks, place + 2, F.size(ids))
-            changed = F.array(pair(F.get(ids, place - 2), new), pair(new, F.get(ids, place + 1)))
-            return F.struct(F.concat(F.slice(ids, 1, place - 1), F.array(new), F.slice(ids, place + 2, F.size(ids))).alias("ids"),
-                            F.concat(before, F.when(place > 1, changed).otherwise(F.slice(changed, 2, 1)), after).alias("ranks"))
-
-        # Rank and place in one number, so that the smallest is the leftmost of the lowest.
-        placed = F.transform(ranks, lambda r, i: F.shiftleft(r.cast("long"), 32) + i + 1)
-        return let(F.array_min(placed), lambda lowest: F.when(lowest.isNull(), state).otherwise(
-            let(lowest.bitwiseAND(F.lit(2**32 - 1)).cast("int"),
-                lambda place: at(place, F.shiftright(lowest, 32).cast("int")))))
-
-    # In this character set every byte is the character of the same number.
-    single = let(F.decode(word, "ISO-8859-1"), lambda chars: F.transform(
-        F.sequence(F.lit(1), F.octet_length(word)), lambda i: bytes_[F.ascii(F.substring(chars, i, F.lit(1)))]))
-    return let(single, lambda ids: F.aggregate(
-        F.sequence(F.lit(2), F.octet_length(word)),
-        F.struct(ids.alias("ids"), F.transform(ids, lambda left, i: pair(left, F.get(ids, i + 1))).alias("ranks")),
-        merge, lambda state: state["ids"]))
+    def bind(self, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+        """``body`` of a function that gives the ids of a binary column's word."""
+        return let(self.pairs, lambda pairs: let(self.bytes, lambda table: body(
+            lambda word: self._fold(word, pairs, table))))
+
+    def _rank(self, pairs: Column, left: Column, right: Column) -> Column:
+        """The rank of a pair of ids, where a token's number has it."""
+        def find(pair: Column, hashed: Column) -> Column:
+            first, second = (pairs[h.bitwiseAND(F.lit(self.size - 1))] for h in (hashed, F.shiftrightunsigned(hashed, 32)))
+            return F.when(F.shiftright(first, self.bits + 1) == pair, first).when(
+                F.shiftright(second, self.bits + 1) == pair, second).otherwise(F.lit(self.ids))
+
+        pair = F.shiftleft(left, self.bits).bitwiseOR(right)
+        return F.shiftleft(let(pair, lambda p: let(F.xxhash64(p), lambda h: find(p, h))), self.top)
+
+    def _fold(self, word: Column, pairs: Column, table: Column) -> Column:
+        own = (1 << self.top) - 1  # place and id, without the pair's rank
+
+        def id_of(token: Column) -> Column:
+            return token.bitwiseAND(F.lit(self.ids))
+
+        def merge(tokens: Column, lowest: Column) -> Column:
+            def at(place: Column) -> Column:
+                before, right, after = tokens[place - 2], tokens[place], tokens[place + 1]
+                new = F.shiftright(lowest, self.top)
+                merged = lowest.bitwiseAND(F.lit(own - self.ids)).bitwiseOR(new).bitwiseOR(self._rank(pairs, new, id_of(after)))
+                changed = before.bitwiseAND(F.lit(own)).bitwiseOR(self._rank(pairs, id_of(before), new))
+                others = F.array_remove(F.array_remove(F.array_remove(tokens, before), lowest), right)
+                return F.array_insert(F.array_insert(others, place - 1, merged), place - 1, changed)
+
+            return let(F.array_position(tokens, lowest).cast("int"), at)
+
+        # In this character set every byte is the character of the same number.
+        codes = let(F.decode(word, "ISO-8859-1"), lambda chars: F.transform(
+            F.sequence(F.lit(1), F.octet_length(word)), lambda i: F.ascii(F.substring(chars, i, F.lit(1)))))
+        tokens = let(codes, lambda c: F.transform(c, lambda code, i: table[
+            code * 257 + F.coalesce(F.get(c, i + 1), F.lit(256))].bitwiseOR(F.shiftleft((i + 1).cast("long"), self.bits))))
+        edge = F.lit(self.none | self.ids)
+        end = edge.bitwiseOR(F.shiftleft((F.octet_length(word) + 1).cast("long"), self.bits))
+        return F.aggregate(
+            F.sequence(F.lit(2), F.octet_length(word)), F.concat(F.array(edge), tokens, F.array(end)),
+            lambda state, _: let(F.array_min(state), lambda lowest: F.when(lowest >= self.none, state).otherwise(merge(state, lowest))),
+            lambda state: F.transform(F.slice(state, 2, F.size(state) - 2), lambda token: id_of(token).cast("int")))
 
 
 class ByteBpe:
@@ -118,10 +155,7 @@ class ByteBpe:
     def __init__(self, rank_file: str):
         with open(rank_file, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        pairs = {_pair_hash(self.ranks[token[:i]], self.ranks[token[i:]]): rank for token, rank in self.ranks.items()
-                 for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks}
-        self._merges = _Lookup(pairs, "int")
-        self._bytes = _literal([self.ranks[bytes([b])] for b in range(256)], "array<int>")
+        self._merges = _Merges(self.ranks)
         by_rank = {rank: token for token, rank in self.ranks.items()}
         size = max(by_rank) + 1
         self._tokens = _literal([_base64(by_rank.get(rank, b"")) for rank in range(size)], "array<binary>")
@@ -134,7 +168,7 @@ class ByteBpe:
                    .where("n > 1").join(tokens, F.col("word").cast("binary") == F.col("token"), "left_anti"))
         chosen = cut_lineage(counted.orderBy(F.desc("n"), "word").limit(remembered_words))
         spread = chosen.repartition(texts.sparkSession.sparkContext.defaultParallelism)
-        ids = self._merges.bind(lambda rank: let(self._bytes, lambda b: _fold(F.col("word").cast("binary"), b, rank)))
+        ids = self._merges.bind(lambda fold: fold(F.col("word").cast("binary")))
         return {row["hash"] % 2**64: row["ids"] for row in spread.select(F.xxhash64("word").alias("hash"), ids.alias("ids")).collect()}
 
     def encode(self, docs: DataFrame, text_col: str = "text", remembered_words: int = 60_000,
@@ -153,9 +187,8 @@ class ByteBpe:
         sample = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share)
         known = {xxhash.xxh64_intdigest(token, SPARK_SEED): [rank] for token, rank in self.ranks.items()}
         known.update(self._frequent(sample.select(words.alias("words")), remembered_words))
-        ids = self._merges.bind(lambda rank: let(self._bytes, lambda b: _Lookup(known, "array<int>").bind(
-            lambda find: F.flatten(F.transform(words, lambda w: F.coalesce(
-                find(F.xxhash64(w)), _fold(w.cast("binary"), b, rank)))))))
+        ids = self._merges.bind(lambda fold: _Lookup(known, "array<int>").bind(
+            lambda find: F.flatten(F.transform(words, lambda w: F.coalesce(find(F.xxhash64(w)), fold(w.cast("binary")))))))
         return docs.select(F.struct("*").alias("row"), ids.alias("ids"))
 
     def packed(self, ids: Column) -> Column:
