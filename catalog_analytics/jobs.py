@@ -25,9 +25,10 @@ from .plans import similarity as similarity_plans
 from .plans import staging
 from .plans import themes as theme_plans
 from .plans import trends as trend_plans
+from .plans.changes import snapshot_changes
 from .session import use_utc
 from .sources.snapshots import ensure_database, register_external, scratch_location, write_snapshot
-from .sources.tables import CATALOG_TABLES, RAW_TABLES, RawTables
+from .sources.tables import CATALOG_TABLES, RAW_TABLES, RawTables, read_table
 
 
 PER_PIECE_COLUMNS = ["theme_name", "n_pieces", "lowest_international_retail_price_eur"]
@@ -455,6 +456,12 @@ def cluster_sets_by_profile(spark: SparkSession, root: str) -> DataFrame:
 
 # Trends ----------------------------------------------------------------------
 
+def catalog_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Sets that the next weekly catalog export adds, removes or edits."""
+    use_utc(spark)
+    return snapshot_changes(read_table(spark, root, "catalog_sets"), read_table(spark, root, "catalog_sets_next"), "set_num")
+
+
 def theme_price_trends(spark: SparkSession, root: str) -> DataFrame:
     return trend_plans.theme_price_trends(
         _set_prices(_tables(spark, root), ["theme_name", "release_year", "n_pieces",
