@@ -140,7 +140,7 @@ def evaluate_dag_bottom_up(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     child missing from ``nodes`` counts as a leaf with base 0. A node's value is
     its base plus the sum of ``weight * value`` over its edges, and its depth is
     0 without children, else 1 plus the deepest child. Nodes that can reach a
-    loop never resolve and get NULL value and depth. Returns ``(node, value, depth)``.
+    loop never resolve and get NULL value and depth. Returns ``(node, base, value, depth)``.
     One state table is updated and checkpointed once per level.
     """
     base = nodes.select("node", "base")
@@ -171,4 +171,4 @@ def evaluate_dag_bottom_up(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if now == done:
             break
         done = now
-    return state.select("node", F.col("value").cast("long").alias("value"), F.col("depth").cast("int").alias("depth"))
+    return state.select("node", "base", F.col("value").cast("long").alias("value"), F.col("depth").cast("int").alias("depth"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.casts import utc_text
 from ..functions.keys import base_set_number
 from ..functions.responses import OK
-from ..sources.csv_exports import read_csv_export
+from ..sources.csv_exports import read_csv_export, read_undeclared_export
 from ..sources.snapshots import (append_snapshot, current_location, load_instant, new_version, register_external,
                                  stamp, write_snapshot)
 from ..sources.tables import CATALOG_SCHEMAS, CATALOG_TABLES, PRICE_RECORD_SCHEMA
@@ -61,6 +61,25 @@ def ingest_catalog(spark: SparkSession, source: str, lake: str, tables: list[str
     return reduce(DataFrame.unionByName, reports)
 
 
+def convert_exports(spark: SparkSession, source: str, lake: str, names: list[str],
+                    at: dt.datetime | None = None) -> DataFrame:
+    """Land ``<source>/<name>.csv`` for each name, whose columns nobody declared,
+    as a typed, stamped Parquet snapshot ``<lake>/<name>``. A missing file fails
+    the job. Returns one row per landed column: ``table_name, column_name,
+    column_type, row_count, empty_count``, where NULL and ``''`` are empty."""
+    at = at or load_instant()
+    reports = []
+    for name in names:
+        landed = stamp(read_undeclared_export(spark, _path(source, f"{name}.csv")), "inserted_at", at)
+        stored = spark.read.parquet(write_snapshot(landed, _path(lake, name)))
+        columns = [F.struct(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
+                            F.lit(kind.upper()).alias("column_type"), F.count("*").alias("row_count"),
+                            F.count_if(F.coalesce(F.col(f"`{column}`").cast("string"), F.lit("")) == "").alias("empty_count"))
+                   for column, kind in stored.dtypes]
+        reports.append(stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # Price workbooks -------------------------------------------------------------
 
 def ingest_prices(spark: SparkSession, source: str, lake: str, database: str | None = None,

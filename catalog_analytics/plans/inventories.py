@@ -59,8 +59,8 @@ def expand_nested_inventories(catalog_sets: DataFrame, inventories: DataFrame,
              .select("parent", F.col("set_num").alias("child"), F.col("quantity").cast("long").alias("weight")))
     totals = evaluate_dag_bottom_up(nodes, edges)
     return (catalog_sets.select("set_num")
-            .join(nodes.select(F.col("node").alias("set_num"), F.col("base").alias("direct_parts")), "set_num", "left")
-            .join(totals.select(F.col("node").alias("set_num"), F.col("value").alias("nested_parts"),
+            .join(totals.select(F.col("node").alias("set_num"), F.col("base").alias("direct_parts"),
+                                F.col("value").alias("nested_parts"),
                                 F.col("depth").cast("int").alias("nesting_depth")), "set_num", "left")
             .select("set_num", F.coalesce("direct_parts", F.lit(0)).alias("direct_parts"),
                     "nested_parts", "nesting_depth"))

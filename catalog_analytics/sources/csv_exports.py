@@ -52,11 +52,32 @@ def read_csv_export(spark: SparkSession, path: str, schema: str | T.StructType)
     return raw.select(*cols)
 
 
+def read_undeclared_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headered CSV export of unknown column types, repaired like a
+    declared one. All non-empty values of a column decide its type: BIGINT for
+    whole numbers, BOOLEAN for true and false in any case, DOUBLE for other
+    numbers, else STRING, which keeps empty fields as ``''``."""
+    names = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).columns
+    text = read_csv_export(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    fits = []
+    for i, name in enumerate(names):
+        value = F.when(F.col(f"`{name}`") != "", F.col(f"`{name}`"))
+        tests = {"bigint": value.rlike(r"^[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull(),
+                 "boolean": F.lower(value).isin("true", "false"),
+                 "double": value.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")}
+        fits.append(F.struct(*[F.every(F.when(value.isNotNull(), test)).alias(kind) for kind, test in tests.items()]).alias(f"c{i}"))
+    found = text.agg(*fits).first()
+    return text.select(*[
+        next((F.when(F.col(f"`{name}`") != "", F.col(f"`{name}`").try_cast(kind)).alias(name)
+              for kind in ("bigint", "boolean", "double") if found[i][kind]), F.col(f"`{name}`"))
+        for i, name in enumerate(names)])
+
+
 def csv_to_parquet(spark: SparkSession, source: str, dest: str, schemas: dict[str, str] | None = None,
                    glob: str = "*.csv*") -> dict[str, str]:
     """Convert every CSV export under ``source`` (other suffixes are skipped)
     to a new Parquet version under ``<dest>/<name>``. Known tables use their
-    declared schema; unknown ones have their column types inferred. Returns
+    declared schema; the values of unknown ones decide their types. Returns
     each converted name with its folder. File names are listed on the
     driver; rows never are."""
     schemas = schemas or {}
@@ -71,7 +92,6 @@ def csv_to_parquet(spark: SparkSession, source: str, dest: str, schemas: dict[st
         if name in schemas:
             df = read_csv_export(spark, path, schemas[name])
         else:
-            df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-                  .option("inferSchema", True).csv(path))
+            df = read_undeclared_export(spark, path)
         written[name] = write_snapshot(df, f"{dest.rstrip('/')}/{name}")
     return written

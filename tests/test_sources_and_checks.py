@@ -80,13 +80,14 @@ def test_sample_is_exact_in_size_and_stable(spark):
 def test_unknown_csv_exports_get_inferred_types(spark, scratch):
     from catalog_analytics.sources.csv_exports import csv_to_parquet
     with gzip.open(f"{scratch}/widgets.csv.gz", "wb") as fh:
-        fh.write(b"id,label,weight\n1,a,2.5\n2,b,3.0\n")
+        fh.write(b"id,label,weight,spare,n\n007,a,2.5,True,4\n\n2\n3,,3,false,,extra\n")
     with open(f"{scratch}/notes.txt", "w") as fh:
         fh.write("not a csv")
     written = csv_to_parquet(spark, scratch, f"{scratch}/out", {})
     assert list(written) == ["widgets"]
     df = spark.read.parquet(written["widgets"])
-    assert dict(df.dtypes) == {"id": "int", "label": "string", "weight": "double"}
+    assert dict(df.dtypes) == {"id": "bigint", "label": "string", "weight": "double", "spare": "boolean", "n": "bigint"}
+    assert sorted(map(tuple, df.collect())) == [(2, "", None, None, None), (3, "", 3.0, False, None), (7, "a", 2.5, True, 4)]
 
 
 def test_materialize_as_view_table_or_inline(spark, scratch):
