@@ -14,15 +14,14 @@ sets agree on a minimum with a probability equal to their Jaccard similarity.
   than five standard errors under the threshold go.
 * What is left is confirmed on the full sets, so every link is exact.
 
-Groups need connections, not all pairs, so work stays in proportion to the
-number of documents even where thousands are alike. Documents with equal sets
-are represented by the one with the smallest id. In each bucket, members are
+Groups need connections, not all pairs. Documents with equal sets are
+represented by the one with the smallest id. In each bucket, members are first
 paired with two leaders only, others in most buckets, and a member's most
-similar leaders are confirmed. Members are then compared once more, with further
-leaders and with the member of each of their buckets that has most links: where
-many documents are edits of one text, that is the least edited one. Among
-thousands of edits of one text, of which most pairs lie just under the
-threshold, a few members in a thousand can still miss their only link.
+similar leaders are confirmed. That joins most of what belongs together. Then
+every pair that shares a bucket and is still in two groups is compared, so no
+link between groups is missed. Pairs within a group are never compared. Where
+many documents are edits of one text and most pairs lie just under the threshold,
+this takes the number of those left alone times the number of all.
 """
 
 from __future__ import annotations
@@ -43,7 +42,8 @@ from .worker import keep
 HASHES = 256
 WIDE, NARROW = (32, 4), (32, 8)  # bands and minima in each
 BITS = 2
-NEAREST = 8  # documents that one is compared with on full sets, twice
+NEAREST = 8  # leaders that a document is compared with on full sets before all pairs between groups are
+PAIRS_PER_TASK = 20_000  # compared on full sets
 REMEMBERED_WORDS = 200_000
 BLOCK = 1024  # shingles hashed at once
 
@@ -121,6 +121,24 @@ def _sets(width: int):
     return sets
 
 
+def _links(percent: int):
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = []
+            for name in ("a_shingles", "b_shingles"):
+                column = batch.column(name)
+                sides.append((column.values.to_numpy().view(np.uint64), column.offsets.to_numpy()))
+            (a, a_ends), (b, b_ends) = sides
+            linked = np.zeros(len(batch), bool)
+            for i in range(len(batch)):
+                x, y = a[a_ends[i]:a_ends[i + 1]], b[b_ends[i]:b_ends[i + 1]]
+                common = np.count_nonzero(x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y)
+                linked[i] = 100 * common >= percent * (len(x) + len(y) - common)
+            yield batch.select(["a", "b"]).filter(pa.array(linked))
+
+    return links
+
+
 def estimated_similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity from two packed signatures: the share of positions
     with equal bits, less the agreement that chance gives."""
@@ -142,6 +160,19 @@ def _with(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs (a, b) of documents that share a bucket but no group. A bucket's
+    largest group is on one side only, so its own pairs are never formed."""
+    members = cut_lineage(shared.select("bucket", "id").join(groups.select(F.col("node").alias("id"), "label"), "id"))
+    largest = (members.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket")
+               .agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("n_groups"))
+               .where("n_groups > 1").select("bucket", "largest"))
+    members = members.join(largest, "bucket")
+    others = members.where("label != largest").select("bucket", F.col("id").alias("a"), F.col("label").alias("a_label"))
+    return (others.join(members.withColumnRenamed("id", "b"), "bucket")
+            .where("a_label != label and (label = largest or a > b)").select("a", "b").distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 80, seed: int = 1) -> DataFrame:
     """One row per document: ``id_col``, ``n_shingles``, ``component_id`` (the
@@ -166,7 +197,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "bucket", "id", *[F.col(c).bitwiseXOR(F.col("bucket")).alias(c) for c in ("first", "last")]))
     candidates = counted(shared.select("id").distinct())
     signatures = cut_lineage(distinct.select("id", "signature").join(candidates, "id", "left_semi"))
-    sets = cut_lineage(texts.join(candidates, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"))
+    sets = counted(texts.join(candidates, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"),
+                   F.size("shingles"))
 
     error = np.sqrt(percent / 100 * (1 - percent / 100) / HASHES) / (1 - 0.5 ** BITS)
 
@@ -176,9 +208,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .where(F.col("estimate") >= percent / 100 - 5 * error))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-        union = F.size("a_shingles") + F.size("b_shingles") - common
-        return _with(pairs.select("a", "b"), sets, "shingles").where(100 * common >= percent * union).select("a", "b")
+        pairs = cut_lineage(pairs.select("a", "b"))
+        spread = pairs.repartition(pairs.count() // PAIRS_PER_TASK + 1)
+        return cut_lineage(_with(spread, sets, "shingles").mapInArrow(_links(percent), "a long, b long"))
 
     def nearest(pairs: DataFrame) -> DataFrame:
         by_estimate = Window.partitionBy("a").orderBy(F.desc("estimate"), "b")
@@ -187,14 +219,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = cut_lineage(likely(shared.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b"))
                                .where("a != b").distinct()))
     tried = cut_lineage(nearest(pairs).select("a", "b"))
-    links = cut_lineage(confirmed(tried))
-    degrees = links.groupBy(F.col("b").alias("id")).agg(F.count("*").alias("n_links"))
-    central = shared.join(degrees, "id").groupBy("bucket").agg(F.max_by("id", "n_links").alias("b"))
-    central = likely(shared.join(central, "bucket").select(F.col("id").alias("a"), "b").where("a != b").distinct())
-    untried = pairs.unionByName(central).dropDuplicates(["a", "b"]).join(tried, ["a", "b"], "left_anti")
-    links = links.unionByName(confirmed(cut_lineage(nearest(untried).select("a", "b"))))
-    groups = connected_components(candidates, links, "id", "a", "b")
-    final = groups.select(F.col("node").alias("first_id"), F.col("label").alias("component"))
+    groups = connected_components(candidates, confirmed(tried), "id", "a", "b")
+    apart = _between_groups(shared, groups).join(tried, ["a", "b"], "left_anti")
+    bridges = _with(confirmed(likely(apart)), groups.withColumnRenamed("node", "id"), "label").select("a_label", "b_label")
+    merged = connected_components(bridges.select("a_label"), bridges, "a_label", "a_label", "b_label").toDF("label", "merged")
+    final = groups.join(merged, "label", "left").select(F.col("node").alias("first_id"), F.coalesce("merged", "label").alias("component"))
     return (sketches.join(classes.join(final, "first_id", "left"), "set_key", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.coalesce("component", "first_id", "id").alias("component_id"))
