@@ -7,11 +7,11 @@ those counts follow the lower orders, as in Kneser-Ney smoothing a shorter
 context counts the distinct characters around it.
 
 The models are kept as sorted arrays of n-gram hashes with one log-probability
-per language, and looked up by binary search. Each language keeps at most its
-``max_ngrams`` most frequent trigrams, which bounds what is sent to the tasks.
+per language, and looked up by binary search. Every trigram that occurs is kept,
+so they grow with the variety of the texts, and rare characters are known too.
 The prediction is the language with the lowest cross-entropy per character.
 
-Rejection is calibrated on training texts: per language, the median
+Rejection is calibrated on all training texts: per language, the median
 cross-entropy of its own texts and its 99th percentile say how far a text of
 that language may lie above the median. Short texts are given more room.
 """
@@ -24,10 +24,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.checkpoint import cut_lineage
 from .worker import keep
 
 UNKNOWN = "und"
@@ -38,6 +37,7 @@ BITS = 21  # of a code point
 SLICE_CHARS = 4_000_000
 CONFIDENT_CHARS = 50  # length from which more text adds no confidence
 REACH = 6.0
+LEAST_SPREAD = 0.25  # of cross-entropy; a few texts can be more alike than their language is
 
 
 def _letters() -> np.ndarray:
@@ -161,21 +161,14 @@ def _kneser_ney(counts: pd.DataFrame) -> dict[str, pd.Series]:
     return {"trigrams": trigram, "backoff": weight, "bigrams": bigram, "characters": single}
 
 
-def learn_models(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_ngrams: int = 20_000,
-                 calibration_rows: int = 20_000, seed: int = 0) -> LanguageModels:
+def learn_models(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModels:
     """Learn one model per non-NULL value of ``lang_col``.
 
-    All rows are counted. Limits for rejection come from a random sample of
-    about ``calibration_rows`` rows. At most ``max_ngrams`` trigrams per
-    language reach the driver. Without any labelled text this raises ValueError.
+    All rows are counted, and limits for rejection come from all labelled rows.
+    One count per language and trigram reaches the driver. Without any labelled
+    text this raises ValueError.
     """
-    counts = cut_lineage(count_trigrams(docs, text_col, lang_col))
-    # The frequency every kept trigram reaches, per language.
-    ranked = counts.groupBy("lang", "n").agg(F.count("*").alias("codes"))
-    down = Window.partitionBy("lang").orderBy(F.desc("n"))
-    least = ranked.withColumn("so_far", F.sum("codes").over(down)).where(F.col("so_far") <= max_ngrams) \
-        .groupBy("lang").agg(F.min("n").alias("least"))
-    table = counts.join(least, "lang").where("n >= least").select("lang", "code", "n").toPandas()
+    table = count_trigrams(docs, text_col, lang_col).toPandas()
     if table.empty:
         raise ValueError("no labelled text to learn from")
     languages = sorted(table["lang"].unique())
@@ -199,21 +192,41 @@ def learn_models(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     values[:] = np.where(np.isnan(values), shorter, values)
     codes, values = models.trigrams
     values[:] = np.where(np.isnan(values), models._shorter(codes), values)
-    models.usual = _calibrate(docs, models, text_col, lang_col, calibration_rows, seed)
+    models.usual = _calibrate(docs, models, text_col, lang_col)
     return models
 
 
-def _calibrate(docs: DataFrame, models: LanguageModels, text_col: str, lang_col: str, rows: int, seed: int) -> np.ndarray:
-    labelled = docs.where(F.col(lang_col).isNotNull())
-    share = min(1.0, rows / max(1, labelled.count()))
-    sampled = F.pmod(F.xxhash64(F.lit(seed), text_col), F.lit(1_000_000)) < int(share * 1_000_000)
-    scored = labelled.where(sampled).select(F.col(lang_col).alias("own"), _scorer(models)(text_col).alias("found"))
-    limits = {row["own"]: row["limits"] for row in scored.where("found.language = own").groupBy("own").agg(
-        F.percentile_approx("found.entropy", [0.5, 0.99]).alias("limits")).collect()}
-    return np.array([[limits[lang][0], limits[lang][1] - limits[lang][0]] if lang in limits else [np.inf, 0]
+def _calibrate(docs: DataFrame, models: LanguageModels, text_col: str, lang_col: str) -> np.ndarray:
+    """Per language, the median cross-entropy of its texts and how far nearly
+    all stay above it at most. Texts that another language's model fits better
+    may be labelled wrongly and count only where a language has no others.
+    Without a text with letters there is nothing to accept a text by."""
+    scored = docs.where(F.col(lang_col).isNotNull()).select(
+        F.col(lang_col).alias("own"), _own_scorer(models)(text_col, lang_col).alias("found")).where("found.entropy is not null")
+    percentiles = [F.percentile_approx(entropy, [0.5, 0.99]) for entropy in (
+        F.when(F.col("found.fits"), F.col("found.entropy")), F.col("found.entropy"))]
+    limits = {row["own"]: row["limits"] for row in scored.groupBy("own").agg(F.coalesce(*percentiles).alias("limits")).collect()}
+    return np.array([[limits[lang][0], max(limits[lang][1] - limits[lang][0], LEAST_SPREAD)] if lang in limits else [-np.inf, 0]
                      for lang in models.languages])
 
 
+def _own_scorer(models: LanguageModels):
+    """Text and its label to (entropy, fits): the cross-entropy in the label's
+    model, NULL for a text without letters, and whether no other's is lower."""
+    def score(texts: pd.Series, labels: pd.Series) -> pd.DataFrame:
+        values, own = texts.fillna("").tolist(), np.searchsorted(models.languages, labels.to_numpy(str))
+        own = np.minimum(own, len(models.languages) - 1)
+        parts = [pd.DataFrame({"entropy": [], "fits": []}).astype({"entropy": float, "fits": bool})]
+        for a, b in _slices(values):
+            entropy, sizes = models.cross_entropy(values[a:b])
+            found = entropy[np.arange(b - a), own[a:b]]
+            parts.append(pd.DataFrame({"entropy": np.where(sizes <= 2, np.nan, found), "fits": found <= entropy.min(axis=1)}))
+        return pd.concat(parts)
+
+    score.__annotations__ = {"texts": pd.Series, "labels": pd.Series, "return": pd.DataFrame}
+    return F.pandas_udf(score, "entropy double, fits boolean")
+
+
 def _scorer(models: LanguageModels):
     """Text to (language, score, entropy, rejected)."""
     def score(texts: pd.Series) -> pd.DataFrame:

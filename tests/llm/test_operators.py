@@ -178,6 +178,16 @@ def test_languages_of_held_out_sentences(spark, odd):
         learn_models(docs.where("lang is null"))
 
 
+def test_languages_keep_rare_trigrams_and_accept_what_few_texts_show(spark):
+    han = "".join(chr(0x4E00 + i * 7919 % 20_000) for i in range(20_000))
+    rare = "kissa istuu matolla ja katsoo lintuja jotka laulavat vanhassa puussa talon lähellä"
+    docs = documents(spark, [(1, han, "zh", None), (2, han[::-1], "zh", None), (3, rare, "fi", None), (4, rare, "fi", None)])
+    models = learn_models(docs)
+    assert models.languages == ["fi", "zh"] and len(models.trigrams[0]) > 40_000 and len(models.characters[0]) > 20_000
+    tests = documents(spark, [(1, "kissa katsoo lintuja ja istuu puussa talon lähellä", None, None), (2, "Привет мир как дела", None, None)])
+    assert [r.doc_id for r in keep_identified(tests, models).collect()] == [1]
+
+
 def test_repeated_and_edited_lines_go(spark, odd, empty):
     line = "one two three four five six seven eight nine ten eleven"
     rows = [(1, f"{line}\nshort line\nkept only here by the first text", None, None),
