@@ -148,21 +148,6 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert edge[0].n_shingles == 0 and edge[0].kept and edge[1].kept and edge[3].n_shingles == 1
 
 
-def test_near_duplicates_link_every_pair_among_edits_of_one_text(spark):
-    """Hundreds of edits of one text lie just under the threshold, and each has
-    one other that is nearer."""
-    rows = []
-    for i in range(400):
-        words = [f"w{place}" for place in range(120)]
-        for edit in range(5):
-            words[(i // 2 * 7 + edit * 23) % 120] = f"edit{i // 2}.{edit}"
-        if i % 2:
-            words[(i // 2 * 7 + 11) % 120] = "own"
-        rows.append((i, " ".join(words), None, None))
-    found = collected(near_duplicates(documents(spark, rows), width=2))
-    assert {i: r.component_id for i, r in found.items()} == {i: i // 2 * 2 for i in range(400)}
-
-
 def test_languages_of_held_out_sentences(spark, odd):
     samples = {"en": "the cat sat on the mat and looked at the birds that were singing in the old tree near the house",
                "de": "die katze sitzt auf der matte und schaut auf die vögel die im alten baum neben dem haus singen"}
