@@ -1,9 +1,9 @@
 """Removal of lines that repeat across a corpus, with small edits.
 
 A line of at least ``MIN_WORDS`` words goes when an earlier line has the same
-words. A line of at least ``MIN_EDITED_WORDS`` also goes when an earlier one
-differs by one word put in, left out or replaced. Lines are in the order of
-their document's id and their place in it; the earliest stays.
+words, or differs by one word put in, left out or replaced and is as long at
+least. Lines are in the order of their document's id and their place in it; the
+earliest stays.
 
 Edited lines meet through their deletion neighbourhood. Every line emits hashed
 keys of all its variants with one word left out, and of itself:
@@ -30,7 +30,6 @@ from .joins import counted
 from .text import let, words
 
 MIN_WORDS = 5
-MIN_EDITED_WORDS = 10
 REPLACED, WHOLE, SHORTENED = 0, 1, 2
 
 
@@ -43,7 +42,7 @@ def _halves(tokens: Column) -> Column:
         half = F.floor(shorter / 2).cast("int")
         keys += [F.xxhash64(shorter, F.lit("first"), F.slice(tokens, 1, half)),
                  F.xxhash64(shorter, F.lit("last"), F.slice(tokens, size - (shorter - half) + 1, shorter - half))]
-    return F.when(size >= MIN_EDITED_WORDS - 1, F.array(*keys))
+    return F.array(*keys)
 
 
 def _variants(tokens: Column) -> Column:
@@ -90,7 +89,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copies = (lines.select("at", "h1", "h2").join(first.select("h1", "h2", F.col("at").alias("first")), ["h1", "h2"])
               .where("at != first").select("at"))
 
-    halves = first.where("halves is not null").select("at", "h1", F.explode("halves").alias("half"))
+    halves = first.select("at", "h1", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high").select("half")
     wanted = counted(_by_document(halves.join(shared, "half").select("at")).toDF("of_id", "of_version", "wanted"), F.size("wanted"))
     same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version"))
@@ -107,8 +106,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
              .where("earlier < at").select("at", "earlier").distinct())
     edited = (pairs.join(candidates, "at")
               .join(candidates.select(F.col("at").alias("earlier"), F.col("tokens").alias("earlier_tokens")), "earlier")
-              .where((F.greatest(F.size("tokens"), F.size("earlier_tokens")) >= MIN_EDITED_WORDS)
-                     & _one_edit_apart(F.col("tokens"), F.col("earlier_tokens"))).select("at"))
+              .where(_one_edit_apart(F.col("tokens"), F.col("earlier_tokens"))).select("at"))
     return _by_document(copies.unionByName(edited))
 
 

@@ -182,6 +182,8 @@ def test_repeated_and_edited_lines_go(spark, odd, empty):
     found = {r.doc_id: r for r in drop_repeated_lines(documents(spark, rows)).select("row.*", "n_removed").collect()}
     assert found[1].text == rows[0][1] and found[2].text == "short line" and found[4].text == ""
     assert found[3].text == line.replace("two", "2").replace("ten", "10") and found[3].n_removed == 1
+    short = documents(spark, [(1, "read more about our news", None, None), (2, "read more about the news\nread more", None, None)])
+    assert {r.text for r in drop_repeated_lines(short).select("row.text").collect()} == {"read more about our news", "read more"}
     assert drop_repeated_lines(odd).count() == odd.count() and drop_repeated_lines(empty).count() == 0
 
 
