@@ -64,20 +64,27 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     to ``max_copies``), ``taken`` (``size * copies``) and ``source``.
 
     The same documents and seed give the same plan, however they are
-    partitioned. Rows equal in id, source and size are one document. NULL texts
+    partitioned. Rows equal in id, source and text are one document. NULL texts
     have size 0; a NULL source is a source of its own.
     """
+    return _versioned_plan(docs, id_col, text_col, source_col, weights, max_copies, seed).drop("version")
+
+
+def _versioned_plan(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: tuple[float, ...] = WEIGHTS,
+                    max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
+    """``mix_plan`` with ``version``, a hash of the text that tells apart rows
+    that share an id."""
     sized = cut_lineage(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("version"),
         F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long").alias("size")).distinct())
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_copies)
-    blocks = cut_lineage(sized.repartitionByRange("source", "size", "id").withColumn("block", F.spark_partition_id()))
+    blocks = cut_lineage(sized.repartitionByRange("source", "size", "id", "version").withColumn("block", F.spark_partition_id()))
     along = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bases = (blocks.groupBy("source", "block").agg(F.count("*").alias("rows"))
              .withColumn("base", F.coalesce(F.sum("rows").over(along), F.lit(0)))
              .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
              .select(F.col("source").alias("base_source"), F.col("block").alias("base_block"), "base", "source_size", "target"))
-    within = Window.partitionBy("block", "source").orderBy("size", "id")
+    within = Window.partitionBy("block", "source").orderBy("size", "id", "version")
     place = F.col("base") + F.row_number().over(within)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
     offset = _offset(F.col("source"), seed)
@@ -85,17 +92,16 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     return (blocks.join(bases, (F.col("block") == F.col("base_block")) & F.col("source").eqNullSafe(F.col("base_source")))
             .withColumn("copies", copies.cast("int"))
             .select(F.col("id").alias(id_col), "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken"), "source"))
+                    (F.col("size") * F.col("copies")).alias("taken"), "source", "version"))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mixed corpus: ``docs`` with every row as often as ``mix_plan`` takes
-    it, all columns kept. Rows equal in id, source and size are taken as one."""
-    plan = mix_plan(docs, id_col, text_col, source_col, **options)
-    plan = plan.where("copies > 0").select(F.struct(F.col(id_col), F.col("source"), F.col("size")).alias("taken_key"), "copies")
-    size = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long")
+    it, all columns kept. Rows equal in id, source and text are taken as one."""
+    plan = _versioned_plan(docs, id_col, text_col, source_col, **options)
+    plan = plan.where("copies > 0").select(F.struct(F.col(id_col), F.col("source"), F.col("version")).alias("taken_key"), "copies")
     rows = docs.select(F.struct("*").alias("row"), F.struct(
-        F.col(id_col), F.col(source_col).alias("source"), size.alias("size")).alias("key")).dropDuplicates(["key"])
+        F.col(id_col), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("version")).alias("key")).dropDuplicates(["key"])
     # The keys are never NULL themselves, and NULLs inside them are equal.
     return (rows.join(plan, F.col("key") == F.col("taken_key"))
             .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))

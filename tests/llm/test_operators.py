@@ -86,6 +86,8 @@ def test_mixing_meets_targets_and_reruns_agree(spark, odd, empty):
     assert all(abs(r.taken - r.target) <= 20 for r in sums.values()) and max(r.copies for r in sums.values()) == 3
     assert plan.exceptAll(mix_plan(docs.repartition(7))).count() == 0
     assert mix(docs).count() == plan.agg(F.sum("copies")).first()[0] and mix(docs).columns == docs.columns
+    unnamed = documents(spark, [(None, text, None, "a") for text in ("one two", "three four", "three four")])
+    assert mix_plan(unnamed).count() == 2 and {r.text for r in mix(unnamed).collect()} == {"one two", "three four"}
     assert mix_plan(odd).count() == len(TEXTS) + 1 and mix(empty).count() == 0
 
 
