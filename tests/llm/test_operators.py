@@ -23,6 +23,7 @@ from catalog_analytics.llm.quality import judge_quality
 from catalog_analytics.llm.search import build_index, search
 from catalog_analytics.llm.token_files import read_token_files, write_token_files
 from catalog_analytics.llm.warc import read_archive, write_archive
+from corpus_pipeline import drop_near_duplicates
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG = " ".join(f"w{i % 700}" for i in range(20_000))
@@ -146,6 +147,7 @@ def test_near_duplicates_equal_brute_force(spark, odd):
                     group[a] = group[b] = min(group[a], group[b])
     found = collected(near_duplicates(documents(spark, rows), width=2))
     assert {i: r.component_id for i, r in found.items()} == group
+    assert drop_near_duplicates(spark, odd, "").where("doc_id is null").count() == 1
     edge = collected(near_duplicates(odd))
     assert edge[0].n_shingles == 0 and edge[0].kept and edge[1].kept and edge[3].n_shingles == 1
 
