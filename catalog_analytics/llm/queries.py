@@ -24,6 +24,7 @@ from .mixing import mix_plan
 from .near_duplicates import near_duplicates
 from .quality import judge_quality
 from .search import build_index, search
+from .secrets import KNOWN, find_secrets
 from .token_files import read_token_files, write_token_files
 from .warc import read_archive, write_archive
 
@@ -98,3 +99,14 @@ def web_archive(spark: SparkSession, root: str) -> DataFrame:
     folder = scratch_location(spark, "archive")
     write_archive(read_table(spark, root, "pages"), folder)
     return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: how many of each known form, a digest of
+    their places, and the places of all, as ``kind:start:end``."""
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
+    counts = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN]
+    return found.select("row.doc_id", *counts, F.sha2(listed(F.col("known")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
