@@ -1,22 +1,25 @@
 """The corpus operators applied to the stored tables.
 
-Every function takes ``(spark, root)``, where ``root`` holds ``documents.parquet``
-and ``pages.parquet``, reads its whole table and returns one row per document,
-page or search result. Files that an operator writes go to a fresh folder in
+Every function takes ``(spark, root)``, where ``root`` holds ``documents.parquet``,
+``pages.parquet`` and ``embeddings.parquet``, reads its whole table and returns one
+row per document, page, vector or search result. Files that an operator writes go to a fresh folder in
 the shared folder named by ``spark.checkpoint.dir``. Vocabularies are read from
 the folder in the environment variable ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.checkpoint import cut_lineage
 from ..sources.snapshots import scratch_location
 from ..sources.tables import read_table
 from .byte_bpe import ByteBpe
+from .joins import counted
 from .language import identify_languages, learn_models
 from .licenses import scan_licenses
 from .line_dedup import drop_repeated_lines
@@ -26,6 +29,7 @@ from .quality import judge_quality
 from .search import build_index, search
 from .secrets import KNOWN, find_secrets
 from .token_files import read_token_files, write_token_files
+from .vector_codes import compress
 from .warc import read_archive, write_archive
 
 HELD_OUT = "crc32(cast({} as string)) % 5 = 0"
@@ -110,3 +114,15 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     found = find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
     counts = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN]
     return found.select("row.doc_id", *counts, F.sha2(listed(F.col("known")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code in hexadecimal, its error and that of all vectors
+    with its label, and a digest of the codebooks."""
+    found = compress(read_table(spark, root, "embeddings").select("vec_id", "label", "embedding"))
+    components = ",".join(str(n) for book in found.codebooks for n in book.ravel().tolist())
+    codes = cut_lineage(found.vectors.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error"))
+    by_label = counted(codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"))
