@@ -28,6 +28,7 @@ from .near_duplicates import near_duplicates
 from .quality import judge_quality
 from .search import build_index, search
 from .secrets import KNOWN, find_secrets
+from .token_alignment import align_tokenizers
 from .token_files import read_token_files, write_token_files
 from .vector_codes import compress
 from .warc import read_archive, write_archive
@@ -126,3 +127,12 @@ def vector_codes(spark: SparkSession, root: str) -> DataFrame:
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", "code", "error", "label_error",
         F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, with a
+    digest of their groups."""
+    found = align_tokenizers(read_table(spark, root, "documents").select("doc_id", "text"),
+                             vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    return found.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
