@@ -112,9 +112,11 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number(kind):
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     found = find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN]
-    return found.select("row.doc_id", *counts, F.sha2(listed(F.col("known")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("row.doc_id", *map(number, KNOWN), F.sha2(listed(F.col("known")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
 def vector_codes(spark: SparkSession, root: str) -> DataFrame:
