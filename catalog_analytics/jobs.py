@@ -20,6 +20,7 @@ from .plans import models as model_plans
 from .plans import parts as part_plans
 from .plans import quality as quality_plans
 from .plans import prices as price_plans
+from .plans import publish as publish_plans
 from .plans import reviews as review_plans
 from .plans import similarity as similarity_plans
 from .plans import staging
@@ -28,7 +29,7 @@ from .plans import trends as trend_plans
 from .plans.changes import snapshot_changes
 from .session import use_utc
 from .sources.snapshots import ensure_database, register_external, scratch_location, write_snapshot
-from .sources.tables import CATALOG_TABLES, RAW_TABLES, RawTables, read_table
+from .sources.tables import CATALOG_TABLES, RAW_TABLES, RawTables, read_table, table_path
 
 
 PER_PIECE_COLUMNS = ["theme_name", "n_pieces", "lowest_international_retail_price_eur"]
@@ -420,6 +421,13 @@ def persist_column_docs(spark: SparkSession, root: str) -> DataFrame:
                                     build_plans.MART_COLUMN_DOCS, database)
 
 
+def publish_documented_models(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    warehouse, database = _warehouse(spark, "documented-models")
+    raw_paths = {name: table_path(root, name) for name in RAW_TABLES}
+    return publish_plans.publish_documented_models(spark, raw_paths, warehouse, database)
+
+
 # Similarity ------------------------------------------------------------------
 
 def similar_sets_minhash(spark: SparkSession, root: str) -> DataFrame:

@@ -11,11 +11,14 @@ checks pass, so a failed build leaves the previous mart in place.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import NOT_NULL, UNIQUE, Check
-from ..sources.snapshots import ensure_database, new_version, qualified, register_external, release_name, write_snapshot
+from ..sources.snapshots import (ensure_database, new_version, qualified, register_external, release_name, sql_text, table_detail,
+                                 write_snapshot)
 from . import mart as mart_plans
 from . import prices as price_plans
 from . import reviews as review_plans
@@ -97,29 +100,49 @@ STAGED_PRICES_COLUMN_DOCS = {
 }
 
 
+@contextmanager
+def _partitions_from_folders(spark: SparkSession):
+    """Tables created meanwhile find their partitions in their folder, not in
+    the catalog, so that one change of the location replaces all of them."""
+    setting = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def store_staged_prices(spark: SparkSession, staged: DataFrame, location: str, database: str | None = None,
                         table: str = STAGED_PRICES_TABLE, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Store staged prices partitioned by the month of ``last_updated_date``
     (NULL dates in their own partition) and bucketed and sorted by
     ``set_num`` within each partition. The number of buckets follows the
-    number of rows, and rows are spread over tasks by month and bucket, so
-    each bucket of a month is one file.
+    number of rows when the table is made and then stays. Rows are spread over
+    tasks by month and bucket, so each bucket of a month is one file.
 
-    The data is written under a name of its own and takes over ``table`` only
-    when complete, so a failed write leaves the stored table as it was. The
+    The data is written under a name of its own. When it is complete, ``table``
+    is pointed at it in one catalog update, so readers find the old rows or the
+    new ones at any time, also after a failed write. The
     table and all its columns are stored with descriptions.
     Returns the stored table read back without the helper month column."""
-    buckets = max(8, -(-staged.count() // rows_per_bucket))
+    kept_buckets = table_detail(spark, table, "Num Buckets", database)
+    buckets = int(kept_buckets or max(8, -(-staged.count() // rows_per_bucket)))
     version = new_version(location)
     complete = f"{table}_{version[-8:]}"
     by_month = staged.withColumn(PRICE_MONTH, F.trunc("last_updated_date", "month"))
-    (by_month.select(*[F.col(c).alias(c, metadata={"comment": STAGED_PRICES_COLUMN_DOCS[c]}) for c in by_month.columns])
-     .repartition(PRICE_MONTH, F.pmod(F.hash("set_num"), F.lit(buckets)))
-     .write.partitionBy(PRICE_MONTH).bucketBy(buckets, "set_num").sortBy("set_num")
-     .option("path", version).mode("errorifexists").saveAsTable(qualified(complete, database)))
-    spark.sql(f"COMMENT ON TABLE {qualified(complete, database)} IS {_sql_text(STAGED_PRICES_DESCRIPTION)}")
-    release_name(spark, table, database)
-    spark.sql(f"ALTER TABLE {qualified(complete, database)} RENAME TO {qualified(table, database)}")
+    with _partitions_from_folders(spark):
+        (by_month.select(*[F.col(c).alias(c, metadata={"comment": STAGED_PRICES_COLUMN_DOCS[c]}) for c in by_month.columns])
+         .repartition(PRICE_MONTH, F.pmod(F.hash("set_num"), F.lit(buckets)))
+         .write.partitionBy(PRICE_MONTH).bucketBy(buckets, "set_num").sortBy("set_num")
+         .option("path", version).mode("errorifexists").saveAsTable(qualified(complete, database)))
+    spark.sql(f"COMMENT ON TABLE {qualified(complete, database)} IS {sql_text(STAGED_PRICES_DESCRIPTION)}")
+    if kept_buckets and spark.table(qualified(table, database)).dtypes == spark.table(qualified(complete, database)).dtypes:
+        spark.sql(f"ALTER TABLE {qualified(table, database)} SET LOCATION {sql_text(version)}")
+        release_name(spark, complete, database)
+    else:
+        release_name(spark, table, database)
+        spark.sql(f"ALTER TABLE {qualified(complete, database)} RENAME TO {qualified(table, database)}")
     return read_staged_prices(spark, database, table)
 
 
@@ -142,21 +165,17 @@ def persist_docs(spark: SparkSession, table: str, description: str, column_docs:
     columns; report every table column and every described name with
     ``in_table`` and the description read back from the catalog."""
     name = qualified(table, database)
-    spark.sql(f"COMMENT ON TABLE {name} IS {_sql_text(description)}")
+    spark.sql(f"COMMENT ON TABLE {name} IS {sql_text(description)}")
     columns = [c.name for c in spark.catalog.listColumns(name.replace("`", ""))]
     for col, text in column_docs.items():
         if col in columns:
-            spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{col}` COMMENT {_sql_text(text)}")
+            spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{col}` COMMENT {sql_text(text)}")
     stored = {c.name: c.description for c in spark.catalog.listColumns(name.replace("`", ""))}
     rows = [(c, True, stored.get(c)) for c in columns]
     rows += [(c, False, None) for c in column_docs if c not in stored]
     return spark.createDataFrame(rows, "column_name STRING, in_table BOOLEAN, comment STRING")
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _check(models: dict[str, DataFrame], checks: list[Check], failures: str | None = None) -> None:
     run_checks(models, checks, failures, fail=True)
 

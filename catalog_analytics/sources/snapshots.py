@@ -85,14 +85,34 @@ def register_external(spark: SparkSession, table: str, path: str, database: str
     spark.sql(f"REFRESH TABLE {name}")
 
 
-def current_location(spark: SparkSession, table: str, database: str | None = None) -> str | None:
-    """The storage folder a registered table points at, if it is registered."""
+def table_detail(spark: SparkSession, table: str, detail: str, database: str | None = None) -> str | None:
+    """A detail of a registered table, such as ``Location`` or ``Num Buckets``,
+    as its description names it; NULL when there is no such table or detail."""
     if _existing(spark, table, database) is None:
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(table, database)}").where("col_name = 'Location'").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(table, database)}").where(F.col("col_name") == detail).collect()
     return rows[0].data_type if rows else None
 
 
+def current_location(spark: SparkSession, table: str, database: str | None = None) -> str | None:
+    """The storage folder a registered table points at, if it is registered."""
+    return table_detail(spark, table, "Location", database)
+
+
+def sql_text(text: str) -> str:
+    """``text`` as a literal in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def publish_view(spark: SparkSession, view: str, query: str, description: str, column_docs: dict[str, str],
+                 database: str | None = None) -> None:
+    """Store ``query`` as a permanent view, in place of one of this name, with
+    descriptions of the view and of its columns, which ``column_docs`` names in
+    the query's order."""
+    columns = ", ".join(f"`{name}` COMMENT {sql_text(text)}" for name, text in column_docs.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(view, database)} ({columns}) COMMENT {sql_text(description)} AS {query}")
+
+
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's output, inside the shared checkpoint folder
     the cluster names in ``spark.checkpoint.dir``."""

@@ -66,5 +66,10 @@ def test_month_filter_reads_one_partition(spark, data_dir, scratch):
     one = spark.table("month_test.stage_prices").where(F.col(PRICE_MONTH) == F.lit(month))
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(price_month" in plan
-    assert len(one.inputFiles()) >= 1
-    assert all(f"price_month={month}" in f for f in one.inputFiles())
+    rows = one.select(F.input_file_name()).distinct()
+    assert all(f"price_month={month}" in r[0] for r in rows.collect())
+    # The scan itself opened no other partition's files.
+    one.collect()
+    scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numPartitions").value() == 1
+    assert scan.metrics().apply("numFiles").value() == rows.count() >= 1
