@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import build as build_plans
+from .plans import drift as drift_plans
 from .plans import fetches as fetch_plans
 from .plans import ingest as ingest_plans
 from .plans import inventories as inventory_plans
@@ -115,6 +116,11 @@ def cheapest_country_per_set(spark: SparkSession, root: str) -> DataFrame:
         _set_prices(_tables(spark, root), list(price_plans.COUNTRY_EUR_COLUMNS.values())))
 
 
+def price_match_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return price_plans.price_match_audit(t.catalog_sets, _set_prices(t, ["set_name", "release_year"]))
+
+
 def availability_spans(spark: SparkSession, root: str) -> DataFrame:
     return price_plans.availability_spans(_set_prices(_tables(spark, root), price_plans.AVAILABILITY_COLUMNS))
 
@@ -212,6 +218,10 @@ def fetch_success_rates(spark: SparkSession, root: str) -> DataFrame:
     return fetch_plans.fetch_success_rates(t.review_responses, t.page_responses)
 
 
+def response_field_drift(spark: SparkSession, root: str) -> DataFrame:
+    return drift_plans.response_field_drift(_tables(spark, root).review_responses)
+
+
 def plan_crawl_requests(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return fetch_plans.plan_crawl_requests(t.catalog_sets, t.review_responses, t.page_responses)
@@ -303,6 +313,16 @@ def part_print_roots(spark: SparkSession, root: str) -> DataFrame:
     return part_plans.part_print_roots(_tables(spark, root).part_relationships)
 
 
+def buildable_sets_from_collection(spark: SparkSession, root: str, owned: list[str] | None = None) -> DataFrame:
+    """What a collection builds of each set; ``owned`` lists its set numbers,
+    every set of 2023 if not given."""
+    t = _tables(spark, root)
+    sets = t.catalog_sets
+    collection = sets.where("year = 2023") if owned is None else spark.createDataFrame([(s,) for s in owned], "set_num string")
+    groups = part_plans.part_alternate_groups(t.parts, t.part_relationships)
+    return part_plans.buildable_sets(collection, sets, t.inventories, t.inventory_parts, groups)
+
+
 # Data checks and profiling ---------------------------------------------------
 
 def staged_models(t: RawTables) -> dict[str, DataFrame]:
@@ -487,3 +507,7 @@ def theme_review_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def set_price_history(spark: SparkSession, root: str) -> DataFrame:
     return trend_plans.set_price_history(staging.stage_prices(_tables(spark, root).price_records))
+
+
+def set_price_periods(spark: SparkSession, root: str) -> DataFrame:
+    return trend_plans.set_price_periods(staging.stage_prices(_tables(spark, root).price_records))

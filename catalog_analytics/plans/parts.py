@@ -1,4 +1,5 @@
-"""Part relationships: interchangeable-part groups and print roots."""
+"""Part relationships: interchangeable-part groups, print roots, and which sets
+a collection of parts can build."""
 
 from __future__ import annotations
 
@@ -6,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components, follow_to_root
+from .inventories import current_lines
 
 # Relationship types that make two parts interchangeable: alternate and mold variant.
 INTERCHANGEABLE = ["A", "M"]
@@ -33,3 +35,39 @@ def part_print_roots(part_relationships: DataFrame) -> DataFrame:
     walked = follow_to_root(parent)
     return walked.select(F.col("node").alias("part_num"), F.col("root").alias("root_part_num"),
                          F.col("hops").cast("int").alias("hops"))
+
+
+def buildable_sets(owned: DataFrame, catalog_sets: DataFrame, inventories: DataFrame, inventory_parts: DataFrame,
+                   part_groups: DataFrame) -> DataFrame:
+    """How much of each catalog set the parts of all ``owned`` sets would build.
+
+    ``owned`` holds set numbers, each owned once; ``part_groups`` is the result
+    of ``part_alternate_groups``. Parts of one group in one color form a *lot*
+    and replace each other; any other part is a lot of its own. Spares count as
+    supply, but no set needs them. Every set is judged alone, as if nothing else
+    were built. Sets that are owned or need no parts are left out.
+
+    Lines are summed per set and part before groups are looked up, and per set
+    and lot before they meet the supply, so a part on a tenth of all lines
+    does not slow the joins.
+    """
+    owned = owned.select("set_num").distinct()
+    groups = part_groups.where("group_size > 1").select("part_num", "group_id")
+
+    def by_lot(quantities: DataFrame, *keys: str) -> DataFrame:
+        per_part = quantities.groupBy(*keys, "part_num", "color_id").agg(F.sum("quantity").alias("quantity"))
+        return (per_part.join(groups, "part_num", "left")
+                .groupBy(*keys, F.coalesce("group_id", "part_num").alias("lot"), "color_id")
+                .agg(F.sum("quantity").alias("quantity")))
+
+    lines = current_lines(inventories, inventory_parts)
+    supply = by_lot(lines.join(owned, "set_num", "left_semi")).withColumnRenamed("quantity", "supply")
+    wanted = catalog_sets.select("set_num").join(owned, "set_num", "left_anti")
+    needs = by_lot(lines.where(~F.col("spare")).join(wanted, "set_num", "left_semi"), "set_num")
+    have = F.coalesce("supply", F.lit(0))
+    return (needs.join(supply, ["lot", "color_id"], "left")
+            .groupBy("set_num")
+            .agg(F.sum("quantity").alias("needed_pieces"), F.sum(F.least("quantity", have)).alias("available_pieces"),
+                 F.count_if(have < F.col("quantity")).cast("int").alias("missing_lots"))
+            .where("needed_pieces > 0")
+            .withColumn("coverage", F.col("available_pieces") / F.col("needed_pieces")))

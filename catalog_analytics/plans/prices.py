@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ..operators.quantiles import approx_quantiles
 
 from ..functions.casts import text_to_double
+from ..functions.keys import base_set_number
 from ..functions.money import highest_price, lowest_price, to_eur, to_eur_by_code
+from ..operators.edit_distance import close_texts
 from ..operators.selection import asc, desc, first_per_key, rank_within_groups
 from .staging import STAGED_PRICE_COLUMNS
 
@@ -243,3 +245,34 @@ def offer_price_drift(offers: DataFrame, set_prices: DataFrame) -> DataFrame:
             .withColumn("drift_ratio",
                         F.when(F.col("list_price_eur") != 0,
                                F.col("offer_price_eur") / F.col("list_price_eur") - 1)))
+
+
+def _comparable_name(name: str):
+    """A set's name without differences in case and spaces."""
+    return F.trim(F.regexp_replace(F.lower(name), " +", " "))
+
+
+def price_match_audit(catalog_sets: DataFrame, set_prices: DataFrame, edits: int = 2) -> DataFrame:
+    """Whether the price row that each catalog set gets is about this set.
+
+    A set gets the price row of its number before the first hyphen, which can
+    be another product's: all figures share the number ``fig``. A row fits when
+    its release year equals the set's and its name is at most ``edits`` edits
+    away. For sets with an unfitting row, ``better_set_num`` is the row that
+    fits best, ties to the smaller number, NULL when none does. Sets without a
+    price row are left out.
+    """
+    sets = catalog_sets.select("set_num", F.col("year").alias("release_year"), _comparable_name("name").alias("text"),
+                               base_set_number("set_num").alias("price_set_num"))
+    prices = set_prices.select("set_num", "release_year", _comparable_name("set_name").alias("other_text"))
+    given = prices.select(F.col("set_num").alias("price_set_num"), F.col("release_year").alias("price_year"), "other_text")
+    matched = (sets.join(given, "price_set_num")
+               .withColumn("name_distance", F.levenshtein("text", "other_text"))
+               .withColumn("fits", F.coalesce((F.col("release_year") == F.col("price_year")) & (F.col("name_distance") <= edits), F.lit(False))))
+    # Rows with one name and year fit equally well, so the smallest number stands for all.
+    names = prices.groupBy("release_year", "other_text").agg(F.min("set_num").alias("better"))
+    best = (close_texts(matched.where(~F.col("fits")), names, ["release_year"], edits)
+            .groupBy("release_year", "text").agg(F.min(F.struct("distance", "better")).alias("best")))
+    return (matched.join(best, ["release_year", "text"], "left")
+            .select("set_num", "price_set_num", "name_distance", "fits",
+                    F.when(~F.col("fits"), F.col("best.better")).alias("better_set_num")))

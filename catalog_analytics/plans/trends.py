@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import to_eur
@@ -60,3 +60,27 @@ def set_price_history(staged_prices: DataFrame) -> DataFrame:
     return (staged_prices.select("brickset_set_id", "set_num", "price_date", points.alias("p"))
             .select("brickset_set_id", "set_num", "price_date", "p.*")
             .where(F.col("local_price").isNotNull()))
+
+
+def set_price_periods(staged: DataFrame) -> DataFrame:
+    """Price history of every set variant and country as periods of unchanged
+    price, in local currency.
+
+    A month's price is the largest that its rows hold, NULL when they hold none.
+    A period runs over successive recorded months of one price, where NULL
+    equals NULL; months without a record do not end it. ``valid_to`` is the first
+    month of the next period, NULL for the last one. Rows without a readable
+    month are left out.
+    """
+    monthly = (staged.where(F.col("price_date").isNotNull())
+               .groupBy("brickset_set_id", "price_date").agg(*[F.max(column).alias(country) for country, column, _ in HISTORY_PRICES]))
+    prices = monthly.unpivot(["brickset_set_id", "price_date"], [country for country, _, _ in HISTORY_PRICES], "country", "price")
+    history = Window.partitionBy("brickset_set_id", "country").orderBy("price_date")
+    whole = Window.partitionBy("brickset_set_id", "country")
+    months = (prices.withColumns({"month": F.row_number().over(history), "recorded": F.count("*").over(whole),
+                                  "before": F.lag("price").over(history)})
+              .where((F.col("month") == 1) | ~F.col("price").eqNullSafe(F.col("before"))))
+    return months.select(
+        "brickset_set_id", "country", "price", F.col("price_date").alias("valid_from"),
+        F.lead("price_date").over(history).alias("valid_to"),
+        (F.coalesce(F.lead("month").over(history), F.col("recorded") + 1) - F.col("month")).cast("int").alias("months"))
