@@ -22,6 +22,7 @@ from .plans import parts as part_plans
 from .plans import quality as quality_plans
 from .plans import prices as price_plans
 from .plans import publish as publish_plans
+from .plans import recommend as recommend_plans
 from .plans import reviews as review_plans
 from .plans import similarity as similarity_plans
 from .plans import staging
@@ -323,6 +324,11 @@ def buildable_sets_from_collection(spark: SparkSession, root: str, owned: list[s
     return part_plans.buildable_sets(collection, sets, t.inventories, t.inventory_parts, groups)
 
 
+def part_bundles(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return part_plans.part_bundles(t.catalog_sets, t.inventories, t.inventory_parts)
+
+
 # Data checks and profiling ---------------------------------------------------
 
 def staged_models(t: RawTables) -> dict[str, DataFrame]:
@@ -482,6 +488,10 @@ def cluster_sets_by_profile(spark: SparkSession, root: str) -> DataFrame:
     return model_plans.cluster_sets_by_profile(t.catalog_sets, _set_prices(t, ["lowest_international_retail_price_eur"]))
 
 
+def recommended_sets_per_author(spark: SparkSession, root: str) -> DataFrame:
+    return recommend_plans.recommended_sets(staging.stage_reviews(_tables(spark, root).reviews))
+
+
 # Trends ----------------------------------------------------------------------
 
 def catalog_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:

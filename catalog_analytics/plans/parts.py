@@ -1,8 +1,12 @@
-"""Part relationships: interchangeable-part groups, print roots, and which sets
-a collection of parts can build."""
+"""Part relationships: interchangeable-part groups, print roots, which sets a
+collection of parts can build, and parts that come together."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+from math import ceil
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,3 +75,25 @@ def buildable_sets(owned: DataFrame, catalog_sets: DataFrame, inventories: DataF
                  F.count_if(have < F.col("quantity")).cast("int").alias("missing_lots"))
             .where("needed_pieces > 0")
             .withColumn("coverage", F.col("available_pieces") / F.col("needed_pieces")))
+
+
+def part_bundles(catalog_sets: DataFrame, inventories: DataFrame, inventory_parts: DataFrame, share: float = 0.2) -> DataFrame:
+    """All groups of two or more parts that at least ``share`` of the catalog
+    sets with parts contain together, in any color and quantity: ``parts`` in
+    ascending order, ``n_parts``, ``n_sets`` and ``support``.
+
+    Most parts are in few sets. They are dropped before any set's parts are
+    gathered, since a bundle has only parts that are frequent themselves.
+    """
+    contained = (current_lines(inventories, inventory_parts).where(~F.col("spare") & (F.col("quantity") > 0))
+                 .join(catalog_sets.select("set_num"), "set_num", "left_semi").select("set_num", "part_num").distinct())
+    n = contained.select("set_num").distinct().count()
+    least = max(1, ceil(Decimal(str(share)) * n))
+    frequent = contained.groupBy("part_num").count().where(F.col("count") >= least).select("part_num")
+    baskets = contained.join(frequent, "part_num").groupBy("set_num").agg(F.collect_list("part_num").alias("items"))
+    # Only baskets with frequent parts are left, so the share is one of these.
+    left = max(1, baskets.count())
+    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / left)).fit(baskets).freqItemsets
+    return (found.where(F.size("items") > 1)
+            .select(F.array_sort("items").alias("parts"), F.size("items").alias("n_parts"), F.col("freq").alias("n_sets"),
+                    (F.col("freq") / F.lit(n)).alias("support")))

@@ -52,7 +52,7 @@ class BatchLog:
         if not dealt:
             self.spark.range(0).write.parquet(f"{self.commits}/dealt/batches={batches}")
 
-    def committed_attempt(self, batch: int) -> str | None:
+    def committed_attempt(self, batch: int | str) -> str | None:
         """The attempt id of the batch's complete commit record, if any."""
         pattern, fs = _fs(self.spark, f"{self.commits}/batch={batch}/attempt=*/_SUCCESS")
         found = fs.globStatus(pattern)
@@ -60,16 +60,29 @@ class BatchLog:
             return None
         return sorted(st.getPath().getParent().getName().split("=", 1)[1] for st in found)[0]
 
-    def is_committed(self, batch: int) -> bool:
+    def is_committed(self, batch: int | str) -> bool:
         return self.committed_attempt(batch) is not None
 
-    def land(self, batch: int, rows: DataFrame) -> str:
+    def committed_batches(self) -> list[str]:
+        """The names of all committed batches, in order."""
+        pattern, fs = _fs(self.spark, f"{self.commits}/batch=*/attempt=*/_SUCCESS")
+        return sorted({st.getPath().getParent().getParent().getName().split("=", 1)[1] for st in fs.globStatus(pattern) or []})
+
+    def batch_path(self, batch: int | str) -> str:
+        """The folder with a committed batch's rows."""
+        return f"{self.data}/batch={batch}/attempt={self.committed_attempt(batch)}"
+
+    def batch_keys(self, batch: int | str) -> DataFrame:
+        """The keys that a committed batch was recorded with."""
+        return self.spark.read.parquet(f"{self.commits}/batch={batch}/attempt={self.committed_attempt(batch)}")
+
+    def land(self, batch: int | str, rows: DataFrame) -> str:
         """Write a batch's rows to a new attempt folder; returns the attempt id."""
         attempt = uuid.uuid4().hex[:12]
         rows.write.mode("errorifexists").parquet(f"{self.data}/batch={batch}/attempt={attempt}")
         return attempt
 
-    def commit(self, batch: int, attempt: str, keys: DataFrame) -> None:
+    def commit(self, batch: int | str, attempt: str, keys: DataFrame) -> None:
         keys.write.mode("errorifexists").parquet(f"{self.commits}/batch={batch}/attempt={attempt}")
 
     def read(self, batches: int, columns: list[str]) -> DataFrame | None:
