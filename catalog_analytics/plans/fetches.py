@@ -125,7 +125,7 @@ def discover_csv_links(responses: DataFrame, names: list[str] | None = None,
     ``inventory_parts`` link."""
     names = names or CATALOG_EXPORTS
     pages = responses.where((F.col("key") == page_key) & (F.col("status") == 200))
-    links = anchors(strip_comments(F.col("body")))
+    links = anchors(strip_scripts(strip_comments(F.col("body"))))
     return (pages.select("attempt", "fetched_at", links.alias("_links"),
                          F.explode(F.array(*[F.lit(n) for n in names])).alias("file_name"))
             .select("attempt", "fetched_at", "file_name",

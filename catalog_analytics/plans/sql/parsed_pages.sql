@@ -1,5 +1,5 @@
 WITH p AS (
-  SELECT *, CASE WHEN status = 200 THEN regexp_replace(body, '(?s)<!--.*?(-->|$)', '', 'g') END AS page
+  SELECT *, CASE WHEN status = 200 THEN regexp_replace(body, '(?is)(<script\b[^>]*>.*?</script\s*>)|<!--.*?(-->|$)', '\1', 'g') END AS page
   FROM page_responses
 ), tags AS (
   SELECT *,

@@ -110,6 +110,16 @@ _CONVERT = {T.StringType: _as_text, T.LongType: _as_long, T.IntegerType: _as_lon
 _DTYPE = {T.StringType: "object", T.LongType: "Int64", T.IntegerType: "Int32", T.DoubleType: "Float64"}
 
 
+def _cells(row, shared: list[str]) -> dict:
+    """Values of a row by column number. A cell that does not say where it is
+    stands after the one before it."""
+    cells, column = {}, -1
+    for c in row.iter(f"{_NS}c"):
+        column = _column_index(c.get("r")) if c.get("r") else column + 1
+        cells[column] = _cell_value(c, shared)
+    return cells
+
+
 def _rows_of(content: bytes, schema: T.StructType):
     """Yield lists of converted rows of the first sheet of one workbook."""
     z = zipfile.ZipFile(io.BytesIO(content))
@@ -122,7 +132,7 @@ def _rows_of(content: bytes, schema: T.StructType):
         for _, el in ElementTree.iterparse(sheet):
             if el.tag != f"{_NS}row":
                 continue
-            cells = {_column_index(c.get("r")): _cell_value(c, shared) for c in el.iter(f"{_NS}c")}
+            cells = _cells(el, shared)
             el.clear()
             if positions is None:
                 positions = {wanted[str(v).strip().lower()]: col for col, v in cells.items()

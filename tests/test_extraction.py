@@ -40,6 +40,23 @@ def test_meta_tag_attribute_order_quotes_case_and_comments(spark):
     assert got == {"a": "9.99", "b": "12.50", "c": None, "d": "5.00"}
 
 
+def test_scripts_are_plain_text(spark):
+    price = '<meta property="product:price:amount" content="9.99"><meta property="product:price:currency" content="EUR">'
+    link = '<a href="/real">sets.csv.gz</a>'
+    pages = {
+        "old": '<script><!-- {"rating":4.5} //--></script>' + price,
+        "open": '<script>var start = "<!--";</script>' + price + '<script>{"rating":3.5}</script>',
+        "tag": '<SCRIPT type="x">\'<meta property="product:price:amount" content="0">\'</SCRIPT>' + price + '<script>{"rating":2}</script>',
+        "commented": '<!-- <script> -->' + price + '<script>{"rating":1}</script><!-- </script> -->',
+        "downloads": '<script>"<!-- <a href=\\"/no\\">sets.csv.gz</a>"</script>' + link,
+    }
+    responses = _responses(spark, [(k, 1, 200, None, b) for k, b in pages.items()])
+    got = {r.key: (r.price, r.currency, r.rating) for r in parse_product_pages(responses).collect()}
+    assert got == {"old": ("9.99", "EUR", "4.5"), "open": ("9.99", "EUR", "3.5"), "tag": ("9.99", "EUR", "2"),
+                   "commented": ("9.99", "EUR", "1"), "downloads": (None, None, None)}
+    assert discover_csv_links(responses, ["sets"]).first().href == "/real"
+
+
 def test_page_error_reasons(spark):
     rows = [("a", 1, 404, None, "x"), ("b", 1, 503, None, "x"), ("c", 1, None, "timeout", None),
             ("d", 1, None, "client", None), ("e", 1, 200, None, "<html></html>")]
