@@ -28,7 +28,7 @@ from .plans import similarity as similarity_plans
 from .plans import staging
 from .plans import themes as theme_plans
 from .plans import trends as trend_plans
-from .plans.changes import snapshot_changes
+from .plans.changes import apply_export, snapshot_changes
 from .session import use_utc
 from .sources.snapshots import ensure_database, register_external, scratch_location, write_snapshot
 from .sources.tables import CATALOG_TABLES, RAW_TABLES, RawTables, read_table, table_path
@@ -183,6 +183,10 @@ def dedupe_reviews(spark: SparkSession, root: str) -> DataFrame:
     return review_plans.dedupe_reviews(_tables(spark, root).reviews)
 
 
+def review_word_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return review_plans.review_word_ratings(staging.stage_reviews(_tables(spark, root).reviews))
+
+
 def sample_reviews_per_set(spark: SparkSession, root: str) -> DataFrame:
     return review_plans.sample_reviews_per_set(_tables(spark, root).reviews, k=3, seed=0)
 
@@ -500,6 +504,15 @@ def catalog_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_changes(read_table(spark, root, "catalog_sets"), read_table(spark, root, "catalog_sets_next"), "set_num")
 
 
+def catalog_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each set, from the stored weekly exports."""
+    use_utc(spark)
+    warehouse, database = _warehouse(spark, "catalog-history")
+    for export in ("catalog_sets", "catalog_sets_next"):
+        history = apply_export(spark, read_table(spark, root, export), f"{warehouse}/catalog_set_versions", database)
+    return history
+
+
 def theme_price_trends(spark: SparkSession, root: str) -> DataFrame:
     return trend_plans.theme_price_trends(
         _set_prices(_tables(spark, root), ["theme_name", "release_year", "n_pieces",
@@ -521,3 +534,8 @@ def set_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 def set_price_periods(spark: SparkSession, root: str) -> DataFrame:
     return trend_plans.set_price_periods(staging.stage_prices(_tables(spark, root).price_records))
+
+
+def set_value_timeline(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return trend_plans.set_value_timeline(staging.stage_reviews(t.reviews), staging.stage_prices(t.price_records))

@@ -130,3 +130,30 @@ def merge_into_table(spark, stored: DataFrame, batch: DataFrame, lake: str, tabl
     version = write_snapshot(merge_review_batch(stored, batch), f"{lake.rstrip('/')}/{table}")
     register_external(spark, table, version, database)
     return spark.read.parquet(version)
+
+
+# Letters of any script with their combining marks.
+LETTERS = r"[\p{L}\p{M}]+"
+
+
+def review_word_ratings(staged_reviews: DataFrame) -> DataFrame:
+    """For each word in review snippets, the mean rating of the reviews that
+    contain it and of all others, and the difference.
+
+    Words are runs of letters in lower case; a review counts once for each
+    word, repeated reviews each. Reviews without a snippet or rating are left
+    out. ``avg_rating_without`` and ``difference`` are NULL for a word that
+    every review contains. Only a count and a sum per word and task are
+    shuffled, so frequent words cost no more than rare ones.
+    """
+    rated = staged_reviews.where((F.col("snippet") != "None") & F.col("rating_converted").isNotNull())
+    found = F.array_distinct(F.regexp_extract_all(F.lower("snippet"), F.lit(LETTERS), F.lit(0)))
+    words = (rated.select(F.explode(found).alias("word"), F.col("rating_converted").alias("rating"))
+             .groupBy("word").agg(F.count("*").alias("review_rows"), F.sum("rating").alias("total")))
+    # One row with both totals meets every word.
+    everything = rated.agg(F.count("*").alias("all_rows"), F.sum("rating_converted").alias("all_total"))
+    others = F.col("all_rows") - F.col("review_rows")
+    return (words.crossJoin(everything)
+            .select("word", "review_rows", (F.col("total") / F.col("review_rows")).alias("avg_rating"),
+                    ((F.col("all_total") - F.col("total")) / F.when(others > 0, others)).alias("avg_rating_without"))
+            .withColumn("difference", F.col("avg_rating") - F.col("avg_rating_without")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.casts import round_half_away
+from ..functions.keys import base_set_number
 from ..functions.money import to_eur
 from ..operators.quantiles import approx_quantiles
 
@@ -84,3 +86,28 @@ def set_price_periods(staged: DataFrame) -> DataFrame:
         "brickset_set_id", "country", "price", F.col("price_date").alias("valid_from"),
         F.lead("price_date").over(history).alias("valid_to"),
         (F.coalesce(F.lead("month").over(history), F.col("recorded") + 1) - F.col("month")).cast("int").alias("months"))
+
+
+def set_value_timeline(staged_reviews: DataFrame, staged_prices: DataFrame) -> DataFrame:
+    """Rating and German price of each base set number, month by month.
+
+    There is a row for each month in which the number was reviewed or priced:
+    ``review_count`` and ``avg_rating`` cover all reviews up to the month's end,
+    and ``de_retail_price_eur`` is the largest price of the latest month that
+    has one. Rows without a readable time are left out.
+    """
+    rating, none = F.col("rating_converted"), F.lit(None).cast("double")
+    reviews = (staged_reviews.where("fetched_at is not null")
+               .groupBy(base_set_number("set_num").alias("number"), F.trunc("fetched_at", "month").alias("month"))
+               .agg(F.count("*").alias("reviews"), F.count(rating).alias("ratings"), F.sum(rating).alias("total"))
+               .withColumn("price", none))
+    prices = (staged_prices.where("price_date is not null").groupBy(F.col("set_num").alias("number"), F.trunc("price_date", "month").alias("month"))
+              .agg(F.max("de_retail_price_eur").alias("price"))
+              .select("number", "month", F.lit(0).alias("reviews"), F.lit(0).alias("ratings"), none.alias("total"), "price"))
+    months = reviews.unionByName(prices).groupBy("number", "month").agg(
+        F.sum("reviews").alias("reviews"), F.sum("ratings").alias("ratings"), F.sum("total").alias("total"), F.max("price").alias("price"))
+    so_far = Window.partitionBy("number").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ratings = F.sum("ratings").over(so_far)
+    return months.select("number", "month", F.sum("reviews").over(so_far).alias("review_count"),
+                         round_half_away(F.sum("total").over(so_far) / F.when(ratings > 0, ratings), 2).alias("avg_rating"),
+                         F.last("price", ignorenulls=True).over(so_far).alias("de_retail_price_eur"))
