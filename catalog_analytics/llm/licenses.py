@@ -80,11 +80,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     tokens = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
                          words(F.lower(text_col), ALPHANUMERIC_WORD).alias("tokens"))
-    pairs = tokens.select("id", "version", "tokens", F.size("tokens").alias("n_words"),
-                          F.posexplode_outer(let(F.col("tokens"), lambda t: window_hashes(t, 2))).alias("at", "pair"))
+    # A pair carries its own two words and not the text's, so the work stays in proportion to the text.
+    with_words = let(F.col("tokens"), lambda t: F.transform(window_hashes(t, 2), lambda pair, at: F.struct(
+        pair.alias("pair"), t[at].alias("word"), t[at + 1].alias("next_word"))))
+    pairs = (tokens.select("id", "version", F.size("tokens").alias("n_words"), F.posexplode_outer(with_words).alias("at", "p"))
+             .select("id", "version", "n_words", "at", "p.*"))
     # The first row of every document stays, so documents without a match do too.
     index = F.broadcast(_pair_index(docs.sparkSession))
-    same_words = (F.col("tokens")[F.col("at")] == F.col("first")) & (F.col("tokens")[F.col("at") + 1] == F.col("second"))
+    same_words = (F.col("word") == F.col("first")) & (F.col("next_word") == F.col("second"))
     votes = (pairs.join(index, "pair", "left")
              .where(F.col("hits").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
              .select("id", "version", "n_words", "at",
