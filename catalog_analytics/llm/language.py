@@ -161,16 +161,16 @@ def _kneser_ney(counts: pd.DataFrame) -> dict[str, pd.Series]:
     return {"trigrams": trigram, "backoff": weight, "bigrams": bigram, "characters": single}
 
 
-def learn_models(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModels:
+def learn_models(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModels | None:
     """Learn one model per non-NULL value of ``lang_col``.
 
     All rows are counted, and limits for rejection come from all labelled rows.
     One count per language and trigram reaches the driver. Without any labelled
-    text this raises ValueError.
+    text there are no models.
     """
     table = count_trigrams(docs, text_col, lang_col).toPandas()
     if table.empty:
-        raise ValueError("no labelled text to learn from")
+        return None
     languages = sorted(table["lang"].unique())
     parts = [_kneser_ney(table[table["lang"] == lang]) for lang in languages]
     rare = np.log([UNSEEN / (len(part["characters"]) + 1) for part in parts]).astype(np.float32)
@@ -253,14 +253,19 @@ def _scorer(models: LanguageModels):
     return F.pandas_udf(score, "language string, score double, entropy double, rejected boolean")
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels | None, text_col: str = "text") -> DataFrame:
     """``(row, found)`` for every row of ``docs``: the row as a struct, and
     ``language`` (``UNKNOWN`` for a text that is NULL or has no letter),
     ``score`` (its share of the likelihood among all languages, 0 if unknown),
-    ``entropy`` (per character) and ``rejected``."""
+    ``entropy`` (per character) and ``rejected``. Without models all languages
+    are unknown, and only texts without a letter are rejected."""
+    if models is None:
+        silent = ~F.coalesce(F.col(text_col), F.lit("")).rlike(r"\p{L}")
+        nothing = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("entropy"), silent.alias("rejected"))
+        return docs.select(F.struct("*").alias("row"), nothing.alias("found"))
     return docs.select(F.struct("*").alias("row"), _scorer(models)(F.col(text_col)).alias("found"))
 
 
-def keep_identified(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
+def keep_identified(docs: DataFrame, models: LanguageModels | None, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is in one of the learned languages."""
     return identify_languages(docs, models, text_col).where("not found.rejected").select("row.*")

@@ -50,7 +50,8 @@ def local_path(folder: str) -> str:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece with a tokenizer that drops white space."""
+    """Encodes texts piece by piece with a tokenizer that drops white space. The
+    name of a special token in a text becomes that token, as in the library."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -59,7 +60,6 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         if self._tokenizer.get_vocab_size() > 2 ** (8 * ID_TYPE.itemsize):
             raise ValueError(f"{tokenizer_file} has more ids than {ID_TYPE} holds")
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         # Pieces seen lately and those before them, so that frequent ones stay.
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}

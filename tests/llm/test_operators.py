@@ -27,7 +27,7 @@ from corpus_pipeline import drop_near_duplicates
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG = " ".join(f"w{i % 700}" for i in range(20_000))
-TEXTS = [None, "", " \n ", "one", "a b c", LONG, "Größe café 日本語 🎉　x", "don't I'LL  we've\t\n", "1234567 ### !!"]
+TEXTS = [None, "", " \n ", "one", "a b c", LONG, "Größe café 日本語 🎉　x", "don't I'LL  we've\t\n", "1234567 ### !!", "x<|endoftext|>y <|startoftext|>"]
 
 
 def documents(spark, rows):
@@ -163,8 +163,10 @@ def test_languages_of_held_out_sentences(spark, odd):
     assert [found[i].language for i in (1, 2, 3, 4)] == ["en", "de", "und", "und"]
     assert found[5].rejected and all(0 <= r.score <= 1 for r in found.values())
     assert keep_identified(docs, models).count() == 80 and identify_languages(odd, models).count() == odd.count()
-    with pytest.raises(ValueError):
-        learn_models(docs.where("lang is null"))
+    nothing = learn_models(docs.where("lang is null"))
+    assert nothing is None and learn_models(docs.limit(0)) is None
+    assert {r.found.language for r in identify_languages(tests, nothing).collect()} == {"und"}
+    assert {r.doc_id for r in keep_identified(tests, nothing).collect()} == {1, 2, 5}
 
 
 def test_languages_keep_rare_trigrams_and_accept_what_few_texts_show(spark):
