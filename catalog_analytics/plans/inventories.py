@@ -141,13 +141,17 @@ def set_spare_part_share(inventories: DataFrame, inventory_parts: DataFrame) ->
 def parts_unique_to_one_set(catalog_sets: DataFrame, inventories: DataFrame,
                             inventory_parts: DataFrame) -> DataFrame:
     """Part and color combinations found in exactly one catalog set's current
-    inventory. Smallest and largest set per combination are combined
-    map-side, so a very common part costs no more than a rare one."""
-    lines = _catalog_lines(catalog_sets, inventories, inventory_parts)
+    inventory. Smallest and largest inventory per combination are combined
+    map-side, so a very common part costs no more than a rare one; a set has one
+    current inventory, and numbers are aggregated without sorting."""
+    current = (latest_set_inventories(inventories).join(catalog_sets.select("set_num"), "set_num", "left_semi")
+               .select("inventory_id", "set_num"))
+    lines = inventory_parts.where(~is_spare()).join(current.select("inventory_id"), "inventory_id")
     return (lines.groupBy("part_num", "color_id")
-            .agg(F.min("set_num").alias("lo"), F.max("set_num").alias("hi"), F.sum("quantity").alias("quantity"))
-            .where(F.col("lo") == F.col("hi"))
-            .select("part_num", "color_id", F.col("lo").alias("set_num"), "quantity"))
+            .agg(F.min("inventory_id").alias("inventory_id"), F.max("inventory_id").alias("last"), F.sum("quantity").alias("quantity"))
+            .where(F.col("inventory_id") == F.col("last"))
+            .join(current, "inventory_id")
+            .select("part_num", "color_id", "set_num", "quantity"))
 
 
 def approx_distinct_parts_per_theme(themes: DataFrame, catalog_sets: DataFrame, inventories: DataFrame,
