@@ -19,9 +19,10 @@ represented by the one with the smallest id. In each bucket, members are first
 paired with two leaders only, others in most buckets, and a member's most
 similar leaders are confirmed. That joins most of what belongs together. Then
 every pair that shares a bucket and is still in two groups is compared, so no
-link between groups is missed. Pairs within a group are never compared. Where
-many documents are edits of one text and most pairs lie just under the threshold,
-this takes the number of those left alone times the number of all.
+link between groups is missed. Pairs within a group are never compared, nor are
+those that are too different by the number of shingles that no other document
+has. Where many documents are edits of one text and most pairs lie just under the
+threshold, this takes up to the number of those left alone times the number of all.
 """
 
 from __future__ import annotations
@@ -160,17 +161,35 @@ def _with(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs (a, b) of documents that share a bucket but no group. A bucket's
-    largest group is on one side only, so its own pairs are never formed."""
+def _common_shingles(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """``size`` of each document's set and how many of its shingles any other of
+    these documents has (``common``). No two can share more than that. Rows that
+    repeat an id count as if all were common."""
+    own = sets.join(ids, "id", "left_semi")
+    sizes = own.groupBy("id").agg(F.min(F.size("shingles")).alias("size"), F.count("*").alias("n_rows"))
+    alone = (own.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+             .where("n = 1").groupBy("id").agg(F.count("*").alias("alone")))
+    return sizes.join(alone, "id", "left").select(
+        "id", "size", (F.col("size") - F.when(F.col("n_rows") == 1, F.coalesce("alone", F.lit(0))).otherwise(0)).alias("common"))
+
+
+def _between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of documents that share a bucket but no group and may
+    have enough shingles in common. A bucket's largest group is on one side only,
+    so its own pairs are never formed."""
     members = cut_lineage(shared.select("bucket", "id").join(groups.select(F.col("node").alias("id"), "label"), "id"))
     largest = (members.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket")
                .agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("n_groups"))
                .where("n_groups > 1").select("bucket", "largest"))
-    members = members.join(largest, "bucket")
-    others = members.where("label != largest").select("bucket", F.col("id").alias("a"), F.col("label").alias("a_label"))
+    members = cut_lineage(members.join(largest, "bucket"))
+    common = _common_shingles(sets, members.select("id").distinct())
+    members = cut_lineage(members.join(common, "id").where(100 * F.col("common") >= percent * F.col("size")))
+    others = members.where("label != largest").select(
+        "bucket", F.col("id").alias("a"), F.col("label").alias("a_label"), F.col("size").alias("a_size"), F.col("common").alias("a_common"))
+    most = F.least("a_common", "common")
     return (others.join(members.withColumnRenamed("id", "b"), "bucket")
-            .where("a_label != label and (label = largest or a > b)").select("a", "b").distinct())
+            .where("a_label != label and (label = largest or a > b)")
+            .where(100 * most >= percent * (F.col("a_size") + F.col("size") - most)).select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -220,7 +239,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                .where("a != b").distinct()))
     tried = cut_lineage(nearest(pairs).select("a", "b"))
     groups = connected_components(candidates, confirmed(tried), "id", "a", "b")
-    apart = _between_groups(shared, groups).join(tried, ["a", "b"], "left_anti")
+    apart = _between_groups(shared, groups, sets, percent).join(tried, ["a", "b"], "left_anti")
     bridges = _with(confirmed(likely(apart)), groups.withColumnRenamed("node", "id"), "label").select("a_label", "b_label")
     merged = connected_components(bridges.select("a_label"), bridges, "a_label", "a_label", "b_label").toDF("label", "merged")
     final = groups.join(merged, "label", "left").select(F.col("node").alias("first_id"), F.coalesce("merged", "label").alias("component"))
