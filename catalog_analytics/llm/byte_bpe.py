@@ -8,10 +8,10 @@ joins them.
 
 The rank map is a literal in the plan. It holds every pair of tokens that makes
 a token, so the fold works on ids alone. Corpora repeat their words, so frequent
-ones are folded once and put into a second literal together with the
-vocabulary. Which words are in it only decides how fast they are encoded: all
-others are folded where they stand, with the same result. They are therefore
-taken from a bounded sample of the documents.
+ones are folded once. Their ids go to the Python workers that cut the texts,
+together with the vocabulary, and only words outside that table are folded where
+they stand. Which words are in it only decides how fast they are encoded, not the
+result. They are therefore taken from a bounded sample of the documents.
 """
 
 from __future__ import annotations
@@ -19,32 +19,34 @@ from __future__ import annotations
 import base64
 import json
 import struct
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from ..operators.checkpoint import cut_lineage
 from .text import let
 
 # The split pattern of the vocabularies, with white space as in Unicode.
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
-         r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
+SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 SPARK_SEED = 42  # of the xxhash64 function
 PLAN_TEXT = 100_000  # characters kept of a plan's description
 
 
 def _literal(value: list, kind: str) -> Column:
-    """A large constant, parsed once while the plan is made (bytes in base64).
+    """A large constant, parsed once while the plan is made.
     Bind it with ``let`` where it is used more than once."""
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def _base64(value: bytes) -> str:
-    return base64.b64encode(value).decode()
-
-
 def _places(hashes: dict[int, int]) -> list[int | None]:
     """Keys spread over places, at most half of them taken. Every key stands at
     one of the two places that its 64-bit hash names, so that looking one up
@@ -61,25 +63,6 @@ def _places(hashes: dict[int, int]) -> list[int | None]:
     return places
 
 
-class _Lookup:
-    """A constant map from 64-bit hashes to values, NULL for what is not in it."""
-
-    def __init__(self, entries: dict[int, object], kind: str):
-        places = _places({key: key for key in entries})
-        self.size = len(places)
-        self.keys = _literal([0 if k is None else k - (k >> 63 << 64) for k in places], "array<bigint>")
-        self.values = _literal([None if k is None else entries[k] for k in places], f"array<{kind}>")
-
-    def bind(self, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
-        """``body`` of a function that looks a column of hashes up."""
-        def find(keys: Column, values: Column, key: Column) -> Column:
-            first, second = (h.bitwiseAND(F.lit(self.size - 1)).cast("int") for h in (key, F.shiftrightunsigned(key, 32)))
-            return F.when(keys[first] == key, values[first]).when(keys[second] == key, values[second])
-
-        return let(self.keys, lambda keys: let(self.values, lambda values: body(
-            lambda key: let(key, lambda k: find(keys, values, k)))))
-
-
 class _Merges:
     """The pairs of tokens that make a token, and the fold over them.
 
@@ -149,6 +132,53 @@ class _Merges:
             lambda state: F.transform(F.slice(state, 2, F.size(state) - 2), lambda token: id_of(token).cast("int")))
 
 
+def _slices(ids: pa.ListArray) -> Iterator[np.ndarray]:
+    """The ids of every row."""
+    values = ids.values.to_numpy()
+    return (values[start:end] for start, end in pairwise(ids.offsets.to_pylist()))
+
+
+def _counts(tokens: frozenset[str]):
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = regex.compile(SPLIT)
+        for batch in batches:
+            found: Counter[str] = Counter()
+            for text in batch.column("text"):
+                found.update(split.findall(text.as_py() or ""))
+            words = [word for word in found if word not in tokens]
+            yield pa.record_batch({"word": pa.array(words, pa.string()), "n": pa.array([found[w] for w in words], pa.int64())})
+
+    return counts
+
+
+def _runs(known):
+    """Cuts texts into runs of ids, each followed by a word that is not in the
+    broadcast ``known``. The last run of a text has no such word."""
+    def cut(texts: pa.Array) -> pa.Array:
+        split, find = regex.compile(SPLIT), known.value.get
+        ids, unknown, ends = [], [], [0]
+        for text in texts:
+            words = [*split.findall(text.as_py() or ""), None]
+            found = [*map(find, words)]
+            start = 0
+            while start < len(words):
+                end = found.index(None, start)
+                ids.append(b"".join(found[start:end]))
+                unknown.append(words[end])
+                start = end + 1
+            ends.append(len(ids))
+        offsets = np.cumsum([0, *map(len, ids)]) // 4
+        packed = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        pieces = pa.StructArray.from_arrays([packed, pa.array(unknown, pa.string())], ["ids", "word"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"row": batch.column("row"), "runs": cut(batch.column("text"))})
+
+    return runs
+
+
 class ByteBpe:
     """A vocabulary of ranked byte sequences, one ``base64 rank`` per line."""
 
@@ -156,50 +186,58 @@ class ByteBpe:
         with open(rank_file, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._merges = _Merges(self.ranks)
-        by_rank = {rank: token for token, rank in self.ranks.items()}
-        size = max(by_rank) + 1
-        self._tokens = _literal([_base64(by_rank.get(rank, b"")) for rank in range(size)], "array<binary>")
-        self._packed = _literal([_base64(struct.pack("<I", rank)) for rank in range(size)], "array<binary>")
-
-    def _frequent(self, texts: DataFrame, remembered_words: int) -> dict[int, list[int]]:
-        """Ids of the most frequent words that are no tokens, by their hash."""
-        tokens = texts.sparkSession.createDataFrame([(bytearray(t),) for t in self.ranks], "token binary")
-        counted = (texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-                   .where("n > 1").join(tokens, F.col("word").cast("binary") == F.col("token"), "left_anti"))
-        chosen = cut_lineage(counted.orderBy(F.desc("n"), "word").limit(remembered_words))
+
+    def _known(self, texts: DataFrame, remembered_words: int) -> dict[str, bytes]:
+        """Packed ids of all tokens that are text, and of the most frequent other words."""
+        known = {}
+        for token, rank in self.ranks.items():
+            try:
+                known[token.decode()] = struct.pack("<i", rank)
+            except UnicodeDecodeError:  # a part of a character, never a whole word
+                continue
+        counted = texts.mapInArrow(_counts(frozenset(known)), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+        chosen = cut_lineage(counted.where("n > 1").orderBy(F.desc("n"), "word").limit(remembered_words))
         spread = chosen.repartition(texts.sparkSession.sparkContext.defaultParallelism)
-        ids = self._merges.bind(lambda fold: fold(F.col("word").cast("binary")))
-        return {row["hash"] % 2**64: row["ids"] for row in spread.select(F.xxhash64("word").alias("hash"), ids.alias("ids")).collect()}
+        folded = spread.select("word", self._merges.bind(lambda fold: fold(F.col("word").cast("binary"))).alias("ids")).toArrow()
+        for batch in folded.to_batches():
+            known.update(zip(batch.column("word").to_pylist(), (ids.tobytes() for ids in _slices(batch.column("ids")))))
+        return known
 
-    def encode(self, docs: DataFrame, text_col: str = "text", remembered_words: int = 60_000,
+    def encode(self, docs: DataFrame, text_col: str = "text", remembered_words: int = 300_000,
                sampled_rows: int = 50_000) -> DataFrame:
         """``(row, ids)`` for every row of ``docs``: the row as a struct and the
         ids of its whole text, without special tokens. NULL and empty texts
         have none, and repeated rows are each encoded.
 
         At most ``remembered_words`` words, frequent in about ``sampled_rows``
-        of the rows, are folded beforehand. The session's plan descriptions are
-        cut short from here on: with the vocabulary in it, each would take tens
-        of megabytes of the driver's memory."""
-        docs.sparkSession.conf.set("spark.sql.maxPlanStringLength", PLAN_TEXT)
-        words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(SPLIT), F.lit(0))
+        of the rows, are folded beforehand; a Python worker holds them in about
+        60 MB. The session's plan descriptions are cut short from here on: with
+        the rank map in it, each would take megabytes of the driver's memory."""
+        spark = docs.sparkSession
+        spark.conf.set("spark.sql.maxPlanStringLength", PLAN_TEXT)
         share = int(1_000_000 * min(1.0, sampled_rows / max(1, docs.count())))
         sample = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share)
-        known = {xxhash.xxh64_intdigest(token, SPARK_SEED): [rank] for token, rank in self.ranks.items()}
-        known.update(self._frequent(sample.select(words.alias("words")), remembered_words))
-        ids = self._merges.bind(lambda fold: _Lookup(known, "array<int>").bind(
-            lambda find: F.flatten(F.transform(words, lambda w: F.coalesce(find(F.xxhash64(w)), fold(w.cast("binary")))))))
-        return docs.select(F.struct("*").alias("row"), ids.alias("ids"))
+        known = spark.sparkContext.broadcast(self._known(sample.select(F.col(text_col).alias("text")), remembered_words))
+
+        rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+        schema = StructType([rows.schema["row"]]).add("runs", DataType.fromDDL("array<struct<ids: array<int>, word: string>>"))
+        ids = self._merges.bind(lambda fold: F.flatten(F.transform("runs", lambda run: F.when(
+            run["word"].isNull(), run["ids"]).otherwise(F.concat(run["ids"], fold(run["word"].cast("binary")))))))
+        return rows.mapInArrow(_runs(known), schema).select("row", ids.alias("ids"))
 
-    def packed(self, ids: Column) -> Column:
+    @staticmethod
+    def packed(ids: Column) -> Column:
         """Ids as little-endian unsigned 32-bit integers."""
-        return self._joined(ids, self._packed)
+        def pack(ids: pa.Array) -> pa.Array:
+            return pa.array([row.astype("<i4").tobytes() for row in _slices(ids)], pa.binary())
+
+        return F.arrow_udf(pack, "binary")(ids)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ids stand for."""
-        return self._joined(ids, self._tokens)
+        tokens = {rank: token for token, rank in self.ranks.items()}
 
-    @staticmethod
-    def _joined(ids: Column, table: Column) -> Column:
-        # Strings hold any bytes here; only they can be joined from an array.
-        return let(table, lambda t: F.array_join(F.transform(ids, lambda i: t[i].cast("string")), "")).cast("binary")
+        def join(ids: pa.Array) -> pa.Array:
+            return pa.array([b"".join(map(tokens.__getitem__, row.tolist())) for row in _slices(ids)], pa.binary())
+
+        return F.arrow_udf(join, "binary")(ids)

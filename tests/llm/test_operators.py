@@ -127,6 +127,8 @@ def test_byte_bpe_equals_tiktoken_and_round_trips(odd, empty):
     for row in rows:
         assert row.ids == plain.encode_ordinary(row.text or "")
         assert bytes(row.decoded).decode() == (row.text or "")
+    unremembered = bpe.encode(odd, remembered_words=0).select("row.text", "ids").collect()
+    assert all(row.ids == plain.encode(row.text or "") for row in unremembered)
     assert bpe.encode(empty).count() == 0
 
 
