@@ -20,7 +20,7 @@ from catalog_analytics.llm.line_dedup import drop_repeated_lines
 from catalog_analytics.llm.mixing import mix, mix_plan
 from catalog_analytics.llm.near_duplicates import near_duplicates, shingle_set
 from catalog_analytics.llm.quality import judge_quality
-from catalog_analytics.llm.search import build_index, search
+from catalog_analytics.llm.search import Queries, best_in_shard, build_index, search
 from catalog_analytics.llm.token_files import read_token_files, write_token_files
 from catalog_analytics.llm.warc import read_archive, write_archive
 from corpus_pipeline import drop_near_duplicates
@@ -208,3 +208,17 @@ def test_search_equals_scores_of_all_documents(spark, odd, empty):
         best = sorted((r.rank, r.score) for r in found if r.query_id == query)
         assert [s for _, s in best] == pytest.approx(sorted(scores, reverse=True)[:5], abs=2e-6)
     assert search(build_index(empty), odd).count() == 0 and search(build_index(odd), empty).count() == 0
+
+
+def test_a_shard_returns_few_of_many_copies(spark):
+    docs = documents(spark, [(i, "same few words", None, None) for i in range(400)] + [(400, "other words", None, None)])
+    found = search(build_index(docs.repartition(90)), docs.where("doc_id % 50 = 0"), k=3).collect()
+    best = {query: [r.doc_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] for query in range(0, 401, 50)}
+    assert best.pop(400) == [400, 0, 1] and all(ids == [0, 1, 2] for ids in best.values())
+
+    shard = {"ids": np.arange(400)[::-1], "lengths": np.ones(400, np.int32), "terms": np.array([7]), "offsets": np.array([0, 400]),
+             "posting_docs": np.arange(400), "posting_times": np.ones(400)}
+    query = Queries(np.array([5]), np.array([0, 1]), np.array([0]), np.array([2.0]), np.array([7]), np.array([0]))
+    last = np.zeros(1), np.array([1000])
+    assert [ids.tolist() for _, ids, _ in best_in_shard(shard, query, 1.0, 3, *last)] == [[0, 1, 2]]
+    assert last[1][0] == 2 and [ids.tolist() for _, ids, _ in best_in_shard(shard, query, 1.0, 3, *last)] == [[0, 1]]
