@@ -13,11 +13,13 @@
   refined with Lloyd steps until assignments are stable.
 
 Only model parameters whose number is bounded by the model (coefficients, k
-centroids) reach the driver between iterations.
+centroids) and, for clusters, at most ``BORDER_POINTS`` points reach the driver
+between iterations.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
@@ -191,13 +193,16 @@ def predict_set_price_eur(set_prices: DataFrame, reg: float = 0.05) -> DataFrame
 
 # Squared distances up to this are rounding errors of equal points.
 SAME_POINT = 1e-18
+# So many points nearest to a border between clusters are followed at a time.
+BORDER_POINTS = 20_000
 
 
 def cluster_sets_by_profile(catalog_sets: DataFrame, set_prices: DataFrame, k: int = 8, seed: int = 5) -> DataFrame:
     """Eight clusters of priced catalog sets by standardised log size, year
     and log lowest price. k-means|| seeds and fits the centroids; Lloyd
     steps then run until no point changes cluster, so every point sits in
-    the cluster with the nearest centroid, ties to the lower number. Emptied
+    the cluster with the nearest centroid, ties to the lower number. A pass
+    over all points serves many steps (see ``_lloyd_steps``). Emptied
     clusters restart at the points farthest from their centroids; with fewer
     than ``k`` different points there are as many clusters as points."""
     priced = (set_prices.where(F.col("lowest_international_retail_price_eur") > 0)
@@ -214,31 +219,73 @@ def cluster_sets_by_profile(catalog_sets: DataFrame, set_prices: DataFrame, k: i
     z = cut_lineage(z)
     vec = VectorAssembler(inputCols=["z0", "z1", "z2"], outputCol="features").transform(z)
     fitted = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
-    centres = [list(map(float, c)) for c in fitted.clusterCenters()]
+    centres = {i: list(map(float, c)) for i, c in enumerate(fitted.clusterCenters())}
 
-    def assign(points, cs):
-        """Points with their nearest centroid's number and, as ``old``, the last one."""
-        near = F.array_min(F.array(*[
-            F.struct(sum((F.col(f"z{d}") - F.lit(c[d])) ** 2 for d in range(3)).alias("d"), F.lit(i).alias("i"))
-            for i, c in sorted(cs.items())]))
-        return cut_lineage(points.select("set_num", "z0", "z1", "z2", F.col("cluster").alias("old"),
-                                         near.getField("i").alias("cluster")))
-
-    assigned = assign(z.withColumn("cluster", F.lit(-1)), dict(enumerate(centres)))
     # Every step lowers the squared distances, so this ends.
-    while not assigned.where("cluster != old").isEmpty():
-        means = {r.cluster: [r.c0, r.c1, r.c2] for r in assigned.groupBy("cluster").agg(
-            *[F.avg(f"z{d}").alias(f"c{d}") for d in range(3)]).collect()}
-        empty = [c for c in range(k) if c not in means]
+    stable = False
+    while not stable:
+        assigned = _nearest(z, centres)
+        totals = {r.cluster: np.array([r.n, r.s0, r.s1, r.s2]) for r in assigned.groupBy("cluster").agg(
+            F.count("*").alias("n"), *[F.sum(f"z{d}").alias(f"s{d}") for d in range(3)]).collect()}
+        empty = [c for c in range(k) if c not in totals]
         if empty:
+            means = {c: (t[1:] / t[0]).tolist() for c, t in totals.items()}
             far = (assign_distance(assigned, means).where(F.col("dist") > SAME_POINT).groupBy("z0", "z1", "z2")
                    .agg(F.max("dist").alias("dist"), F.min("set_num").alias("set_num"))
                    .orderBy(F.desc("dist"), "set_num").limit(len(empty)).collect())
-            means.update({c: [p.z0, p.z1, p.z2] for c, p in zip(empty, far)})
-        assigned = assign(assigned, means)
+            if far:
+                centres = means | {c: [p.z0, p.z1, p.z2] for c, p in zip(empty, far)}
+                continue
+        border = assigned.select("z0", "z1", "z2", "cluster", "gap").orderBy("gap").limit(BORDER_POINTS).toPandas()
+        centres, stable = _lloyd_steps(centres, totals, border.to_numpy(float))
     return assigned.select("set_num", F.col("cluster").cast("int").alias("cluster"))
 
 
+def _nearest(points: DataFrame, centres: dict) -> DataFrame:
+    """Points with the number of their nearest centroid, and as ``gap`` how much
+    farther away the second nearest is."""
+    near = F.array_sort(F.array(*[
+        F.struct(sum((F.col(f"z{d}") - F.lit(c[d])) ** 2 for d in range(3)).alias("d"), F.lit(i).alias("i"))
+        for i, c in sorted(centres.items())]))
+    second = F.sqrt(near[1]["d"]) if len(centres) > 1 else F.lit(float("inf"))
+    return points.select("set_num", "z0", "z1", "z2", near[0]["i"].alias("cluster"), (second - F.sqrt(near[0]["d"])).alias("gap"))
+
+
+def _lloyd_steps(centres: dict, totals: dict, border: np.ndarray) -> tuple[dict, bool]:
+    """Lloyd steps for all points that move only those in ``border``.
+
+    ``totals`` has the number and sums of each cluster's points, ``border`` the
+    points with the least gap, their clusters and gaps. No other point changes
+    cluster until some centroid has moved by half of the largest of these gaps,
+    and then the steps end. Returns the centroids, and whether the first step
+    left every point where it was."""
+    numbers = sorted(totals)
+    start = np.array([centres[c] for c in numbers])
+    points, gaps = np.column_stack([np.ones(len(border)), border[:, :3]]), border[:, 4]
+    cluster = np.searchsorted(numbers, border[:, 3])
+
+    def sums() -> np.ndarray:
+        return np.column_stack([np.bincount(cluster, column, len(numbers)) for column in points.T])
+
+    all_sums = np.array([totals[c] for c in numbers])
+    others = all_sums - sums()
+    reach = gaps.max() if all_sums[:, 0].sum() > len(border) else np.inf
+    last, steps = start, 0
+    while True:
+        current = others + sums() if steps else all_sums
+        if (current[:, 0] < 0.5).any():  # the next pass finds a new place for the empty cluster
+            return dict(zip(numbers, last.tolist())), False
+        means = current[:, 1:] / current[:, :1]
+        if ((means - last) ** 2).sum(axis=1).max() <= SAME_POINT:
+            return dict(zip(numbers, means.tolist())), steps == 0
+        if 2 * np.sqrt(((means - start) ** 2).sum(axis=1).max()) >= reach:
+            return dict(zip(numbers, means.tolist())), False
+        moved = ((points[:, None, 1:] - means) ** 2).sum(axis=2).argmin(axis=1)
+        if (moved == cluster).all():
+            return dict(zip(numbers, means.tolist())), steps == 0
+        cluster, last, steps = moved, means, steps + 1
+
+
 def assign_distance(assigned: DataFrame, means: dict) -> DataFrame:
     """Each point's squared distance to the centroid of its cluster."""
     c_map = {c: F.array(*[F.lit(v) for v in m]) for c, m in means.items()}

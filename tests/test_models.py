@@ -124,3 +124,17 @@ def test_fewer_different_sets_than_clusters(spark):
     assert len(got) == 20
     by_kind = [{got[f"{10 * kind + copy}-1"] for copy in range(5)} for kind in range(4)]
     assert all(len(c) == 1 for c in by_kind) and len(set.union(*by_kind)) == 4
+
+
+def test_one_pass_serves_many_cluster_steps(spark, monkeypatch):
+    from catalog_analytics.plans import models
+    random = np.random.default_rng(4)
+    rows = [(f"{i}-1", int(n), int(year), float(price)) for i, (n, year, price) in enumerate(zip(
+        random.lognormal(5, 1, 3000) + 1, random.integers(1960, 2024, 3000), random.lognormal(3, 1, 3000)))]
+    passes = []
+    nearest = models._nearest
+    monkeypatch.setattr(models, "_nearest", lambda *args: passes.append(1) or nearest(*args))
+    whole = _profiled(spark, rows)
+    assert len(whole) == 3000 and len(passes) <= 3
+    monkeypatch.setattr(models, "BORDER_POINTS", 100)
+    assert _profiled(spark, rows) == whole
