@@ -132,6 +132,17 @@ def test_byte_bpe_equals_tiktoken_and_round_trips(odd, empty):
     assert bpe.encode(empty).count() == 0
 
 
+def test_workers_get_few_whole_texts_at_once(spark, odd):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    bpe = ByteBpe(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    for before, after in (("10000", "1000"), ("0", "1000"), ("7", "7")):
+        for use in (bpe.encode, near_duplicates):
+            spark.conf.set(setting, before)
+            use(odd)
+            assert spark.conf.get(setting) == after
+    spark.conf.unset(setting)
+
+
 def test_near_duplicates_equal_brute_force(spark, odd):
     random = np.random.default_rng(5)
     rows, base = [], [f"v{random.integers(10_000)}" for _ in range(120)]
