@@ -31,9 +31,10 @@ from .text import let, words
 
 MIN_WORDS = 5
 REPLACED, WHOLE, SHORTENED = 0, 1, 2
+HALVES = ("first", "last", "shorter_first", "shorter_last")
 
 
-def _halves(tokens: Column) -> Column:
+def _halves(tokens: Column) -> list[Column]:
     """Hashes of the halves that a line shares with every line one edit away,
     taken at its own length and at one word less."""
     size = F.size(tokens)
@@ -42,7 +43,7 @@ def _halves(tokens: Column) -> Column:
         half = F.floor(shorter / 2).cast("int")
         keys += [F.xxhash64(shorter, F.lit("first"), F.slice(tokens, 1, half)),
                  F.xxhash64(shorter, F.lit("last"), F.slice(tokens, size - (shorter - half) + 1, shorter - half))]
-    return F.array(*keys)
+    return [key.alias(name) for key, name in zip(keys, HALVES, strict=True)]
 
 
 def _variants(tokens: Column) -> Column:
@@ -81,25 +82,30 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     it above its number."""
     texts = docs.select(F.col(id_col).alias("id"), _version(text_col).alias("version"), F.col(text_col).alias("text"))
     place = F.shiftleft("version", 32) + F.col("line")
-    tokens = texts.select("id", "version", F.posexplode(F.split("text", "\n")).alias("line", "text")).select(
-        F.struct("id", place.alias("place")).alias("at"), words(F.col("text")).alias("tokens"))
+    # Words are taken within the generator, as a filter on their number would otherwise take them twice.
+    tokens = texts.select("id", "version", F.posexplode(F.transform(F.split("text", "\n"), lambda text: words(text))).alias("line", "tokens")).select(
+        "id", place.alias("place"), "tokens")
+    at = F.struct("id", "place").alias("at")
     lines = cut_lineage(tokens.where(F.size("tokens") >= MIN_WORDS).select(
-        "at", F.xxhash64("tokens").alias("h1"), F.xxhash64(F.lit(1), "tokens").alias("h2"), _halves(F.col("tokens")).alias("halves")))
-    first = cut_lineage(lines.groupBy("h1", "h2").agg(F.min(F.struct("at", "halves")).alias("first")).select("h1", "h2", "first.*"))
-    copies = (lines.select("at", "h1", "h2").join(first.select("h1", "h2", F.col("at").alias("first")), ["h1", "h2"])
-              .where("at != first").select("at"))
+        "id", "place", F.xxhash64("tokens").alias("h1"), F.xxhash64(F.lit(1), "tokens").alias("h2"), *_halves(F.col("tokens"))))
+    first = cut_lineage(lines.groupBy("h1", "h2").agg(F.min(F.struct("id", "place", *HALVES)).alias("line")).select("h1", "h2", "line.*"))
+    copies = (lines.select(at, "h1", "h2").join(first.select("h1", "h2", at.alias("earliest")), ["h1", "h2"])
+              .where("at != earliest").select("at"))
 
-    halves = first.select("at", "h1", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high").select("half")
+    halves = first.select(at, "h1", F.explode(F.array(*HALVES)).alias("half"))
+    shared = counted(halves.groupBy("half").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high").select("half"))
     wanted = counted(_by_document(halves.join(shared, "half").select("at")).toDF("of_id", "of_version", "wanted"), F.size("wanted"))
     same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version"))
-    candidates = cut_lineage(texts.join(wanted, same).dropDuplicates(["id", "version"])
-                             .select("id", "version", let(F.split("text", "\n"), lambda all_lines: F.transform(
-                                 "wanted", lambda i: F.struct(i.alias("line"), all_lines[i].alias("text")))).alias("found"))
-                             .select("id", "version", F.inline("found"))
+    found = texts.join(wanted, same).select("id", "version", let(F.split("text", "\n"), lambda all_lines: F.transform(
+        "wanted", lambda i: F.struct(i.alias("line"), all_lines[i].alias("text")))).alias("found"))
+    # Only the wanted lines are moved to find rows that repeat, not whole texts.
+    candidates = cut_lineage(found.dropDuplicates(["id", "version"]).select("id", "version", F.inline("found"))
                              .select(F.struct("id", place.alias("place")).alias("at"), words(F.col("text")).alias("tokens")))
 
     keys = candidates.select("at", F.explode(_variants(F.col("tokens"))).alias("v")).select("at", "v.role", "v.key")
+    # Most keys stand alone. They are left out before the places of lines are moved.
+    repeated = counted(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    keys = cut_lineage(keys.join(repeated, "key"))
     earliest = keys.groupBy("key", "role").agg(F.min("at").alias("earlier"))
     meets = F.when(F.col("role") == WHOLE, SHORTENED).when(F.col("role") == SHORTENED, WHOLE).otherwise(REPLACED)
     pairs = (keys.join(earliest.select("key", meets.alias("role"), "earlier"), ["key", "role"])

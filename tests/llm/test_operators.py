@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from catalog_analytics.llm import line_dedup
 from catalog_analytics.llm.byte_bpe import ByteBpe
 from catalog_analytics.llm.language import identify_languages, keep_identified, learn_models
 from catalog_analytics.llm.licenses import scan_licenses
@@ -23,6 +24,7 @@ from catalog_analytics.llm.quality import judge_quality
 from catalog_analytics.llm.search import Queries, best_in_shard, build_index, search
 from catalog_analytics.llm.token_files import read_token_files, write_token_files
 from catalog_analytics.llm.warc import read_archive, write_archive
+from catalog_analytics.operators.checkpoint import cut_lineage
 from corpus_pipeline import drop_near_duplicates
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -206,6 +208,22 @@ def test_repeated_and_edited_lines_go(spark, odd, empty):
     assert drop_repeated_lines(odd).count() == odd.count() and drop_repeated_lines(empty).count() == 0
 
 
+def test_only_keys_that_lines_share_are_kept(spark, monkeypatch):
+    stored = []
+
+    def store(table):
+        stored.append(cut_lineage(table))
+        return stored[-1]
+
+    monkeypatch.setattr(line_dedup, "cut_lineage", store)
+    rows = [(i, "one two three four " + " ".join(f"w{i}x{j}" for j in range(4)), None, None) for i in range(50)]
+    edited = (50, rows[0][1].replace("w0x3", "other"), None, None)
+    removed = drop_repeated_lines(documents(spark, [*rows, edited])).where("n_removed > 0").select("row.doc_id").collect()
+    assert [r.doc_id for r in removed] == [50]
+    # Both lines have the same key without the last word, and without its place too.
+    assert [table.count() for table in stored if "key" in table.columns] == [4]
+
+
 def test_search_equals_scores_of_all_documents(spark, odd, empty):
     random = np.random.default_rng(3)
     texts = [" ".join(f"t{w}" for w in random.zipf(1.4, 30) % 200) for _ in range(300)]
