@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from catalog_analytics.llm import line_dedup
 from catalog_analytics.llm.byte_bpe import ByteBpe
-from catalog_analytics.llm.language import identify_languages, keep_identified, learn_models
+from catalog_analytics.llm.language import count_trigrams, identify_languages, keep_identified, learn_models
 from catalog_analytics.llm.licenses import scan_licenses
 from catalog_analytics.llm.line_dedup import drop_repeated_lines
 from catalog_analytics.llm.mixing import mix, mix_plan
@@ -138,7 +138,7 @@ def test_workers_get_few_whole_texts_at_once(spark, odd):
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     bpe = ByteBpe(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     for before, after in (("10000", "1000"), ("0", "1000"), ("7", "7")):
-        for use in (bpe.encode, near_duplicates):
+        for use in (bpe.encode, near_duplicates, count_trigrams, lambda docs: identify_languages(docs, None)):
             spark.conf.set(setting, before)
             use(odd)
             assert spark.conf.get(setting) == after
