@@ -19,10 +19,13 @@ local path, since memory mapping needs files.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from string import punctuation
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -36,9 +39,17 @@ from .worker import keep
 END_ID = 1
 ID_TYPE, OFFSET_TYPE = np.dtype("<u2"), np.dtype("<i8")
 CHECKSUM_TYPE = np.dtype("<u4")
-#: White-space separated pieces after which a worker forgets its older ones.
-#: Pieces repeat, and the tokenizer never joins text across white space.
-REMEMBERED_PIECES = 400_000
+#: Pieces between white space, or words in them, after which a worker forgets
+#: its older ones. They repeat, and the tokenizer never joins text across them.
+REMEMBERED = 400_000
+#: Steps before the model for which words can be told apart here: texts are
+#: lower-cased, and each match of the pattern is encoded by itself.
+NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: The same pattern for lower-cased text of printable ASCII and the letters of Latin-1.
+LATIN = "À-ÖØ-öø-ÿ"
+LATIN_PIECE = re.compile(f"[!-~{LATIN}]+")
+LATIN_WORD = re.compile(f"[a-z{LATIN}]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^a-z0-9{LATIN}]+")
 
 
 def local_path(folder: str) -> str:
@@ -49,36 +60,69 @@ def local_path(folder: str) -> str:
     return unquote(parts.path)
 
 
+class _Memory(dict):
+    """What ``make`` gives for every key asked for lately."""
+
+    def __init__(self, make: Callable):
+        super().__init__()
+        self._make = make
+        self._older: dict = {}
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self._older = dict(self)
+            self.clear()
+        found = self._older.get(key)
+        self[key] = found = self._make(key) if found is None else found
+        return found
+
+
 class PieceEncoder:
     """Encodes texts piece by piece with a tokenizer that drops white space. The
-    name of a special token in a text becomes that token, as in the library."""
+    name of a special token in a text becomes that token, as in the library.
+
+    Most new pieces are known words with other punctuation. Where the tokenizer
+    splits text by ``PATTERN``, pieces of Latin letters are split here, and only
+    new words go to the tokenizer's model."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         if self._tokenizer.get_vocab_size() > 2 ** (8 * ID_TYPE.itemsize):
             raise ValueError(f"{tokenizer_file} has more ids than {ID_TYPE} holds")
-        # Pieces seen lately and those before them, so that frequent ones stay.
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        steps = json.loads(self._tokenizer.to_str())
+        split, level = ({}, {}, *((steps["pre_tokenizer"] or {}).get("pretokenizers") or []))[-2:]
+        self._splits = (
+            (steps["normalizer"] or {}).get("normalizers") == NORMALIZERS
+            and split == {"type": "Split", "pattern": {"Regex": PATTERN}, "behavior": "Removed", "invert": True}
+            and level.get("type") == "ByteLevel" and not level["add_prefix_space"] and not level["use_regex"])
+        self._special = re.compile("|".join(re.escape(token["content"]) for token in steps["added_tokens"]) or "(?!)")
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._letters = [as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0x100)]
+        self._model = self._tokenizer.model
+        self._words = _Memory(self._encode_word)
+        self._pieces = _Memory(self._encode_piece)
+
+    def _encode_word(self, word: str) -> bytes:
+        found = self._model.tokenize(word if word.isascii() else word.translate(self._letters))
+        return b"".join([token.id.to_bytes(ID_TYPE.itemsize, "little") for token in found])
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        if not self._splits or not LATIN_PIECE.fullmatch(text) or self._special.search(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        text = text.lower()
+        word = text.rstrip(punctuation)
+        if word.isalpha():  # most pieces are one word and what follows it
+            return self._words[word] + self._words[text[len(word):]]
+        return b"".join(map(self._words.__getitem__, LATIN_WORD.findall(text)))
 
     def encode(self, text: str) -> bytes:
         """The ids of one text in the files' format."""
-        pieces = text.encode().split()  # at ASCII white space only
-        recent, older = self._recent, self._older
-        unseen = {p for p in pieces if p not in recent}
-        if unseen:
-            known = {p: older[p] for p in unseen if p in older}
-            new = [p for p in unseen if p not in known]
-            encoded = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-            known.update((p, np.array(found.ids, ID_TYPE).tobytes()) for p, found in zip(new, encoded))
-            recent.update(known)
-        ids = b"".join([recent[p] for p in pieces])
-        if len(recent) > REMEMBERED_PIECES:
-            self._recent, self._older = {}, recent
-        return ids
+        return b"".join(map(self._pieces.__getitem__, text.encode().split()))  # at ASCII white space only
 
 
 def _shard_writer(folder: str, tokenizer_file: str):

@@ -22,7 +22,7 @@ from catalog_analytics.llm.mixing import mix, mix_plan
 from catalog_analytics.llm.near_duplicates import near_duplicates, shingle_set
 from catalog_analytics.llm.quality import judge_quality
 from catalog_analytics.llm.search import Queries, best_in_shard, build_index, search
-from catalog_analytics.llm.token_files import read_token_files, write_token_files
+from catalog_analytics.llm.token_files import PieceEncoder, read_token_files, write_token_files
 from catalog_analytics.llm.warc import read_archive, write_archive
 from catalog_analytics.operators.checkpoint import cut_lineage
 from corpus_pipeline import drop_near_duplicates
@@ -121,6 +121,14 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, odd, scratch):
     assert found == expected
 
 
+def test_known_words_with_other_punctuation_are_not_encoded_again():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer = PieceEncoder(path), Tokenizer.from_file(path)
+    for text in ("Garçon, garçon. GARÇON!", "(garçon) 'garçon'", "it's IT'S ,'s 2nd a<|endoftext|>b <|ENDOFTEXT|>", "e\u0301a\u0327, İx ŉ Σας. 漢字!x ½²ª"):
+        assert encoder.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+    assert [word for word in encoder._words if "gar" in word] == ["garçon"]
+
+
 def test_byte_bpe_equals_tiktoken_and_round_trips(odd, empty):
     bpe = ByteBpe(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     plain = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
