@@ -41,7 +41,7 @@ ID_TYPE, OFFSET_TYPE = np.dtype("<u2"), np.dtype("<i8")
 CHECKSUM_TYPE = np.dtype("<u4")
 #: Pieces between white space, or words in them, after which a worker forgets
 #: its older ones. They repeat, and the tokenizer never joins text across them.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 #: Steps before the model for which words can be told apart here: texts are
 #: lower-cased, and each match of the pattern is encoded by itself.
 NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
