@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 import struct
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -33,7 +34,7 @@ from pyspark.sql.types import DataType, StructType
 
 from ..operators.checkpoint import cut_lineage
 from .text import let
-from .worker import limit_batches
+from .worker import keep, limit_batches
 
 # The split pattern of the vocabularies, with white space as in Unicode.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -43,6 +44,31 @@ PLAN_TEXT = 100_000  # characters kept of a plan's description
 COUNTED_WORDS = 100_000  # different words that a worker counts before it passes them on
 
 
+def fast_splitter() -> Callable[[str], list[str]]:
+    """A function that cuts a text as ``SPLIT`` does.
+
+    Python's own expressions take less than half the time of ``regex``, but have
+    no Unicode properties. The characters up to U+FFFF that have them are listed
+    from ``regex``; texts with higher ones are left to it."""
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+
+    def listed(name: str) -> str:
+        codes = [ord(c) for c in regex.findall(rf"\p{{{name}}}", characters)]
+        starts = [c for before, c in pairwise([-2, *codes]) if c != before + 1]
+        ends = [c for c, after in pairwise([*codes, -2]) if after != c + 1]
+        return "".join(f"\\u{start:04x}-\\u{end:04x}" for start, end in zip(starts, ends))
+
+    letters, digits, space = listed("L"), listed("N"), listed("White_Space")
+    split = re.compile(rf" ?[{letters}]+| ?[{digits}]+|'(?:[stmd]|re|ve|ll)| ?[^{space}{letters}{digits}]+"
+                       rf"|[{space}]+(?![^{space}])|[{space}]+").findall
+    split_any = regex.compile(SPLIT).findall
+
+    def cut(text: str) -> list[str]:
+        return (split if len(text.encode("utf-16-le")) == 2 * len(text) else split_any)(text)
+
+    return cut
+
+
 def _literal(value: list, kind: str) -> Column:
     """A large constant, parsed once while the plan is made.
     Bind it with ``let`` where it is used more than once."""
@@ -142,7 +168,7 @@ def _slices(ids: pa.ListArray) -> Iterator[np.ndarray]:
 
 def _counts(tokens: frozenset[str]):
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(SPLIT)
+        split = keep("byte_bpe_split", fast_splitter)
         found: Counter[str] = Counter()
 
         def passed_on() -> pa.RecordBatch:
@@ -151,7 +177,7 @@ def _counts(tokens: frozenset[str]):
 
         for batch in batches:
             for text in batch.column("text"):
-                found.update(split.findall(text.as_py() or ""))
+                found.update(split(text.as_py() or ""))
                 if len(found) >= COUNTED_WORDS:
                     yield passed_on()
                     found.clear()
@@ -164,10 +190,10 @@ def _runs(known, text_col: str):
     """Cuts the rows' texts into runs of ids, each followed by a word that is not in the
     broadcast ``known``. The last run of a text has no such word."""
     def cut(texts: pa.Array) -> pa.Array:
-        split, find = regex.compile(SPLIT), known.value.get
+        split, find = keep("byte_bpe_split", fast_splitter), known.value.get
         ids, unknown, ends = [], [], [0]
         for text in texts:
-            words = [*split.findall(text.as_py() or ""), None]
+            words = [*split(text.as_py() or ""), None]
             found = [*map(find, words)]
             start = 0
             while start < len(words):

@@ -9,12 +9,13 @@ import zlib
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from catalog_analytics.llm import line_dedup
-from catalog_analytics.llm.byte_bpe import ByteBpe
+from catalog_analytics.llm.byte_bpe import SPLIT, ByteBpe, fast_splitter
 from catalog_analytics.llm.language import count_trigrams, identify_languages, keep_identified, learn_models
 from catalog_analytics.llm.licenses import scan_licenses
 from catalog_analytics.llm.line_dedup import drop_repeated_lines
@@ -142,6 +143,15 @@ def test_byte_bpe_equals_tiktoken_and_round_trips(odd, empty):
     assert bpe.encode(empty).count() == 0
 
 
+def test_fast_splitter_cuts_like_the_split_pattern():
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x11000)]))
+    random = np.random.default_rng(3)
+    alphabet = [*"  \n\t'stmdrevl aé1²٣.#!", "\u3000", "\x85", "\x1c", "\u2028", "\u200b", "日", "ñ", "𝒳", "🎉"]
+    cut = fast_splitter()
+    for text in [every[:0xF000], every, *("".join(random.choice(alphabet, 15)) for _ in range(5000)), *filter(None, TEXTS)]:
+        assert cut(text) == regex.findall(SPLIT, text)
+
+
 def test_workers_get_few_whole_texts_at_once(spark, odd):
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     bpe = ByteBpe(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
