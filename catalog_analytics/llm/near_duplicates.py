@@ -37,27 +37,16 @@ from pyspark.sql import functions as F
 from ..operators.checkpoint import cut_lineage
 from ..operators.graph import connected_components
 from .joins import counted
-from .worker import keep, limit_batches
+from .worker import limit_batches
 
 HASHES = 256
 WIDE, NARROW = (32, 4), (32, 8)  # bands and minima in each
 BITS = 2
 NEAREST = 8  # leaders that a document is compared with on full sets before all pairs between groups are
 PAIRS_PER_TASK = 20_000  # compared on full sets
-REMEMBERED_WORDS = 200_000
 BLOCK = 1024  # shingles hashed at once
 
 
-class _WordHashes(dict):
-    """Hash of every word asked for lately."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -70,15 +59,22 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     in ASCII and split at ASCII white space. A text with fewer words has one
     shingle of all its words; one without words has none."""
     tokens = (text or "").encode().lower().split()
-    known = keep("word_hashes", _WordHashes)
-    hashes = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
     width = min(width, len(hashes))
     if not width:
         return hashes
     found = np.full(len(hashes) - width + 1, width, np.uint64)
     for i in range(width):
         found = _mixed(found + hashes[i:len(hashes) - width + 1 + i])
-    return np.unique(found)
+    found.sort()
+    return found[np.append(True, found[1:] != found[:-1])]
+
+
+def _lists(table: np.ndarray) -> pa.ListArray:
+    """Each row's bytes as a list of 64-bit numbers."""
+    numbers = table.view(np.int64)
+    ends = np.arange(len(numbers) + 1, dtype=np.int32) * np.int32(numbers.shape[1])
+    return pa.ListArray.from_arrays(ends, numbers.ravel())
 
 
 def _sketches(width: int, seed: int):
@@ -87,27 +83,25 @@ def _sketches(width: int, seed: int):
         factor, shift = random.integers(0, 2**32, (2, HASHES, 1), np.uint32)
         factor |= np.uint32(1)
         for batch in batches:
-            sizes, keys, bands, signatures = [], [], [], []
-            for text in batch.column("text"):
+            sizes, keys = [], []
+            least = np.full((len(batch), HASHES), 2**32 - 1, np.uint32)
+            for text, minima in zip(batch.column("text"), least):
                 shingles = shingle_set(text.as_py(), width)
-                least = np.full(HASHES, 2**32 - 1, np.uint32)
                 short = (shingles >> np.uint64(32)).astype(np.uint32)
                 for a in range(0, len(short), BLOCK):
-                    least = np.minimum(least, (short[a:a + BLOCK] * factor + shift).min(axis=1))
-                buckets = []
-                for count, rows in (WIDE, NARROW):
-                    bucket = np.arange(count, dtype=np.uint64) + np.uint64(count * rows)
-                    for row in least[:count * rows].reshape(count, rows).T:
-                        bucket = _mixed(bucket + row)
-                    buckets.append(bucket.view(np.int64))
-                planes = [np.packbits((least >> np.uint32(4 + b)).astype(np.uint8) & 1) for b in range(BITS)]
+                    np.minimum(minima, (short[a:a + BLOCK] * factor + shift).min(axis=1), out=minima)
                 sizes.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                bands.append(np.concatenate(buckets))
-                signatures.append(np.concatenate(planes).view(np.int64))
+            buckets = []
+            for count, rows in (WIDE, NARROW):
+                bucket = np.arange(count, dtype=np.uint64) + np.uint64(count * rows)
+                for i in range(rows):
+                    bucket = _mixed(bucket + least[:, i:count * rows:rows])
+                buckets.append(bucket)
+            planes = [np.packbits((least >> np.uint32(4 + b)).astype(np.uint8) & 1, axis=1) for b in range(BITS)]
             yield pa.record_batch({"id": batch.column("id"), "n_shingles": pa.array(sizes, pa.int64()),
-                                   "set_key": pa.array(keys, pa.binary()), "bands": pa.array(bands, pa.list_(pa.int64())),
-                                   "signature": pa.array(signatures, pa.list_(pa.int64()))})
+                                   "set_key": pa.array(keys, pa.binary()), "bands": _lists(np.hstack(buckets)),
+                                   "signature": _lists(np.hstack(planes))})
 
     return sketch
 

@@ -8,6 +8,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -20,7 +21,7 @@ from catalog_analytics.llm.language import count_trigrams, identify_languages, k
 from catalog_analytics.llm.licenses import scan_licenses
 from catalog_analytics.llm.line_dedup import drop_repeated_lines
 from catalog_analytics.llm.mixing import mix, mix_plan
-from catalog_analytics.llm.near_duplicates import near_duplicates, shingle_set
+from catalog_analytics.llm.near_duplicates import _sketches, near_duplicates, shingle_set
 from catalog_analytics.llm.quality import judge_quality
 from catalog_analytics.llm.search import Queries, best_in_shard, build_index, search
 from catalog_analytics.llm.token_files import PieceEncoder, read_token_files, write_token_files
@@ -185,6 +186,19 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert edge[0].n_shingles == 0 and edge[0].kept and edge[1].kept and edge[3].n_shingles == 1
 
 
+def test_sketches_do_not_depend_on_the_batch():
+    texts = pa.record_batch({"id": pa.array(range(len(TEXTS))), "text": pa.array(TEXTS)})
+    together, = _sketches(2, 1)([texts])
+    for i in range(len(TEXTS)):
+        alone, = _sketches(2, 1)([texts.slice(i, 1)])
+        assert alone.equals(together.slice(i, 1))
+    row = together.slice(4, 1).to_pylist()[0]
+    assert row["n_shingles"] == 2 and len(row["bands"]) == 64 and len(row["signature"]) == 8
+    assert together.column("n_shingles").to_pylist()[:3] == [0, 0, 0]
+    nothing, = _sketches(2, 1)([texts.slice(0, 0)])
+    assert len(nothing) == 0 and nothing.schema == together.schema
+
+
 def test_languages_of_held_out_sentences(spark, odd):
     samples = {"en": "the cat sat on the mat and looked at the birds that were singing in the old tree near the house",
                "de": "die katze sitzt auf der matte und schaut auf die vögel die im alten baum neben dem haus singen"}
