@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.casts import utc_text
@@ -66,18 +66,19 @@ def convert_exports(spark: SparkSession, source: str, lake: str, names: list[str
     """Land ``<source>/<name>.csv`` for each name, whose columns nobody declared,
     as a typed, stamped Parquet snapshot ``<lake>/<name>``. A missing file fails
     the job. Returns one row per landed column: ``table_name, column_name,
-    column_type, row_count, empty_count``, where NULL and ``''`` are empty."""
+    column_type, row_count, empty_count``, where NULL and ``''`` are empty. Rows
+    are counted as they are written, so no landed table is read again."""
     at = at or load_instant()
-    reports = []
+    report = []
     for name in names:
         landed = stamp(read_undeclared_export(spark, _path(source, f"{name}.csv")), "inserted_at", at)
-        stored = spark.read.parquet(write_snapshot(landed, _path(lake, name)))
-        columns = [F.struct(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
-                            F.lit(kind.upper()).alias("column_type"), F.count("*").alias("row_count"),
-                            F.count_if(F.coalesce(F.col(f"`{column}`").cast("string"), F.lit("")) == "").alias("empty_count"))
-                   for column, kind in stored.dtypes]
-        reports.append(stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
-    return reduce(DataFrame.unionByName, reports)
+        empty = [F.count_if(F.coalesce(F.col(f"`{column}`").cast("string"), F.lit("")) == "").alias(f"empty_{i}")
+                 for i, column in enumerate(landed.columns)]
+        counts = Observation()
+        write_snapshot(landed.observe(counts, F.count("*").alias("row_count"), *empty), _path(lake, name))
+        report += [(name, column, kind.upper(), counts.get["row_count"], counts.get[f"empty_{i}"])
+                   for i, (column, kind) in enumerate(landed.dtypes)]
+    return spark.createDataFrame(report, "table_name string, column_name string, column_type string, row_count long, empty_count long")
 
 
 # Price workbooks -------------------------------------------------------------

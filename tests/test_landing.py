@@ -5,7 +5,7 @@ import datetime as dt
 import io
 import zipfile
 
-from catalog_analytics.plans.ingest import OFFER_COLUMNS, ingest_offers
+from catalog_analytics.plans.ingest import OFFER_COLUMNS, convert_exports, ingest_offers
 from catalog_analytics.sources.tables import RESPONSE_SCHEMA
 from catalog_analytics.sources.workbooks import read_workbooks
 
@@ -38,6 +38,19 @@ def test_cells_without_a_reference(spark, tmp_path):
     assert {tuple(row) for row in found.collect()} == {("Boat", 12, 9.5), ("Raft", None, 1.5), (None, 7, None)}
 
 
+def test_columns_of_landed_exports_are_counted_while_written(spark, tmp_path):
+    (tmp_path / "pieces.csv").write_text('id,kind,row_count\n007,,true\n\n8\n9,x,FALSE,cut\n')
+    (tmp_path / "none.csv").write_text("id,name\n")
+    found = convert_exports(spark, str(tmp_path), f"{tmp_path}/lake", ["pieces", "none"])
+    assert "parquet" not in found._jdf.queryExecution().executedPlan().toString().lower()
+    assert [tuple(row) for row in found.collect()] == [
+        ("pieces", "id", "BIGINT", 3, 0), ("pieces", "kind", "STRING", 3, 2), ("pieces", "row_count", "BOOLEAN", 3, 1),
+        ("pieces", "inserted_at", "TIMESTAMP", 3, 0),
+        ("none", "id", "STRING", 0, 0), ("none", "name", "STRING", 0, 0), ("none", "inserted_at", "TIMESTAMP", 0, 0)]
+    stored, = (tmp_path / "lake" / "pieces").iterdir()
+    assert spark.read.parquet(str(stored)).count() == 3
+
+
 def test_offers_are_added_to_the_landed_ones(spark, scratch):
     spark.sql(f"CREATE DATABASE offers_test LOCATION '{scratch}/offers_test.db'")
     page = ('<meta property="product:price:amount" content="{}"><meta property="product:price:currency" content="EUR">'
