@@ -44,6 +44,7 @@ WIDE, NARROW = (32, 4), (32, 8)  # bands and minima in each
 BITS = 2
 NEAREST = 8  # leaders that a document is compared with on full sets before all pairs between groups are
 PAIRS_PER_TASK = 20_000  # compared on full sets
+SLICE = 50  # documents of a bucket that are paired with all others in one place, about
 BLOCK = 1024  # shingles hashed at once
 
 
@@ -156,14 +157,20 @@ def _with(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
 
 def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """All pairs (a, b) of documents that share a bucket but no group. A bucket's
-    largest group is on one side only, so its own pairs are never formed."""
+    largest group is on one side only, so its own pairs are never formed. The
+    other side is cut into slices that meet the bucket in different tasks, since
+    the pairs of a large bucket are too many for one."""
     members = cut_lineage(shared.select("bucket", "id").join(groups.select(F.col("node").alias("id"), "label"), "id"))
     largest = (members.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket")
-               .agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("n_groups"))
-               .where("n_groups > 1").select("bucket", "largest"))
+               .agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("n_groups"),
+                    F.ceil((F.sum("n") - F.max("n")) / SLICE).alias("slices"))
+               .where("n_groups > 1").drop("n_groups"))
     members = members.join(largest, "bucket")
-    others = members.where("label != largest").select("bucket", F.col("id").alias("a"), F.col("label").alias("a_label"))
-    return (others.join(members.withColumnRenamed("id", "b"), "bucket")
+    others = members.where("label != largest").select(
+        "bucket", F.pmod(F.xxhash64("id"), "slices").alias("slice"), F.col("id").alias("a"), F.col("label").alias("a_label"))
+    met = members.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"),
+                         F.col("id").alias("b"), "label", "largest")
+    return (others.join(met, ["bucket", "slice"])
             .where("a_label != label and (label = largest or a > b)").select("a", "b").distinct())
 
 

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import hashlib
 import os
+import re
 import zlib
 
 import numpy as np
@@ -21,7 +22,7 @@ from catalog_analytics.llm.language import count_trigrams, identify_languages, k
 from catalog_analytics.llm.licenses import scan_licenses
 from catalog_analytics.llm.line_dedup import drop_repeated_lines
 from catalog_analytics.llm.mixing import mix, mix_plan
-from catalog_analytics.llm.near_duplicates import _sketches, near_duplicates, shingle_set
+from catalog_analytics.llm.near_duplicates import _between_groups, _sketches, near_duplicates, shingle_set
 from catalog_analytics.llm.quality import judge_quality
 from catalog_analytics.llm.search import Queries, best_in_shard, build_index, search
 from catalog_analytics.llm.token_files import PieceEncoder, read_token_files, write_token_files
@@ -186,6 +187,14 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert edge[0].n_shingles == 0 and edge[0].kept and edge[1].kept and edge[3].n_shingles == 1
 
 
+def test_pairs_of_a_large_bucket_are_formed_in_several_tasks(spark):
+    labels = {i: 0 if i < 40 else i // 2 for i in range(300)}
+    shared = spark.createDataFrame([(7, i) for i in labels] + [(8, 1), (8, 50), (9, 60), (9, 61)], "bucket long, id long")
+    pairs = _between_groups(shared, spark.createDataFrame(list(labels.items()), "node long, label long"))
+    assert re.search(r"hashpartitioning\(bucket#\w+, slice#\w+", pairs._jdf.queryExecution().executedPlan().toString())
+    assert {frozenset(pair) for pair in pairs.collect()} == {frozenset((a, b)) for a in labels for b in labels if labels[a] != labels[b]}
+
+
 def test_sketches_do_not_depend_on_the_batch():
     texts = pa.record_batch({"id": pa.array(range(len(TEXTS))), "text": pa.array(TEXTS)})
     together, = _sketches(2, 1)([texts])
